@@ -175,11 +175,17 @@ def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return churn.compare_models(model, load_model(path), new_accounts(spark, folder))
 
 
+def scored_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer changes decoded and scored as one batch: the 28-column scored history."""
+    model = saved_model(spark, folder)
+    return churn.score_changes(table(spark, folder, "change_records"), model, CHURN_TOPIC)
+
+
 def score_changes_batch(spark: SparkSession, folder: str) -> DataFrame:
     """For each customer change: the row before it and the churn risk now, as one batch."""
-    model = saved_model(spark, folder)
-    scored = churn.score_changes(table(spark, folder, "change_records"), model, CHURN_TOPIC)
-    return scored
+    return scored_changes(spark, folder).select(
+        "customerID", "previous_data", "operation", "ts_ms", "recorded_ts", "Prediction", "ProbabilityNo", "ProbabilityYes"
+    )
 
 
 def csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
@@ -192,12 +198,13 @@ def csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 def union_by_name(spark: SparkSession, folder: str) -> DataFrame:
     """Labelled rows and decoded change history in one bag, matched by column name."""
     history = cdc.change_history(table(spark, folder, "change_records"), CUSTOMER, CHURN_TOPIC)
-    return accounts(spark, folder).unionByName(history, allowMissingColumns=True).select(*history.columns)
+    both = accounts(spark, folder).unionByName(history, allowMissingColumns=True)
+    return both.select("customerID", "Churn", "MonthlyCharges", "previous_data", "operation", "ts_ms", "recorded_ts")
 
 
 def topic_publish(spark: SparkSession, folder: str) -> DataFrame:
     """The frame handed to the broker writer for the scored-changes topic."""
-    scored = score_changes_batch(spark, folder)
+    scored = scored_changes(spark, folder)
     messages = envelope.encode_rows(scored, SCORED_TOPIC)
     return broker_frame(messages, SCORED_TOPIC)
 
@@ -207,5 +214,5 @@ def history_table_append(spark: SparkSession, folder: str) -> DataFrame:
     history = cdc.change_history(table(spark, folder, "change_records"), CUSTOMER, CHURN_TOPIC)
     path = fresh_path(spark, "history")
     append_table(history, path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).select("customerID", "tenure", "previous_data", "operation", "ts_ms", "recorded_ts")
 

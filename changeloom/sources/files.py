@@ -61,3 +61,13 @@ def record_file_stream(spark: SparkSession, path: str, max_files: int | None = N
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     return reader.parquet(path)
+
+
+def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = 1) -> DataFrame:
+    """Stream the broker records of table ``name`` in ``folder``.
+
+    A file stream needs a folder or a glob; the table's single file is
+    addressed with a one-character class (``<name>.parque[t]``), which matches
+    only that file.
+    """
+    return record_file_stream(spark, f"{folder.rstrip('/')}/{name}.parque[t]", max_files)
