@@ -11,6 +11,10 @@ NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"
 def csv_sink(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Overwrite ``path`` with CSV and a header line, without a success marker.
 
+    Values keep their leading and trailing spaces (the CSV writer trims them
+    unless told not to); an empty string is written quoted so that it reads
+    back as an empty string, not as null.
+
     ``single_file`` writes exactly one data file (one writer task); use it
     only for reports that are small by construction. Otherwise each task
     writes its own file.
@@ -21,6 +25,8 @@ def csv_sink(df: DataFrame, path: str, single_file: bool = False) -> None:
         .options(**NO_SUCCESS_MARKER)
         .option("header", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("emptyValue", '""')
         .csv(path)
     )
