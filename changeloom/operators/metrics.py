@@ -24,7 +24,9 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_VALUE = r'((?:[^"\\]|\\.)*)'
+# A quoted label value: runs of plain characters and escape pairs, written as
+# an unrolled loop (no alternation inside a star, which backtracks badly).
+_VALUE = r'([^"\\]*(?:\\.[^"\\]*)*)'
 LABEL_PAIR = r'([A-Za-z_][A-Za-z0-9_]*)="' + _VALUE + '"'
 NAME = "__name__"
 
@@ -33,12 +35,16 @@ NAME = "__name__"
 
 
 def unescape(c: Column) -> Column:
-    """Label value text to its value (``\\\\``, ``\\"`` and ``\\n`` escapes)."""
+    """Label value text to its value (``\\\\``, ``\\"`` and ``\\n`` escapes).
+
+    Values without a backslash (nearly all) are returned as they are.
+    """
     hold = "\u0000"
-    c = F.replace(c, F.lit("\\\\"), F.lit(hold))
-    c = F.replace(c, F.lit('\\"'), F.lit('"'))
-    c = F.replace(c, F.lit("\\n"), F.lit("\n"))
-    return F.replace(c, F.lit(hold), F.lit("\\"))
+    u = F.replace(c, F.lit("\\\\"), F.lit(hold))
+    u = F.replace(u, F.lit('\\"'), F.lit('"'))
+    u = F.replace(u, F.lit("\\n"), F.lit("\n"))
+    u = F.replace(u, F.lit(hold), F.lit("\\"))
+    return F.when(F.contains(c, F.lit("\\")), u).otherwise(c)
 
 
 def escape(c: Column) -> Column:
@@ -248,10 +254,18 @@ class Grid:
 
 
 def grid_for(samples: DataFrame, start: datetime | str, step_s: int = 30) -> Grid:
-    """A grid from ``start`` up to the latest sample time of ``samples``."""
+    """A grid from ``start`` up to the latest sample time of ``samples``.
+
+    The end is one aggregate value, computed once and fixed in the plan as a
+    literal; a scalar subquery would be planned again at every use of the
+    grid in a large rule set.
+    """
     if isinstance(start, str):
         start = datetime.fromisoformat(start).replace(tzinfo=timezone.utc)
-    return Grid(start, step_s, samples.select(F.max("ts")).scalar())
+    end_us = samples.agg(F.max(F.unix_micros("ts")).alias("end")).first()["end"]
+    if end_us is None:
+        end_us = int(start.timestamp() * 1_000_000) - step_s * 1_000_000
+    return Grid(start, step_s, F.timestamp_micros(F.lit(end_us)))
 
 
 # ---------------------------------------------------------------- instant vectors

@@ -297,6 +297,28 @@ RULES: tuple[AlertRule, ...] = (
 
 RULES_BY_NAME = {r.name: r for r in RULES}
 
+# Every metric name the rule set reads; samples of other names never reach it.
+RULE_METRICS = (
+    "container_last_seen",
+    "kafka_consumergroup_current_offset",
+    "kafka_controller_kafkacontroller_activecontrollercount",
+    "kafka_controller_kafkacontroller_offlinepartitionscount",
+    "kafka_log_logmanager_offlinelogdirectorycount",
+    "kafka_server_replicamanager_underminisrpartitioncount",
+    "kafka_server_replicamanager_underreplicatedpartitions",
+    "kafka_topic_partition_current_offset",
+    "kafka_topic_partition_under_replicated_partition",
+    "kubelet_volume_stats_available_bytes",
+    "kubelet_volume_stats_capacity_bytes",
+    "strimzi_bridge_http_server_requestCount_total",
+    "strimzi_bridge_kafka_consumer_commit_latency_avg",
+    "strimzi_bridge_kafka_consumer_fetch_latency_avg",
+    "strimzi_bridge_kafka_producer_request_latency_avg",
+    "up",
+    "zookeeper_avgrequestlatency",
+    "zookeeper_outstandingrequests",
+)
+
 
 def evaluate(rule: AlertRule, ctx: Context) -> DataFrame:
     """Alert states of one rule with severity and rendered texts."""
@@ -318,8 +340,31 @@ def evaluate(rule: AlertRule, ctx: Context) -> DataFrame:
 
 
 def evaluate_all(ctx: Context, rules: tuple[AlertRule, ...] = RULES) -> DataFrame:
+    """The union of every rule's alert states, as one plan (see ``write_rules`` for large sets)."""
     out = None
     for rule in rules:
         df = evaluate(rule, ctx)
         out = df if out is None else out.unionByName(df)
     return out
+
+
+def write_rules(ctx: Context, path: str, rules: tuple[AlertRule, ...] = RULES,
+                project: Callable[[DataFrame, AlertRule], DataFrame] | None = None, parallel: int = 4) -> DataFrame:
+    """Evaluate rules one by one into ``path/rule=<name>`` and read the alert-state table back.
+
+    One plan per rule stays small (a single union of a whole rule set makes
+    the optimizer's work grow faster than the rule count), and rules run as
+    concurrent jobs on the cluster. Each rule's folder is overwritten, so a
+    retried rule replaces its own output.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    def run(rule: AlertRule) -> None:
+        df = evaluate(rule, ctx)
+        if project is not None:
+            df = project(df, rule)
+        df.drop("rule").write.mode("overwrite").parquet(f"{path}/rule={rule.name}")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        list(pool.map(run, rules))
+    return ctx.spark.read.parquet(path)

@@ -264,7 +264,8 @@ def materialized_scrape(spark: SparkSession, raw: DataFrame) -> DataFrame:
     each rule's name filter prune to its own partition.
     """
     path = fresh_path(spark, "scraped_samples")
-    scraped_samples(raw).write.partitionBy("name").parquet(path)
+    needed = raw.where(F.col("name").isin(list(rules.RULE_METRICS)))
+    scraped_samples(needed).write.partitionBy("name").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -296,7 +297,8 @@ def alert_rules(spark: SparkSession, folder: str) -> DataFrame:
     """All 29 rules over the scraped samples: states, severity and texts."""
     raw = samples(spark, folder)
     ctx = rules.Context(spark, materialized_scrape(spark, raw), metrics.grid_for(raw, GRID_START, STEP_S), LOOKBACK_S)
-    return rules.evaluate_all(ctx).drop("k", "labels")
+    out = rules.write_rules(ctx, fresh_path(spark, "alert_states"), project=lambda df, r: df.drop("k", "labels"))
+    return out.select("rule", "series", "eval_ts", "state", "active_since", "value", "severity", "summary", "description")
 
 
 def disk_space_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -360,14 +362,16 @@ _DOWN_RULES = (
 )
 
 
+def _rule_table(spark: SparkSession, ctx: rules.Context, names, columns: list[str]) -> DataFrame:
+    """Hold states of several rules, each planned and written on its own, read back as one table."""
+    chosen = tuple(rules.RULES_BY_NAME[n] for n in names)
+    out = rules.write_rules(ctx, fresh_path(spark, "alert_states"), chosen, project=lambda df, r: df.select(*columns))
+    return out.select("rule", *[c for c in columns if c != "rule"])
+
+
 def container_down_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Container-family down alerts, one rule per family."""
-    ctx = _context(spark, folder)
-    out = None
-    for name in _DOWN_RULES:
-        held = _held(ctx, name).select(F.lit(name).alias("rule"), "eval_ts", "state")
-        out = held if out is None else out.unionByName(held)
-    return out
+    return _rule_table(spark, _context(spark, folder), _DOWN_RULES, ["rule", "eval_ts", "state"])
 
 
 def controller_state_alert(spark: SparkSession, folder: str) -> DataFrame:
@@ -406,9 +410,4 @@ _GAUGE_RULES = (
 
 def broker_gauge_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Gauge alerts of brokers, coordination service and bridge over fixed bounds."""
-    ctx = _context(spark, folder)
-    out = None
-    for name in _GAUGE_RULES:
-        held = _held(ctx, name).select(F.lit(name).alias("rule"), "series", "eval_ts", "state", "value")
-        out = held if out is None else out.unionByName(held)
-    return out
+    return _rule_table(spark, _context(spark, folder), _GAUGE_RULES, ["rule", "series", "eval_ts", "state", "value"])
