@@ -62,7 +62,10 @@ def train_forest(
 
     ``train`` must hold rows with a label index and all numbers present. The
     bin count is raised to the largest category arity if that exceeds it, so
-    a category with more levels than bins cannot fail training.
+    a category with more levels than bins cannot fail training. Every split
+    considers all features: churn is carried by a few strong columns
+    (contract, tenure, internet service), which a random feature subset per
+    split often misses in a shallow tree.
     """
     bins = max(max_bins, level_count(features))
     forest = RandomForestClassifier(
@@ -76,7 +79,7 @@ def train_forest(
         maxDepth=max_depth,
         impurity="gini",
         bootstrap=True,
-        featureSubsetStrategy="auto",
+        featureSubsetStrategy="all",
         seed=seed,
     )
     encoded = features.transform(train)
