@@ -52,18 +52,25 @@ def as_hits(vec: DataFrame, series: F.Column | None = None, labels: F.Column | N
     return vec.select(s.alias("series"), lab.alias("labels"), "k", F.col("value").cast("double").alias("value"))
 
 
-def gauge_above(name: str, bound: float, matchers=()) -> Callable[[Context], DataFrame]:
-    def cond(ctx: Context) -> DataFrame:
-        return as_hits(metrics.threshold(ctx.vector(name, matchers), ">", bound))
+@dataclass(frozen=True)
+class Threshold:
+    """Condition: one metric's instant value compared with a fixed bound."""
 
-    return cond
+    metric: str
+    op: str
+    bound: float
+    matchers: tuple = ()
 
+    def __call__(self, ctx: Context) -> DataFrame:
+        return as_hits(metrics.threshold(ctx.vector(self.metric, self.matchers), self.op, self.bound))
 
-def equals(name: str, bound: float, matchers=()) -> Callable[[Context], DataFrame]:
-    def cond(ctx: Context) -> DataFrame:
-        return as_hits(metrics.threshold(ctx.vector(name, matchers), "==", bound))
 
-    return cond
+def gauge_above(name: str, bound: float, matchers=()) -> Threshold:
+    return Threshold(name, ">", float(bound), tuple(matchers))
+
+
+def equals(name: str, bound: float, matchers=()) -> Threshold:
+    return Threshold(name, "==", float(bound), tuple(matchers))
 
 
 KAFKA_PVC = "data(-[0-9]+)?-(.+)-kafka-[0-9]+"

@@ -99,3 +99,41 @@ def refit_features(spark: SparkSession, folder: str) -> DataFrame:
 
     _run(changes._start(history, handle, ck, RUN_ONCE))
     return spark.read.parquet(out)
+
+
+SAMPLE_SCHEMA = "name string, labels string, ts timestamp, value double"
+STREAM_RULES = (
+    "UnderReplicatedPartitions", "UnderMinIsrPartitionCount", "OfflineLogDirectoryCount", "ScrapeProblem",
+    "AvgRequestLatency", "OutstandingRequests", "AvgProducerLatency", "AvgConsumerFetchLatency",
+    "AvgConsumerCommitLatency", "Http4xxErrorRate", "Http5xxErrorRate", "UnderReplicatedPartition",
+)
+
+
+def stream_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Threshold alert rules evaluated continuously over the metric samples read as a stream.
+
+    Hold state per series is kept across micro-batches; instants are closed
+    by the watermark (lookback plus one minute of lateness), so the last
+    instants of a finite input stay open when the stream stops.
+    """
+    from datetime import datetime, timezone
+
+    from pyspark.sql import types as T
+
+    from changeloom.operators import rules
+    from changeloom.plans.metric_jobs import GRID_START
+    from changeloom.sources.files import parquet_stream
+    from changeloom.streaming.alerts import stream_alert_states
+
+    schema = T._parse_datatype_string(SAMPLE_SCHEMA)
+    samples = parquet_stream(spark, folder, "metric_samples", schema, max_files=1)
+    chosen = [rules.RULES_BY_NAME[n] for n in STREAM_RULES]
+    start = datetime.fromisoformat(GRID_START).replace(tzinfo=timezone.utc)
+    states = stream_alert_states(samples, chosen, start)
+    out, ck = fresh_path(spark, "stream_alerts"), fresh_path(spark, "checkpoints")
+    _run(changes._start(states, lambda df, bid: changes.write_batch(df, out, bid), ck, RUN_ONCE))
+    try:
+        return spark.read.parquet(out).drop("batch_id")
+    except Exception:
+        return spark.createDataFrame([], "rule string, series string, eval_ts timestamp, state string, "
+                                         "active_since timestamp, value double")

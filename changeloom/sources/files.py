@@ -71,3 +71,12 @@ def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | N
     only that file.
     """
     return record_file_stream(spark, f"{folder.rstrip('/')}/{name}.parque[t]", max_files)
+
+
+def parquet_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType,
+                   max_files: int | None = 1) -> DataFrame:
+    """Stream table ``name`` of ``folder`` with an explicit schema (see ``table_stream``)."""
+    reader = spark.readStream.schema(schema)
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")

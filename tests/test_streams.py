@@ -81,3 +81,44 @@ def test_dedup_stream_matches_batch(spark, sf001):
     got = spark.read.parquet(out).drop("batch_id")
     batch = cdc.dedup_records(table(spark, sf001, "change_records"))
     assert got.count() == batch.count()
+
+
+def test_stream_alerts_equal_batch_up_to_the_watermark(spark, sf001):
+    from datetime import datetime, timezone
+
+    from changeloom.operators import metrics, rules
+    from changeloom.plans import metric_jobs
+    from changeloom.sources.files import parquet_stream
+    from changeloom.streaming.alerts import stream_alert_states
+
+    names = ["UnderReplicatedPartitions", "AvgConsumerFetchLatency", "Http4xxErrorRate", "UnderReplicatedPartition"]
+    chosen = [rules.RULES_BY_NAME[n] for n in names]
+    src = fresh_path(spark, "test-samples")
+    samples = table(spark, sf001, "metric_samples")
+    bounds = samples.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
+    span = (bounds["hi"] - bounds["lo"]) / 3
+    for i in range(3):  # one file per third of the time range, written in time order as a stream delivers them
+        lo, hi = bounds["lo"] + span * i, bounds["lo"] + span * (i + 1)
+        part = samples.where((F.col("ts") >= lo) & ((F.col("ts") < hi) if i < 2 else F.lit(True)))
+        part.coalesce(1).write.mode("append").parquet(src)
+    stream = spark.readStream.schema(samples.schema).option("maxFilesPerTrigger", 1).parquet(src)
+    start = datetime(2026, 4, 6, tzinfo=timezone.utc)
+    out, ck = fresh_path(spark, "test-alerts"), fresh_path(spark, "test-ck")
+    _run(changes._start(stream_alert_states(stream, chosen, start, lateness_s=60),
+                        lambda df, bid: changes.write_batch(df, out, bid), ck, ONCE))
+    streamed = spark.read.parquet(out).drop("batch_id")
+    ctx = rules.Context(spark, samples, metrics.grid_for(samples, "2026-04-06T00:00:00", 30), 300)
+    batch = None
+    for r in chosen:
+        df = rules.evaluate(r, ctx).select("rule", "series", "eval_ts", "state", "active_since", "value")
+        batch = df if batch is None else batch.unionByName(df)
+    assert streamed.count() > 0
+    assert streamed.exceptAll(batch).count() == 0
+    # the last micro-batch runs with the watermark of the one before it: the
+    # latest time of every file but the newest, less the allowed lateness
+    import datetime as dt
+
+    per_file = spark.read.parquet(src).groupBy(F.input_file_name()).agg(F.max("ts").alias("m")).orderBy("m").collect()
+    settled_until = per_file[-2]["m"] - dt.timedelta(seconds=60)
+    settled = batch.where(F.col("eval_ts") <= F.lit(settled_until))
+    assert settled.exceptAll(streamed).count() == 0
