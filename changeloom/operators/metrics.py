@@ -201,12 +201,25 @@ def drop_matching(df: DataFrame, sources: list[str], regex: str, separator: str
     return df.where(~joined.rlike(f"^(?:{regex})$"))
 
 
+def once(c: Column) -> Column:
+    """``c`` computed once per row, behind a barrier that later filters do not cross.
+
+    A one-element ``explode`` is a generator: Catalyst keeps filters on its
+    output above it, where a plain projection would have the whole (costly)
+    expression substituted into every filter pushed below it.
+    """
+    return F.explode(F.array(c))
+
+
 def with_label_map(df: DataFrame) -> DataFrame:
-    return df.withColumn("lbl", parse_labels())
+    """Add ``lbl``, the label map, parsed once per row."""
+    return df.select(*[c for c in df.columns if c != "lbl"], once(parse_labels()).alias("lbl"))
 
 
 def with_label_text(df: DataFrame) -> DataFrame:
-    return df.withColumn("labels", render_labels(F.col("lbl"))).drop("lbl")
+    """Replace the map ``lbl`` with canonical label text ``labels``, rendered once per row."""
+    keep = [c for c in df.columns if c not in ("lbl", "labels")]
+    return df.select(*keep, once(render_labels(F.col("lbl"))).alias("labels"))
 
 
 # ---------------------------------------------------------------- the grid

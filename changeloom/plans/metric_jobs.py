@@ -77,9 +77,9 @@ def pod_relabel_samples(raw: DataFrame) -> DataFrame:
     Other samples pass unchanged.
     """
     is_pod = metrics.label("job").rlike(POD_JOBS)
-    pods = metrics.with_label_map(raw.where(is_pod))
-    pods = pods.select("name", metrics.render_labels(pod_relabel_map(F.col("lbl"))).alias("labels"), "ts", "value")
-    return pods.unionByName(raw.where(~is_pod).select("name", "labels", "ts", "value"))
+    pods = metrics.with_label_map(raw.where(is_pod).select("name", "labels", "ts", "value"))
+    pods = pods.select("name", "ts", "value", metrics.once(metrics.render_labels(pod_relabel_map(F.col("lbl")))).alias("labels"))
+    return pods.select("name", "labels", "ts", "value").unionByName(raw.where(~is_pod).select("name", "labels", "ts", "value"))
 
 
 def node_drop_samples(raw: DataFrame) -> DataFrame:
