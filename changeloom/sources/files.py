@@ -13,9 +13,21 @@ from pyspark.sql import types as T
 from changeloom.schemas import TRANSPORT_SCHEMA
 
 
-def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+def table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
+    """Read table ``name`` stored as ``<folder>/<name>.parquet``.
+
+    With ``spread``, a table whose scan yields fewer partitions than the
+    cluster has cores (a small table in one file) is redistributed round
+    robin to that many partitions, so its parsing and model fitting use every
+    core. A large table already has enough scan partitions and is read as it
+    is, without a shuffle.
+    """
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
