@@ -18,9 +18,11 @@ from pyspark.sql import types as T
 from changeloom.operators.cdc import dedup_records, value_text
 from changeloom.schemas import CORRUPT_COLUMN
 
+# ``schema`` is only checked to be an object: a one-field struct is non-null
+# exactly for objects, without copying the several-KB schema text per record.
 _SCHEMA_AND_PAYLOAD = T.StructType(
     [
-        T.StructField("schema", T.StringType()),
+        T.StructField("schema", T.StructType([T.StructField("type", T.StringType())])),
         T.StructField("payload", T.StringType()),
         T.StructField(CORRUPT_COLUMN, T.StringType()),
     ]
@@ -46,7 +48,7 @@ def split_documents(records: DataFrame, index: Column | None = None) -> tuple[Da
         "topic", "partition", "offset", "value",
         F.from_json(value_text(), _SCHEMA_AND_PAYLOAD, {"columnNameOfCorruptRecord": CORRUPT_COLUMN}).alias("m"),
     )
-    ok = F.col("value").isNotNull() & _is_object(F.col("m.schema")) & _is_object(F.col("m.payload"))
+    ok = F.col("value").isNotNull() & F.col("m.schema").isNotNull() & _is_object(F.col("m.payload"))
     idx = index if index is not None else F.col("topic")
     doc_id = F.concat_ws("+", F.col("topic"), F.col("partition").cast("string"), F.col("offset").cast("string"))
     docs = parsed.where(ok).select(idx.alias("_index"), doc_id.alias("_id"), F.col("m.payload").alias("_source"))

@@ -24,7 +24,7 @@ RUN_ONCE = {"availableNow": True}
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
-    return table_stream(spark, folder, "change_records")
+    return table_stream(spark, folder, "change_records", parallelism=spark.sparkContext.defaultParallelism)
 
 
 def _run(query) -> None:

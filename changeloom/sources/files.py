@@ -75,14 +75,20 @@ def record_file_stream(spark: SparkSession, path: str, max_files: int | None = N
     return reader.parquet(path)
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = 1) -> DataFrame:
+def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = 1,
+                 parallelism: int | None = None) -> DataFrame:
     """Stream the broker records of table ``name`` in ``folder``.
 
     A file stream needs a folder or a glob; the table's single file is
     addressed with a one-character class (``<name>.parque[t]``), which matches
-    only that file.
+    only that file. With ``parallelism``, each micro-batch is spread round
+    robin over that many partitions before it is parsed (a micro-batch read
+    from few files or topic partitions would otherwise parse on few cores;
+    the broker source's ``minPartitions`` option does the same without a
+    shuffle).
     """
-    return record_file_stream(spark, f"{folder.rstrip('/')}/{name}.parque[t]", max_files)
+    stream = record_file_stream(spark, f"{folder.rstrip('/')}/{name}.parque[t]", max_files)
+    return stream.repartition(parallelism) if parallelism else stream
 
 
 def parquet_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType,
