@@ -306,17 +306,26 @@ def count_over_time(samples: DataFrame, grid: Grid, range_s: int = 300, keys: tu
     return counted.withColumn("eval_ts", grid.ts(F.col("k")))
 
 
-def value_changes(samples: DataFrame, grid: Grid, range_s: int = 600, keys: tuple[str, ...] = ("name", "labels")) -> DataFrame:
+def value_changes(samples: DataFrame, grid: Grid, range_s: int = 600, keys: tuple[str, ...] = ("name", "labels"),
+                  block_s: int = 3600) -> DataFrame:
     """Value changes per series between adjacent samples both inside ``(t - range, t]``.
 
-    Adjacent pairs come from ``lag`` over one series' samples (distinct
-    times, no NaN). A changed pair (s_i, s_j) counts at instants t with
-    ``ts_j <= t < ts_i + range``; every sample marks its series present at the
-    instants it covers. Both are expanded to grid indices and summed.
+    Each sample's predecessor (distinct times, no NaN) is the greatest
+    (time, value) before it, a running maximum computed with
+    ``blocked_prefix`` over hour-long time blocks, so a series that holds a
+    large share of all samples is never sorted by one task. A changed pair
+    (s_i, s_j) counts at instants t with ``ts_j <= t < ts_i + range``; every
+    sample marks its series present at the instants it covers. Both are
+    expanded to grid indices and summed.
     """
+    from changeloom.functions.scan import blocked_prefix
+
     distinct = samples.where(~F.isnan("value")).groupBy(*keys, "ts").agg(F.max("value").alias("value"))
-    w = Window.partitionBy(*keys).orderBy("ts")
-    paired = distinct.withColumn("prev_ts", F.lag("ts").over(w)).withColumn("prev_value", F.lag("value").over(w))
+    ordered = distinct.withColumn("_t", F.unix_micros("ts") + F.lit(1)).withColumn(
+        "_sv", F.struct(F.col("ts").alias("ts"), F.col("value").alias("value"))
+    )
+    paired = blocked_prefix(ordered, list(keys), "_t", maxes={"_prev": "_sv"}, block=block_s * 1_000_000)
+    paired = paired.select(*keys, "ts", "value", F.col("_prev.ts").alias("prev_ts"), F.col("_prev.value").alias("prev_value"))
     range_us = range_s * 1_000_000
     presence = paired.select(*keys, F.explode(grid.covered(F.col("ts"), range_us)).alias("k"), F.lit(0).alias("c"))
     changed = paired.where(F.col("prev_ts").isNotNull() & (F.col("prev_value") != F.col("value")))

@@ -103,3 +103,13 @@ def test_path_parse(spark):
     rows = jmx.parse_paths(raw).orderBy("domain").collect()
     assert rows[0]["domain"] is None
     assert (rows[1]["domain"], list(rows[1]["properties"]), rows[1]["attribute"]) == ("a.b", ["type=X", "name=Y"], "Value")
+
+
+def test_value_changes_block_size_does_not_matter(spark, sf001):
+    from changeloom.sources.files import table
+
+    samples = metrics.select(table(spark, sf001, "metric_samples"), "kafka_topic_partition_current_offset")
+    grid = metrics.grid_for(samples, "2026-04-06T00:00:00", 30)
+    small = metrics.value_changes(samples, grid, 600, block_s=5)
+    large = metrics.value_changes(samples, grid, 600, block_s=3600)
+    assert small.exceptAll(large).count() == 0 and large.exceptAll(small).count() == 0
