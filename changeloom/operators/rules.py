@@ -356,7 +356,7 @@ def evaluate_all(ctx: Context, rules: tuple[AlertRule, ...] = RULES) -> DataFram
 
 
 def write_rules(ctx: Context, path: str, rules: tuple[AlertRule, ...] = RULES,
-                project: Callable[[DataFrame, AlertRule], DataFrame] | None = None, parallel: int = 4) -> DataFrame:
+                project: Callable[[DataFrame, AlertRule], DataFrame] | None = None, parallel: int = 8) -> DataFrame:
     """Evaluate rules one by one into ``path/rule=<name>`` and read the alert-state table back.
 
     One plan per rule stays small (a single union of a whole rule set makes

@@ -99,45 +99,79 @@ def stream_dedup(records: DataFrame, table: str, checkpoint: str, delay: str = "
 
 
 # ---------------------------------------------------------------- keyed state
+#
+# A keyed table is split into hash buckets of its key. Each bucket has
+# versions: ``<root>/bucket=<b>/v=<batch id>``. A micro-batch rewrites only
+# the buckets its keys fall in, each as a new version folded from that
+# bucket's previous version; ``_versions`` logs (bucket, version) once the
+# data is written. A replayed batch folds the same predecessors again and
+# overwrites its own versions (dynamic partition overwrite), so replays and
+# restarts leave the table unchanged.
+
+BUCKETS = 64
 
 
 def _log(root: str) -> str:
     return f"{root}/_versions"
 
 
-def committed_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
-    """The newest state version whose write finished (optionally older than ``before``)."""
+def bucket_of(key: str, buckets: int = BUCKETS):
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def committed_versions(spark: SparkSession, root: str, before: int | None = None) -> dict[int, int]:
+    """Newest committed version of each bucket (optionally older than ``before``).
+
+    One row per bucket, so the result is bounded by the bucket count.
+    """
     try:
         log = spark.read.parquet(_log(root))
     except Exception:
-        return None
+        return {}
     if before is not None:
         log = log.where(F.col("version") < before)
-    row = log.agg(F.max("version").alias("v")).first()
-    return None if row is None or row["v"] is None else int(row["v"])
+    return {r["bucket"]: r["v"] for r in log.groupBy("bucket").agg(F.max("version").alias("v")).collect()}
 
 
-def read_state(spark: SparkSession, root: str) -> DataFrame | None:
-    """The latest committed keyed state (deletes kept as ``last_op`` d)."""
-    v = committed_version(spark, root)
-    return None if v is None else spark.read.parquet(f"{root}/v={v}")
+def committed_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+    """The newest version written to any bucket."""
+    versions = committed_versions(spark, root, before)
+    return max(versions.values()) if versions else None
 
 
-def merge_batch(spark: SparkSession, batch_latest: DataFrame, root: str, batch_id: int, layout: RowLayout) -> None:
-    """Merge one micro-batch's latest changes per key into the keyed state.
+def _read_versions(spark: SparkSession, root: str, versions: dict[int, int]) -> DataFrame | None:
+    if not versions:
+        return None
+    paths = [f"{root}/bucket={b}/v={v}" for b, v in sorted(versions.items())]
+    return spark.read.option("basePath", root).parquet(*paths).drop("v")
 
-    The new version is the previous committed version folded with the
-    batch by greatest lsn, written to ``v=<batch_id>``; only then is the
-    version logged. A replayed batch recomputes the same version from the
-    same predecessor, so the table is unchanged by replays and restarts.
-    """
-    prev_v = committed_version(spark, root, before=batch_id)
-    merged = batch_latest
-    if prev_v is not None:
-        prev = spark.read.parquet(f"{root}/v={prev_v}")
-        merged = cdc.merge_latest(prev.unionByName(batch_latest), layout)
-    merged.write.mode("overwrite").parquet(f"{root}/v={batch_id}")
-    spark.createDataFrame([(batch_id,)], "version long").write.mode("append").parquet(_log(root))
+
+def read_state(spark: SparkSession, root: str) -> DataFrame | None:
+    """The latest committed keyed state (deletes kept as ``last_op`` d), without the bucket column."""
+    state = _read_versions(spark, root, committed_versions(spark, root))
+    return None if state is None else state.drop("bucket")
+
+
+def merge_batch(spark: SparkSession, batch_latest: DataFrame, root: str, batch_id: int, layout: RowLayout,
+                buckets: int = BUCKETS) -> None:
+    """Merge one micro-batch's latest changes per key into the buckets they fall in."""
+    batch = batch_latest.withColumn("bucket", bucket_of(layout.key, buckets))
+    touched = [r["bucket"] for r in batch.select("bucket").distinct().collect()]
+    if not touched:
+        return
+    previous = {b: v for b, v in committed_versions(spark, root, before=batch_id).items() if b in touched}
+    prev = _read_versions(spark, root, previous)
+    merged = batch if prev is None else prev.unionByName(batch)
+    folded = cdc.merge_latest(merged.drop("bucket"), layout).withColumn("bucket", bucket_of(layout.key, buckets))
+    (
+        folded.withColumn("v", F.lit(batch_id).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket", "v")
+        .parquet(root)
+    )
+    log = spark.createDataFrame([(b, batch_id) for b in touched], "bucket int, version long")
+    log.write.mode("append").parquet(_log(root))
 
 
 def stream_state(records: DataFrame, layout: RowLayout, topic: str, root: str, checkpoint: str,

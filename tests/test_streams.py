@@ -71,7 +71,7 @@ def test_state_stream_equals_batch_fold_and_replay(spark, sf001):
     changes.merge_batch(spark, cdc.merge_latest(parsed, CUSTOMER), root, last, CUSTOMER)
     again = cdc.current_state(changes.read_state(spark, root))
     assert again.exceptAll(batch).count() == 0 and batch.exceptAll(again).count() == 0
-    assert os.path.isdir(os.path.join(root.replace("file:", ""), f"v={last}"))
+    assert any(name.startswith("bucket=") for name in os.listdir(root.replace("file:", "")))
 
 
 def test_dedup_stream_matches_batch(spark, sf001):
