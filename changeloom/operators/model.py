@@ -139,9 +139,16 @@ def tree_summary(spark: SparkSession, model: PipelineModel) -> DataFrame:
     return spark.createDataFrame(rows, "tree int, depth int, nodes int, weight double")
 
 
-def save_model(model: PipelineModel, path: str) -> None:
-    """Save encoders and forest together, replacing whatever is at ``path``."""
-    model.write().overwrite().save(path)
+def save_model(model: PipelineModel, path: str, overwrite: bool = False) -> None:
+    """Save encoders and forest together as one model.
+
+    With ``overwrite`` an earlier save at ``path`` is replaced; callers set it
+    only for a folder they created themselves in the same run.
+    """
+    writer = model.write()
+    if overwrite:
+        writer = writer.overwrite()
+    writer.save(path)
 
 
 def load_model(path: str) -> PipelineModel:

@@ -361,8 +361,8 @@ def write_rules(ctx: Context, path: str, rules: tuple[AlertRule, ...] = RULES,
 
     One plan per rule stays small (a single union of a whole rule set makes
     the optimizer's work grow faster than the rule count), and rules run as
-    concurrent jobs on the cluster. Each rule's folder is overwritten, so a
-    retried rule replaces its own output.
+    concurrent jobs on the cluster. ``path`` must be a new folder; each rule
+    writes its own sub-folder once.
     """
     from concurrent.futures import ThreadPoolExecutor
 
@@ -370,7 +370,7 @@ def write_rules(ctx: Context, path: str, rules: tuple[AlertRule, ...] = RULES,
         df = evaluate(rule, ctx)
         if project is not None:
             df = project(df, rule)
-        df.drop("rule").write.mode("overwrite").parquet(f"{path}/rule={rule.name}")
+        df.drop("rule").write.mode("errorifexists").parquet(f"{path}/rule={rule.name}")
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         list(pool.map(run, rules))

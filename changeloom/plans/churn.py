@@ -84,15 +84,19 @@ def train_churn_model(
     seed: int = 0,
     forest_seed: int = 42,
     check_reload: bool = True,
+    overwrite: bool = False,
 ) -> TrainResult:
-    """Fit, report the held-out rows, save the model and check the reload."""
+    """Fit, report the held-out rows, save the model and check the reload.
+
+    ``overwrite`` replaces an earlier report and model at the given paths.
+    """
     model, rows = fit_churn_model(accounts, spec, seed=seed, forest_seed=forest_seed)
     labels = class_labels(model)
     held_out = rows.where((F.col("side") == "test") & F.col(LABEL_INDEX).isNotNull())
     held_report = report(score(model, held_out), labels, spec.key)
     if report_path is not None:
-        csv_sink(held_report, report_path, single_file=True)
-    save_model(model, model_path)
+        csv_sink(held_report, report_path, single_file=True, overwrite=overwrite)
+    save_model(model, model_path, overwrite=overwrite)
     identical = True
     if check_reload:
         identical = same_scores(model, load_model(model_path), held_out)
@@ -117,13 +121,13 @@ def compare_models(a: PipelineModel, b: PipelineModel, df: DataFrame, key: str =
 
 
 def batch_score_churn(model: PipelineModel, export: DataFrame, report_path: str | None = None,
-                      spec: FeatureSpec = CHURN_FEATURES) -> DataFrame:
+                      spec: FeatureSpec = CHURN_FEATURES, overwrite: bool = False) -> DataFrame:
     """Score a new export with a loaded model; write the report if a path is given."""
     labels = class_labels(model)
     scored = score(model, with_label(export, labels, spec.label))
     out = report(scored, labels, spec.key)
     if report_path is not None:
-        csv_sink(out, report_path, single_file=True)
+        csv_sink(out, report_path, single_file=True, overwrite=overwrite)
     return out
 
 

@@ -154,7 +154,7 @@ def train_churn_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fit, write the held-out report CSV, save and reload-check the model; return the report."""
     model_path = fresh_path(spark, "models")
     report_path = fresh_path(spark, "reports")
-    result = churn.train_churn_model(accounts(spark, folder), model_path, report_path)
+    result = churn.train_churn_model(accounts(spark, folder), model_path, report_path, overwrite=True)
     if not result.reload_identical:
         raise AssertionError("the reloaded model does not score the held-out rows identically")
     return result.report
@@ -171,7 +171,7 @@ def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     model, _ = fit_churn_model(accounts(spark, folder))
     path = fresh_path(spark, "models")
     save_model(model, path)
-    save_model(model, path)
+    save_model(model, path, overwrite=True)  # a second save replaces the first (both made here)
     return churn.compare_models(model, load_model(path), new_accounts(spark, folder))
 
 

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
-def csv_sink(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Overwrite ``path`` with CSV and a header line, without a success marker.
+def csv_sink(df: DataFrame, path: str, single_file: bool = False, overwrite: bool = False) -> None:
+    """Write CSV with a header line to ``path``, without a success marker.
+
+    ``path`` must not exist unless ``overwrite`` is set; callers set it only
+    for a folder they created themselves in the same run.
 
     Values keep their leading and trailing spaces (the CSV writer trims them
     unless told not to); an empty string is written quoted so that it reads
@@ -21,7 +24,7 @@ def csv_sink(df: DataFrame, path: str, single_file: bool = False) -> None:
     """
     out = df.coalesce(1) if single_file else df
     (
-        out.write.mode("overwrite")
+        out.write.mode("overwrite" if overwrite else "errorifexists")
         .options(**NO_SUCCESS_MARKER)
         .option("header", True)
         .option("escape", '"')
@@ -40,13 +43,6 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     writer.parquet(path)
 
 
-def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def bulk_lines(docs: DataFrame) -> DataFrame:
     """Search documents as bulk-format text: an action line, then the source line."""
     action = F.to_json(F.struct(F.struct(F.col("_index"), F.col("_id")).alias("index")))
@@ -54,5 +50,5 @@ def bulk_lines(docs: DataFrame) -> DataFrame:
 
 
 def write_bulk(docs: DataFrame, path: str) -> None:
-    """Write documents as bulk-format text files, one folder per index."""
-    bulk_lines(docs).write.mode("overwrite").partitionBy("_index").text(path)
+    """Write documents as bulk-format text files to a new folder, one sub-folder per index."""
+    bulk_lines(docs).write.mode("errorifexists").partitionBy("_index").text(path)

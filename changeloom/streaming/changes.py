@@ -2,11 +2,11 @@
 
 Every job reads records with the broker source's explicit schema, applies
 the same DataFrame functions as the batch jobs, and writes each micro-batch
-through ``foreachBatch`` to a folder keyed by its batch id with mode
-``overwrite``. A micro-batch that is replayed after a failure therefore
-rewrites its own output instead of adding to it, and the checkpoint makes a
-restart resume after the last committed batch: file output is exactly once.
-Broker and database writes stay at least once.
+through ``foreachBatch`` to a folder keyed by its batch id. A batch folder
+whose write committed is left alone when the batch is replayed; only an
+unfinished attempt of that same batch is replaced. With the checkpoint, a
+restart resumes after the last committed batch: file output is exactly
+once. Broker and database writes stay at least once.
 """
 
 from __future__ import annotations
@@ -30,9 +30,25 @@ def batch_folder(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id}"
 
 
+def committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a write to ``folder`` finished (its commit marker is there)."""
+    try:
+        spark.read.text(f"{folder}/_SUCCESS").limit(1).collect()
+        return True
+    except Exception:
+        return False
+
+
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch to its own folder, replacing an earlier attempt of it."""
-    df.write.mode("overwrite").parquet(batch_folder(root, batch_id))
+    """Write one micro-batch to its own folder.
+
+    A replayed batch whose folder is already committed is skipped; an
+    unfinished earlier attempt of the same batch is replaced.
+    """
+    folder = batch_folder(root, batch_id)
+    if committed(df.sparkSession, folder):
+        return
+    df.write.mode("overwrite").parquet(folder)
 
 
 def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
@@ -163,6 +179,7 @@ def merge_batch(spark: SparkSession, batch_latest: DataFrame, root: str, batch_i
     prev = _read_versions(spark, root, previous)
     merged = batch if prev is None else prev.unionByName(batch)
     folded = cdc.merge_latest(merged.drop("bucket"), layout).withColumn("bucket", bucket_of(layout.key, buckets))
+    # dynamic overwrite replaces only the version folders of this batch id
     (
         folded.withColumn("v", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")

@@ -85,9 +85,13 @@ def test_csv_report_is_one_file(spark, sf001):
     assert len(files) == 1 and files[0].endswith(".csv")
 
 
-def test_saving_twice_works(spark, sf0001):
+def test_saving_twice_works_only_when_asked(spark, sf0001):
+    import pytest
+
     model, _ = fit_churn_model(table(spark, sf0001, "churn_accounts"))
     path = fresh_path(spark, "test-twice")
     save_model(model, path)
-    save_model(model, path)
+    with pytest.raises(Exception):
+        save_model(model, path)
+    save_model(model, path, overwrite=True)
     assert class_labels(load_model(path)) == class_labels(model)
