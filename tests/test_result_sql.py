@@ -1,11 +1,11 @@
-"""Every query with reference SQL gives the same rows as that SQL, at sf0.01 and on the odd tables."""
+"""Every job with a result SQL file gives the same rows as that SQL, at sf0.01 and on the odd tables."""
 
 from __future__ import annotations
 
 import pytest
 
 from changeloom.plans import change_jobs, churn_jobs, metric_jobs, search_jobs, stream_jobs
-from tests.oracle import SQL_DIR, assert_same, sql_for
+from tests.sql_check import SQL_DIR, assert_same, sql_for
 
 JOBS = {}
 for module in (change_jobs, churn_jobs, metric_jobs, search_jobs, stream_jobs):
