@@ -179,9 +179,10 @@ def merge_batch(spark: SparkSession, batch_latest: DataFrame, root: str, batch_i
     prev = _read_versions(spark, root, previous)
     merged = batch if prev is None else prev.unionByName(batch)
     folded = cdc.merge_latest(merged.drop("bucket"), layout).withColumn("bucket", bucket_of(layout.key, buckets))
-    # dynamic overwrite replaces only the version folders of this batch id
+    # one writer per bucket; dynamic overwrite replaces only this batch id's version folders
     (
         folded.withColumn("v", F.lit(batch_id).cast("long"))
+        .repartition("bucket")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket", "v")
