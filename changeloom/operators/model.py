@@ -125,8 +125,15 @@ def class_columns(probability: Column, labels: list[str], as_float: bool) -> lis
 
 
 def label_of(index: Column, labels: list[str]) -> Column:
-    """The label text of a class index under the label encoding."""
-    return F.element_at(F.array(*[F.lit(x) for x in labels]), index.cast("int") + 1)
+    """The label text of a class index under the label encoding; null for a null index.
+
+    Written as a ``CASE`` over the class indices: ``element_at`` on a literal
+    array does not give null for a null index.
+    """
+    out = F.lit(None).cast("string")
+    for i, name in reversed(list(enumerate(labels))):
+        out = F.when(index == F.lit(float(i)), F.lit(name)).otherwise(out)
+    return out
 
 
 def tree_summary(spark: SparkSession, model: PipelineModel) -> DataFrame:

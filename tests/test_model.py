@@ -95,3 +95,10 @@ def test_saving_twice_works_only_when_asked(spark, sf0001):
         save_model(model, path)
     save_model(model, path, overwrite=True)
     assert class_labels(load_model(path)) == class_labels(model)
+
+
+def test_label_of_null_index_is_null(spark):
+    from changeloom.operators.model import label_of
+
+    df = spark.createDataFrame([(None,), (0.0,), (1.0,)], "p double")
+    assert [r["l"] for r in df.select(label_of(F.col("p"), ["No", "Yes"]).alias("l")).collect()] == [None, "No", "Yes"]
