@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeloom.operators import cdc
-from changeloom.operators.features import CHURN_FEATURES, FeatureSpec, folded_label
+from changeloom.operators.features import CHURN_FEATURES, FeatureSpec
 from changeloom.operators.model import (
     LABEL_INDEX,
     class_columns,
@@ -168,7 +168,6 @@ __all__ = [
     "accuracy",
     "batch_score_churn",
     "compare_models",
-    "folded_label",
     "load_model",
     "report",
     "score_changes",

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from changeloom.operators import cdc, envelope
 from changeloom.operators.features import (
     CHURN_CATEGORY_COLUMNS,
-    CHURN_FEATURES,
     category_levels,
     feature_array,
     fit_features,

@@ -17,7 +17,7 @@ from changeloom.operators.features import fit_features, feature_array
 from changeloom.plans import churn_jobs
 from changeloom.schemas import CHURN_TOPIC, CUSTOMER, IDENTITY, IDENTITY_TOPIC
 from changeloom.session import fresh_path
-from changeloom.sources.files import table, table_stream
+from changeloom.sources.files import table_stream
 from changeloom.streaming import changes
 
 RUN_ONCE = {"availableNow": True}

@@ -87,8 +87,6 @@ def test_stream_alerts_equal_batch_up_to_the_watermark(spark, sf001):
     from datetime import datetime, timezone
 
     from changeloom.operators import metrics, rules
-    from changeloom.plans import metric_jobs
-    from changeloom.sources.files import parquet_stream
     from changeloom.streaming.alerts import stream_alert_states
 
     names = ["UnderReplicatedPartitions", "AvgConsumerFetchLatency", "Http4xxErrorRate", "UnderReplicatedPartition"]
