@@ -167,7 +167,7 @@ def predict(docs: DataFrame, models: dict[str, LetterModel], id: str = "doc_id",
     names = sorted(models)
     tables: list[WordTable] = []
 
-    def weigh(words: list[str]) -> list[np.ndarray]:
+    def weigh(words: list[str]) -> np.ndarray:
         """Summed surprise of each word under every language, and its number of letters and end."""
         plain = [_letters(w) for w in words]
         out = np.zeros((len(words), len(names) + 1))
@@ -178,21 +178,18 @@ def predict(docs: DataFrame, models: dict[str, LetterModel], id: str = "doc_id",
             for i, name in enumerate(names):
                 out[filled, i] = np.bincount(word, models[name].surprise(distinct)[at])
             out[filled, -1] = np.bincount(word)
-        return list(out)
+        return out
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not tables:
-            tables.append(WordTable(weigh))
+            tables.append(WordTable(weigh, "d"))
         for batch in batches:
             sums = []
             for texts in slices(batch.column(1)):
                 bounds, words = words_of(texts)
-                numbers, values = tables[0].look_up(words)
-                used, at = np.unique(numbers, return_inverse=True) if len(numbers) else (numbers, numbers)
-                each = np.array([values[i] for i in used]).reshape(-1, len(names) + 1)
+                each = tables[0].values_of(tables[0].look_up(words))[0].reshape(-1, len(names) + 1)
                 text_of = np.repeat(np.arange(len(texts)), np.diff(bounds))
-                sums.append(np.stack([np.bincount(text_of, each[at, i], minlength=len(texts)) if len(at) else
-                                      np.zeros(len(texts)) for i in range(len(names) + 1)], 1))
+                sums.append(np.stack([np.bincount(text_of, column, minlength=len(texts)) for column in each.T], 1))
             found = np.concatenate(sums) if sums else np.zeros((0, len(names) + 1))
             letters = found[:, -1]
             judged = (letters > 0) & bool(names)

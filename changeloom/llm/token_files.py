@@ -1,7 +1,7 @@
 """Token ids as files of framed binary records, with an index for reads in any order.
 
 A record is the byte length of its ids (unsigned 64-bit), a masked checksum of
-that length, the ids (unsigned 32-bit) and a masked checksum of them; all numbers
+that length, the ids (unsigned 16-bit) and a masked checksum of them; all numbers
 are little-endian. Records follow each other in ascending id order, file after
 file. The index, a Parquet table, gives each record's file and byte offset.
 """
@@ -64,6 +64,8 @@ def write_token_files(docs: DataFrame, folder: str, id: str = "doc_id", text: st
     """
     with open(vocabulary or vocabulary_path(), "rb") as file:
         content = file.read()
+    if encoder(content).whole.get_vocab_size() > 1 << 16:
+        raise ValueError("records hold 16-bit ids; this vocabulary has more")
     files = files or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,10 +78,10 @@ def write_token_files(docs: DataFrame, folder: str, id: str = "doc_id", text: st
                 at = 0
                 for texts in slices(batch.column(1)):
                     ids, bounds = encoder(content).encode(texts)
-                    data = memoryview(ids.astype("<u4")).cast("B")
-                    for a, b in zip(4 * bounds[:-1], 4 * bounds[1:]):
+                    data = memoryview(ids.astype("<u2")).cast("B")
+                    for a, b in zip(2 * bounds[:-1], 2 * bounds[1:]):
                         out.write(frame(data[a:b]))
-                    sizes = 4 * np.diff(bounds) + 16
+                    sizes = 2 * np.diff(bounds) + 16
                     starts = offset + np.cumsum(sizes) - sizes
                     yield pa.RecordBatch.from_arrays(
                         [batch.column(0)[at:at + len(texts)], pa.array(np.full(len(texts), number, np.int32)),
@@ -96,7 +98,8 @@ def write_token_files(docs: DataFrame, folder: str, id: str = "doc_id", text: st
 def read_token_files(spark: SparkSession, folder: str, with_ids: bool = False) -> DataFrame:
     """All records through the index: doc_id, start (ids of all records before), n_tokens, ids_crc32 and ids.
 
-    ``ids`` is null unless asked for. A damaged record is an error.
+    ``ids`` (unsigned 32-bit, little-endian) is null unless asked for, and the
+    checksum is taken over them. A damaged record is an error.
     """
     index = spark.read.schema(INDEX).parquet(f"{folder}/index")
 
@@ -108,14 +111,14 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = False) -
             for doc_id, file, record, offset, size in zip(*[c.to_pylist() for c in batch.columns]):
                 if file != number:
                     opened, number = store.open_input_file(f"{root}/records/{file:06d}"), file
-                ids = unframe(opened.read_at(size, offset))
+                ids = memoryview(np.frombuffer(unframe(opened.read_at(size, offset)), "<u2").astype("<u4")).cast("B")
                 found.append((doc_id, file, record, len(ids) // 4, zlib.crc32(ids), bytes(ids) if with_ids else None))
             kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*found), kinds)] if found else
                                              [pa.array([], k) for k in kinds],
                                              names=[c.split()[0] for c in READ.split(", ")])
 
-    files = index.groupBy("file").agg((F.sum(F.col("size") - 16) / 4).cast("long").alias("n"))
+    files = index.groupBy("file").agg((F.sum(F.col("size") - 16) / 2).cast("long").alias("n"))
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     files = files.select("file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
     inside = Window.partitionBy("file").orderBy("record").rowsBetween(Window.unboundedPreceding, -1)

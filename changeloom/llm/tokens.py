@@ -7,6 +7,8 @@ ids are the ids of its words. Words repeat: each is encoded once per process.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -42,46 +44,39 @@ class TextEncoder:
         if self.whole.encode("a b\n.", add_special_tokens=False).ids != sum(
                 (self.whole.encode(w, add_special_tokens=False).ids for w in ("a", "b", ".")), []):
             raise ValueError("the vocabulary keeps white space, so words can't be encoded apart")
-        self.letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.words = WordTable(self._encode)
-
-    def _letters_only(self, word: str) -> list[int]:
-        """Ids of a run of letters, which the vocabulary never splits beforehand."""
-        if word.isascii():
-            return [t.id for t in self.whole.model.tokenize(word.lower())]
-        word = self.whole.normalizer.normalize_str(word)
-        if not word.isalpha():
-            return self.whole.encode(word, add_special_tokens=False).ids
-        return [t.id for t in self.whole.model.tokenize(self.letters.pre_tokenize_str(word)[0][0])]
-
-    def _encode(self, words: list[str]) -> list[np.ndarray]:
-        out = []
+        self.letters = _Letters(pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False))
+        self.words = WordTable(self._encode, "I", [END_ID])
+
+    def _encode(self, words: list[str]) -> Iterator[list[int]]:
+        model = self.whole.model
         for word in words:
-            if word.isalpha():
-                ids = self._letters_only(word)
-            elif word[-1] in ".,;:" and word[:-1].isalpha():
-                ids = self._letters_only(word[:-1]) + self._mark(word[-1])
+            mark = word[-1] if word[-1] in ".,;:" else ""
+            bare = word[:-1].lower() if mark else word.lower()
+            if bare.isascii() and bare.isalpha():  # a run of letters is never split beforehand
+                ids = [t.id for t in model.tokenize(bare)]
+            elif bare.isalpha() and "\u03a3" not in word and is_normalized("NFC", word):
+                ids = [t.id for t in model.tokenize(bare.translate(self.letters))]
             else:
-                ids = self.whole.encode(word, add_special_tokens=False).ids
-            out.append(np.array(ids, np.uint32))
-        return out
-
-    def _mark(self, mark: str) -> list[int]:
-        return [t.id for t in self.whole.model.tokenize(mark)]
+                yield self.whole.encode(word, add_special_tokens=False).ids
+                continue
+            if mark:
+                ids.extend(t.id for t in model.tokenize(mark))
+            yield ids
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a string array without nulls, and each text's bounds in them."""
         bounds, words = words_of(texts)
-        numbers, values = self.words.look_up(words)
-        used, numbers = np.unique(numbers, return_inverse=True) if len(numbers) else (numbers, numbers)
-        ids = [values[i] for i in used]
-        length = np.array([len(i) for i in ids] + [1])
-        flat = np.concatenate([*ids, np.array([END_ID], np.uint32)])
-        begin = np.concatenate([[0], np.cumsum(length)[:-1]])
-        # The end id counts as one more word after each text.
-        numbers = np.insert(numbers, bounds[1:], len(ids))
-        sizes = length[numbers]
-        ends = np.cumsum(sizes)
-        at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(begin[numbers] - (ends - sizes), sizes)
-        text_ends = bounds[1:] + np.arange(1, len(bounds))
-        return flat[at], np.concatenate([[0], ends[text_ends - 1]]) if len(ends) else np.zeros(1, np.int64)
+        numbers = np.insert(self.words.look_up(words), bounds[1:], 0)  # entry 0 ends a text
+        ids, at = self.words.values_of(numbers)
+        return ids, np.concatenate([np.zeros(1, np.int64), at[bounds[1:] + np.arange(1, len(bounds))]])
+
+
+class _Letters(dict):
+    """How the vocabulary spells the bytes of each character, for str.translate."""
+
+    def __init__(self, spell: pre_tokenizers.PreTokenizer):
+        self.spell = spell
+
+    def __missing__(self, code: int) -> str:
+        self[code] = self.spell.pre_tokenize_str(chr(code))[0][0]
+        return self[code]

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from array import array
+from collections.abc import Callable, Iterable, Sequence
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -10,30 +12,51 @@ import pyarrow.compute as pc
 
 
 class WordTable:
-    """Numbers each distinct word and keeps what ``compute`` gives for it.
+    """Numbers each distinct word from 1 on and keeps what ``compute`` gives for it.
 
-    ``compute`` takes a list of words and returns one array row or list for
-    each. The table starts afresh beyond ``size`` words, which bounds memory
-    and changes no result.
+    ``compute`` takes a list of words and yields numbers for each, of ``kind``
+    (an array type code). Entry 0 holds ``zero``. The table starts afresh beyond
+    ``size`` words, which bounds memory and changes no result.
     """
 
-    def __init__(self, compute: Callable[[list[str]], list], size: int = 400_000):
-        self.compute, self.size = compute, size
+    def __init__(self, compute: Callable[[list[str]], Iterable[Sequence]], kind: str, zero: Sequence = (),
+                 size: int = 1_200_000):
+        self.compute, self.kind, self.zero, self.size = compute, kind, zero, size
+        self._clear()
+
+    def _clear(self) -> None:
         self.known: dict[str, int] = {}
-        self.values: list = []
+        self.values = array(self.kind, self.zero)
+        self.ends = array("q", [0, len(self.zero)])
 
-    def look_up(self, words: pa.Array) -> tuple[np.ndarray, list]:
-        """The number of each word of a string array, and the values by number."""
+    def look_up(self, words: pa.Array) -> np.ndarray:
+        """The number of each word of a string array, good until the next call."""
+        if not len(words):
+            return np.zeros(0, np.int64)
         coded = words.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         if len(self.known) + len(distinct) > self.size:
-            self.known, self.values = {}, []
-        new = [w for w in distinct if w not in self.known]
-        if new:
-            self.known.update(zip(new, range(len(self.values), len(self.values) + len(new))))
-            self.values.extend(self.compute(new))
-        numbers = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
-        return numbers[np.asarray(coded.indices)] if len(distinct) else np.zeros(0, np.int64), self.values
+            self._clear()
+        numbers = np.fromiter(map(self.known.get, distinct, repeat(-1)), np.int64, len(distinct))
+        new = np.flatnonzero(numbers < 0)
+        if len(new):
+            words = [distinct[i] for i in new]
+            first = len(self.ends) - 1
+            for found in self.compute(words):
+                self.values.extend(found)
+                self.ends.append(len(self.values))
+            numbers[new] = np.arange(first, first + len(new))
+            self.known.update(zip(words, range(first, first + len(new))))
+        return numbers[np.asarray(coded.indices)]
+
+    def values_of(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The values of entries one after the other, and each entry's bounds in them."""
+        ends = np.frombuffer(self.ends, np.int64)
+        begin = ends[numbers]
+        sizes = ends[numbers + 1] - begin
+        to = np.cumsum(sizes)
+        at = np.arange(to[-1] if len(to) else 0) + np.repeat(begin - (to - sizes), sizes)
+        return np.frombuffer(self.values, self.kind)[at], np.concatenate([np.zeros(1, np.int64), to])
 
 
 def words_of(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
