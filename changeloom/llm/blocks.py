@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Text in a block, and hashes in a range, about.
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 4 << 20
 RANGE_HASHES = 1 << 20
 #: Bytes of a hash that are sent.
 SENT = 6

@@ -20,7 +20,7 @@ class WordTable:
     """
 
     def __init__(self, compute: Callable[[list[str]], Iterable[Sequence]], kind: str, zero: Sequence = (),
-                 size: int = 1_200_000):
+                 size: int = 600_000):
         self.compute, self.kind, self.zero, self.size = compute, kind, zero, size
         self._clear()
 
