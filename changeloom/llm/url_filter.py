@@ -21,7 +21,9 @@ ORDER = 4
 CELLS = 1 << 15
 #: Occurrences that a context needs before its longer form is trusted.
 SEEN = 8
-SMOOTHING = 0.5
+SMOOTHING = 0.1
+#: Characters that an address may hold, about; an unseen context leaves each as likely.
+ALPHABET = 64
 #: Share of known good addresses that the bound may lose.
 LOSS = 0.02
 
@@ -68,8 +70,7 @@ def learn_ratios(known: DataFrame) -> list[float | None]:
     grams = grams.select("good", "bad", F.explode(F.transform(sizes, lambda k: F.right("whole", k))).alias("gram"))
     counts = grams.groupBy("gram").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
     context = Window.partitionBy(F.length("gram"), F.left("gram", F.length("gram") - 1))
-    letters = F.count("*").over(context)
-    part = lambda c: F.log((F.col(c) + SMOOTHING) / (F.sum(c).over(context) + SMOOTHING * letters))
+    part = lambda c: F.log((F.col(c) + SMOOTHING) / (F.sum(c).over(context) + SMOOTHING * ALPHABET))
     ratios = counts.select(_cell(F.col("gram")).alias("cell"), (F.col("good") + F.col("bad")).alias("n"),
                            F.sum(F.col("good") + F.col("bad")).over(context).alias("seen"),
                            (part("good") - part("bad")).alias("ratio"))
