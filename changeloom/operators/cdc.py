@@ -58,7 +58,9 @@ def parse_changes(records: DataFrame, layout: RowLayout | None = None, only_vali
     and parse every value a second time.
     """
     after = layout.wire_struct() if layout is not None else None
-    env = F.from_json(value_text(), envelope_schema(after), {"columnNameOfCorruptRecord": CORRUPT_COLUMN})
+    raw = F.col("value").cast("string")
+    env = F.from_json(F.when(F.is_valid_utf8(raw), raw), envelope_schema(after),
+                      {"columnNameOfCorruptRecord": CORRUPT_COLUMN, "allowSingleQuotes": "false"})
     cols = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
     if only_valid:
         kept = F.filter(F.array(env), lambda e: e["payload"].isNotNull())
@@ -154,7 +156,6 @@ def classify_records(records: DataFrame) -> DataFrame:
     quarantine table. Nothing raises: a bad record is only reported.
     """
     parsed = parse_changes(records)
-    text = value_text()
     status = (
         F.when(F.col("value").isNull(), F.lit("tombstone"))
         .when(F.col("env.payload").isNull(), F.lit("malformed"))
@@ -162,7 +163,7 @@ def classify_records(records: DataFrame) -> DataFrame:
     )
     reason = (
         F.when(F.col("value").isNull() | F.col("env.payload").isNotNull(), F.lit(None).cast("string"))
-        .when(F.col(f"env.{CORRUPT_COLUMN}").isNotNull() & F.contains(text, F.lit("�")), F.lit("value is not valid UTF-8 JSON"))
+        .when(~F.is_valid_utf8(F.col("value").cast("string")), F.lit("value is not valid UTF-8 JSON"))
         .when(F.col(f"env.{CORRUPT_COLUMN}").isNotNull(), F.lit("value is not valid JSON"))
         .otherwise(F.lit("value has no payload object"))
     )
@@ -173,7 +174,7 @@ def dedup_records(records: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset).
 
     Copies of one record are identical, so which copy survives does not
-    matter. This is a hash aggregate with a map-side partial step, so a
+    matter. This is an aggregate with a map-side partial step, so a
     replayed hot partition is reduced before the shuffle.
     """
     return records.dropDuplicates(["topic", "partition", "offset"])

@@ -49,6 +49,10 @@ def with_label(df: DataFrame, labels: list[str], label: str = "Churn") -> DataFr
     )
 
 
+#: Partitions of the training rows; bootstrap samples are drawn for each.
+TRAIN_PARTITIONS = 64
+
+
 def train_forest(
     train: DataFrame,
     features: PipelineModel,
@@ -60,14 +64,17 @@ def train_forest(
 ) -> PipelineModel:
     """Fit the forest on encoded training rows and return the whole scoring model.
 
-    ``train`` must hold rows with a label index and all numbers present. The
-    bin count is raised to the largest category arity if that exceeds it, so
-    a category with more levels than bins cannot fail training. Every split
+    ``train`` must hold rows with a label index and all numbers present. A
+    category with more levels than ``max_bins`` is an error. Rows are dealt
+    out by customer id and sorted, so that the fitted trees depend neither on
+    the number of cores nor on how the input was partitioned. Every split
     considers all features: churn is carried by a few strong columns
     (contract, tenure, internet service), which a random feature subset per
     split often misses in a shallow tree.
     """
-    bins = max(max_bins, level_count(features))
+    levels = level_count(features)
+    if levels > max_bins:
+        raise ValueError(f"a category has {levels} levels; max_bins must be at least that, not {max_bins}")
     forest = RandomForestClassifier(
         featuresCol="features",
         labelCol=LABEL_INDEX,
@@ -75,14 +82,15 @@ def train_forest(
         probabilityCol=PROBABILITY,
         rawPredictionCol=RAW,
         numTrees=trees,
-        maxBins=bins,
+        maxBins=max_bins,
         maxDepth=max_depth,
         impurity="gini",
         bootstrap=True,
         featureSubsetStrategy="all",
         seed=seed,
     )
-    encoded = features.transform(train)
+    dealt = train.repartition(TRAIN_PARTITIONS, "customerID")
+    encoded = features.transform(dealt.sortWithinPartitions("customerID", F.xxhash64(*train.columns)))
     fitted = forest.fit(encoded)
     namer = IndexToString(inputCol=PREDICTED_INDEX, outputCol=PREDICTED_LABEL, labels=labels)
     return PipelineModel(stages=[*features.stages, fitted, namer])

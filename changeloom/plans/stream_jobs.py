@@ -24,7 +24,7 @@ RUN_ONCE = {"availableNow": True}
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
-    return table_stream(spark, folder, "change_records", parallelism=spark.sparkContext.defaultParallelism)
+    return table_stream(spark, folder, "change_records")
 
 
 def _run(query) -> None:
@@ -132,8 +132,7 @@ def stream_alerts(spark: SparkSession, folder: str) -> DataFrame:
     states = stream_alert_states(samples, chosen, start)
     out, ck = fresh_path(spark, "stream_alerts"), fresh_path(spark, "checkpoints")
     _run(changes._start(states, lambda df, bid: changes.write_batch(df, out, bid), ck, RUN_ONCE))
-    try:
-        return spark.read.parquet(out).drop("batch_id")
-    except Exception:
+    if not changes.exists(spark, out):
         return spark.createDataFrame([], "rule string, series string, eval_ts timestamp, state string, "
                                          "active_since timestamp, value double")
+    return spark.read.parquet(out).drop("batch_id")

@@ -18,11 +18,12 @@ def csv_sink(df: DataFrame, path: str, single_file: bool = False, overwrite: boo
     unless told not to); an empty string is written quoted so that it reads
     back as an empty string, not as null.
 
-    ``single_file`` writes exactly one data file (one writer task); use it
-    only for reports that are small by construction. Otherwise each task
+    ``single_file`` writes exactly one data file (one writer task, while the
+    rows are still computed in parallel); use it only for reports that are
+    small by construction. Otherwise each task
     writes its own file.
     """
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df
     (
         out.write.mode("overwrite" if overwrite else "errorifexists")
         .options(**NO_SUCCESS_MARKER)

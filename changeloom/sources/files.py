@@ -13,21 +13,9 @@ from pyspark.sql import types as T
 from changeloom.schemas import TRANSPORT_SCHEMA
 
 
-def table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
-    """Read table ``name`` stored as ``<folder>/<name>.parquet``.
-
-    With ``spread``, a table whose scan yields fewer partitions than the
-    cluster has cores (a small table in one file) is redistributed round
-    robin to that many partitions, so its parsing and model fitting use every
-    core. A large table already has enough scan partitions and is read as it
-    is, without a shuffle.
-    """
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read table ``name`` stored as ``<folder>/<name>.parquet``, partitioned as its files are."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -75,20 +63,14 @@ def record_file_stream(spark: SparkSession, path: str, max_files: int | None = N
     return reader.parquet(path)
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = 1,
-                 parallelism: int | None = None) -> DataFrame:
+def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = 1) -> DataFrame:
     """Stream the broker records of table ``name`` in ``folder``.
 
     A file stream needs a folder or a glob; the table's single file is
     addressed with a one-character class (``<name>.parque[t]``), which matches
-    only that file. With ``parallelism``, each micro-batch is spread round
-    robin over that many partitions before it is parsed (a micro-batch read
-    from few files or topic partitions would otherwise parse on few cores;
-    the broker source's ``minPartitions`` option does the same without a
-    shuffle).
+    only that file.
     """
-    stream = record_file_stream(spark, f"{folder.rstrip('/')}/{name}.parque[t]", max_files)
-    return stream.repartition(parallelism) if parallelism else stream
+    return record_file_stream(spark, f"{folder.rstrip('/')}/{name}.parque[t]", max_files)
 
 
 def parquet_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType,

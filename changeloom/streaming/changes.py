@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from typing import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,13 +31,20 @@ def batch_folder(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id}"
 
 
-def committed(spark: SparkSession, folder: str) -> bool:
-    """Whether a write to ``folder`` finished (its commit marker is there)."""
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is anything at ``path``; any failure but a missing path is raised."""
     try:
-        spark.read.text(f"{folder}/_SUCCESS").limit(1).collect()
-        return True
-    except Exception:
+        spark.read.text(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
+    return True
+
+
+def committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a write to ``folder`` finished (its commit marker is there)."""
+    return exists(spark, f"{folder}/_SUCCESS")
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
@@ -125,6 +133,7 @@ def stream_dedup(records: DataFrame, table: str, checkpoint: str, delay: str = "
 # restarts leave the table unchanged.
 
 BUCKETS = 64
+_LOG_SCHEMA = "bucket int, version long"
 
 
 def _log(root: str) -> str:
@@ -138,12 +147,13 @@ def bucket_of(key: str, buckets: int = BUCKETS):
 def committed_versions(spark: SparkSession, root: str, before: int | None = None) -> dict[int, int]:
     """Newest committed version of each bucket (optionally older than ``before``).
 
-    One row per bucket, so the result is bounded by the bucket count.
+    One row per bucket, so the result is bounded by the bucket count. Only a
+    missing log means that there is no state yet; any other failure is raised,
+    since a merge that takes the table for empty would lose its rows.
     """
-    try:
-        log = spark.read.parquet(_log(root))
-    except Exception:
+    if not exists(spark, _log(root)):
         return {}
+    log = spark.read.schema(_LOG_SCHEMA).parquet(_log(root))
     if before is not None:
         log = log.where(F.col("version") < before)
     return {r["bucket"]: r["v"] for r in log.groupBy("bucket").agg(F.max("version").alias("v")).collect()}
@@ -188,7 +198,7 @@ def merge_batch(spark: SparkSession, batch_latest: DataFrame, root: str, batch_i
         .partitionBy("bucket", "v")
         .parquet(root)
     )
-    log = spark.createDataFrame([(b, batch_id) for b in touched], "bucket int, version long")
+    log = spark.createDataFrame([(b, batch_id) for b in touched], _LOG_SCHEMA)
     log.write.mode("append").parquet(_log(root))
 
 

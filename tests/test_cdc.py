@@ -140,3 +140,14 @@ def test_envelope_decode_unions_schemas(spark):
     out = envelope.decode_envelopes(recs)
     assert out.columns[-1] == "loyaltytier"
     assert sorted((r["offset"], r["loyaltytier"]) for r in out.collect()) == [(0, None), (1, "gold")]
+
+
+def test_values_that_are_not_strict_json_are_malformed(spark):
+    # Deliberately damaged values, made up for the test.
+    good = change_value("c", None, customer("0001-AAAAA"), lsn=10)
+    good = good if isinstance(good, bytes) else good.encode()
+    bad_byte = good.replace(b"0001-AAAAA", b"0001-\xffAAAA")
+    records = records_df(spark, [record(bad_byte, 0), record(b"{'payload': {'op': 'c'}}", 1), record(good, 2)])
+    status = {r["offset"]: r["status"] for r in cdc.classify_records(records).collect()}
+    assert status == {0: "malformed", 1: "malformed", 2: "ok"}
+    assert cdc.change_history(records, CUSTOMER, CHURN_TOPIC).count() == 1

@@ -102,3 +102,12 @@ def test_label_of_null_index_is_null(spark):
 
     df = spark.createDataFrame([(None,), (0.0,), (1.0,)], "p double")
     assert [r["l"] for r in df.select(label_of(F.col("p"), ["No", "Yes"]).alias("l")).collect()] == [None, "No", "Yes"]
+
+
+def test_forest_does_not_depend_on_partitions(spark, sf0001):
+    rows = spark.read.parquet(f"{sf0001}/churn_accounts.parquet")
+    scores = []
+    for n in (4, 8):
+        model, _ = fit_churn_model(rows.repartition(n))
+        scores.append(sorted(str(r) for r in score(model, rows).select("customerID", "probability").collect()))
+    assert scores[0] == scores[1]

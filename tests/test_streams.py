@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from changeloom.operators import cdc
@@ -120,3 +121,12 @@ def test_stream_alerts_equal_batch_up_to_the_watermark(spark, sf001):
     settled_until = per_file[-2]["m"] - dt.timedelta(seconds=60)
     settled = batch.where(F.col("eval_ts") <= F.lit(settled_until))
     assert settled.exceptAll(streamed).count() == 0
+
+
+def test_a_failed_state_read_is_not_an_empty_table(spark, tmp_path):
+    assert changes.committed_versions(spark, str(tmp_path / "none")) == {}
+    log = tmp_path / "state" / "_versions"
+    log.mkdir(parents=True)
+    (log / "part-0.parquet").write_bytes(b"damaged, made up for the test")
+    with pytest.raises(Exception):
+        changes.committed_versions(spark, str(tmp_path / "state"))
