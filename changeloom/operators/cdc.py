@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from changeloom.schemas import CORRUPT_COLUMN, RowLayout, envelope_schema, history_columns
 
@@ -45,27 +46,42 @@ def for_topics(records: DataFrame, topics: str | list[str] | None) -> DataFrame:
     return records.where(F.col("topic").isin(list(topics)))
 
 
+def parsed_envelope(after: DataType | None) -> Column:
+    """The parsed ``value`` as a one-element list of (payload, corrupt text).
+
+    ``payload`` is null unless the value is exactly one valid JSON document, in
+    valid UTF-8, with an object member ``payload``. The list lets callers
+    ``explode`` it: a filter on a plain parsed column would be pushed below the
+    projection and parse every value a second time.
+    """
+    raw = F.col("value").cast("string")
+    listed = F.concat(F.lit('{"m":['), F.when(F.is_valid_utf8(raw), raw), F.lit("]}"))
+    parsed = F.from_json(listed, envelope_schema(after),
+                         {"columnNameOfCorruptRecord": CORRUPT_COLUMN, "allowSingleQuotes": "false"})
+
+    def only_message(p: Column) -> Column:
+        single = F.size(p["m"]) == 1
+        return F.struct(
+            F.when(single, F.get(p["m"], F.lit(0))["payload"]).alias("payload"),
+            F.when(single, p[CORRUPT_COLUMN]).otherwise(F.lit("")).alias(CORRUPT_COLUMN),
+        )
+
+    return F.transform(F.array(parsed), only_message)
+
+
 def parse_changes(records: DataFrame, layout: RowLayout | None = None, only_valid: bool = False) -> DataFrame:
     """Add column ``env`` (the parsed payload) to the transport columns.
 
-    With a layout, ``env.payload.after`` is a typed struct of its wire fields;
-    without, it is JSON text. ``env.payload`` is null for tombstones and for
-    values that are not JSON objects with an object member ``payload``.
-
-    With ``only_valid``, rows without a payload are dropped. The drop is
-    written as a generator over a zero-or-one element array rather than a
-    filter: a filter on the parsed column would be pushed below the projection
-    and parse every value a second time.
+    With a layout, ``env.payload.after`` is a typed struct of its wire fields
+    (text fields as variants); without, it is JSON text. ``env.payload`` is null
+    for tombstones and for values that are not JSON objects with an object
+    member ``payload``; ``only_valid`` drops these rows.
     """
-    after = layout.wire_struct() if layout is not None else None
-    raw = F.col("value").cast("string")
-    env = F.from_json(F.when(F.is_valid_utf8(raw), raw), envelope_schema(after),
-                      {"columnNameOfCorruptRecord": CORRUPT_COLUMN, "allowSingleQuotes": "false"})
-    cols = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
+    env = parsed_envelope(layout.wire_struct(strict_text=True) if layout is not None else None)
     if only_valid:
-        kept = F.filter(F.array(env), lambda e: e["payload"].isNotNull())
-        return records.select(*cols, F.explode(kept).alias("env"))
-    return records.select(*cols, env.alias("env"))
+        env = F.filter(env, lambda e: e["payload"].isNotNull())
+    cols = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
+    return records.select(*cols, F.explode(env).alias("env"))
 
 
 def valid_changes(records: DataFrame, layout: RowLayout | None = None) -> DataFrame:
@@ -81,7 +97,8 @@ def _key_from_before(layout: RowLayout) -> Column:
 def row_columns(layout: RowLayout, key_from_before: bool = True) -> list[Column]:
     """The layout's columns from ``payload.after`` in their output case.
 
-    Dates are read as days since 1970-01-01. With ``key_from_before``, a
+    Dates are read as days since 1970-01-01. A value of the wrong JSON kind
+    (a number or an object in a text field) is null. With ``key_from_before``, a
     change without an after image (a delete) takes its key from the before
     image and leaves the other columns null.
     """
@@ -91,6 +108,8 @@ def row_columns(layout: RowLayout, key_from_before: bool = True) -> list[Column]
         c = after[name.lower()]
         if kind == "date":
             c = F.date_from_unix_date(c)
+        elif kind == "string":
+            c = F.when(F.schema_of_variant(c) == "STRING", F.try_variant_get(c, "$", "string"))
         if key_from_before and name == layout.key:
             c = F.when(after.isNull(), _key_from_before(layout)).otherwise(c)
         cols.append(c.alias(name))
@@ -174,8 +193,8 @@ def dedup_records(records: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset).
 
     Copies of one record are identical, so which copy survives does not
-    matter. This is an aggregate with a map-side partial step, so a
-    replayed hot partition is reduced before the shuffle.
+    matter. The aggregate has a map-side partial step, so a replayed hot
+    partition is reduced before the shuffle.
     """
     return records.dropDuplicates(["topic", "partition", "offset"])
 

@@ -2,9 +2,9 @@
 
 Encoding derives the schema from the DataFrame's own type once, on the
 driver, and writes it as a constant; each row only pays for ``to_json``.
-Decoding reads the embedded schemas: the few distinct row schemas of a topic
-are found with a distinct aggregate, their union becomes one ``StructType``,
-and the values are parsed once with it. A stream must be given the schema.
+Decoding reads the embedded schemas: one aggregate finds every field that any
+of them names, these become one ``StructType``, and the values are parsed once
+with it. A stream must be given the schema.
 """
 
 from __future__ import annotations
@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changeloom.operators.cdc import value_text
-from changeloom.schemas import envelope_schema
+from changeloom.operators.cdc import parsed_envelope, value_text
 
 # Connect type names for Spark types.
 _TO_CONNECT = {
@@ -47,8 +46,6 @@ _FROM_CONNECT = {
     "bytes": T.StringType(),
 }
 
-MAX_DISTINCT_SCHEMAS = 1000
-
 
 def connect_schema(schema: T.StructType, name: str) -> dict:
     """The Connect schema of a flat row type; every field optional."""
@@ -114,34 +111,28 @@ _AFTER_FIELDS = T.StructType(
 )
 
 
-def embedded_row_schemas(records: DataFrame, member: str = "after") -> list[list[tuple[str, str]]]:
-    """The distinct embedded schemas of one envelope member, as (field, type) lists.
+def embedded_fields(records: DataFrame, member: str = "after") -> DataFrame:
+    """Fields that the embedded schemas give one envelope member: field, types, position.
 
-    A distinct aggregate over the schema part only; its result is the handful
-    of schema versions of a topic, checked against ``MAX_DISTINCT_SCHEMAS``.
+    One row per field name over all schema versions, so the result is as small
+    as the table is wide, however many schema versions there are.
     """
     parsed = records.where(F.col("value").isNotNull()).select(F.from_json(value_text(), _AFTER_FIELDS).alias("m"))
     member_fields = F.filter(F.col("m.schema.fields"), lambda f: f["field"] == member)
-    rows = (
-        parsed.select(member_fields[0]["fields"].alias("fields"))
-        .where(F.col("fields").isNotNull())
-        .distinct()
-        .limit(MAX_DISTINCT_SCHEMAS + 1)
-        .collect()
+    fields = parsed.select(F.posexplode(F.get(member_fields, F.lit(0))["fields"]).alias("position", "f"))
+    return fields.groupBy(F.col("f.field").alias("field")).agg(
+        F.collect_set("f.type").alias("types"), F.max("position").alias("position")
     )
-    if len(rows) > MAX_DISTINCT_SCHEMAS:
-        raise ValueError(f"more than {MAX_DISTINCT_SCHEMAS} distinct embedded schemas")
-    return [[(f["field"], f["type"]) for f in r["fields"]] for r in rows]
 
 
-def union_row_type(schemas: list[list[tuple[str, str]]]) -> T.StructType:
-    """Union of row schemas: fields in first-seen order, the longest schema first."""
-    fields: dict[str, T.DataType] = {}
-    for schema in sorted(schemas, key=len, reverse=True):
-        for name, kind in schema:
-            if name not in fields:
-                fields[name] = _FROM_CONNECT.get(kind, T.StringType())
-    return T.StructType([T.StructField(n, t, True) for n, t in fields.items()])
+def embedded_row_type(records: DataFrame) -> T.StructType:
+    """The row type that holds every embedded schema: all fields, by position.
+
+    A field whose type differs between schema versions is read as text.
+    """
+    rows = embedded_fields(records).orderBy("position", "field").collect()
+    kinds = [(r["field"], r["types"][0] if len(r["types"]) == 1 else "string") for r in rows]
+    return T.StructType([T.StructField(name, _FROM_CONNECT.get(kind, T.StringType())) for name, kind in kinds])
 
 
 def decode_envelopes(records: DataFrame, row_type: T.StructType | None = None) -> DataFrame:
@@ -154,7 +145,7 @@ def decode_envelopes(records: DataFrame, row_type: T.StructType | None = None) -
     if row_type is None:
         if records.isStreaming:
             raise ValueError("a stream must be decoded with an explicit row type")
-        row_type = union_row_type(embedded_row_schemas(records))
+        row_type = embedded_row_type(records)
     parsed = parse_with_type(records, row_type)
     return parsed.select(
         "partition",
@@ -169,6 +160,5 @@ def decode_envelopes(records: DataFrame, row_type: T.StructType | None = None) -
 
 def parse_with_type(records: DataFrame, row_type: T.StructType) -> DataFrame:
     """Valid records parsed with ``row_type`` as the after-image struct."""
-    env = F.from_json(value_text(), envelope_schema(row_type))
-    kept = F.filter(F.array(env), lambda e: e["payload"].isNotNull())
+    kept = F.filter(parsed_envelope(row_type), lambda e: e["payload"].isNotNull())
     return records.select("topic", "partition", "offset", "timestamp", F.explode(kept).alias("env"))

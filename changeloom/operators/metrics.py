@@ -24,6 +24,8 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changeloom.functions.scan import blocked_prefix
+
 # A quoted label value: runs of plain characters and escape pairs, written as
 # an unrolled loop (no alternation inside a star, which backtracks badly).
 _VALUE = r'([^"\\]*(?:\\.[^"\\]*)*)'
@@ -306,26 +308,48 @@ def count_over_time(samples: DataFrame, grid: Grid, range_s: int = 300, keys: tu
     return counted.withColumn("eval_ts", grid.ts(F.col("k")))
 
 
+def with_previous(samples: DataFrame, keys: tuple[str, ...] = ("name", "labels"), block_s: int = 3600) -> DataFrame:
+    """Each series' samples (distinct times, no NaN) with the time and value of the one before.
+
+    The predecessor is the greatest (time, value) before a sample, a running
+    maximum computed with ``blocked_prefix`` over blocks of time, so a series
+    that holds a large share of all samples is never sorted by one task.
+    """
+    distinct = samples.where(~F.isnan("value")).groupBy(*keys, "ts").agg(F.max("value").alias("value"))
+    ordered = distinct.withColumn("_t", F.unix_micros("ts") + F.lit(1)).withColumn(
+        "_sv", F.struct(F.col("ts").alias("ts"), F.col("value").alias("value"))
+    )
+    paired = blocked_prefix(ordered, list(keys), "_t", maxes={"_prev": "_sv"}, block=block_s * 1_000_000)
+    return paired.select(*keys, "ts", "value", F.col("_prev.ts").alias("prev_ts"), F.col("_prev.value").alias("prev_value"))
+
+
+def counter_increase(samples: DataFrame, keys: tuple[str, ...] = ("name", "labels"), slot_s: int = 300) -> DataFrame:
+    """Growth of each counter series per time slot: keys, slot_start, increase, restarts.
+
+    A value below the previous one means that the process restarted from 0, so
+    the whole value is new. An increase belongs to the slot of its later
+    sample; a series' first sample adds none.
+    """
+    steps = with_previous(samples, keys).where(F.col("prev_ts").isNotNull())
+    restarted = F.col("value") < F.col("prev_value")
+    slot_us = slot_s * 1_000_000
+    slot = F.timestamp_micros(F.floor(F.unix_micros("ts") / F.lit(slot_us)) * F.lit(slot_us))
+    return steps.groupBy(*keys, slot.alias("slot_start")).agg(
+        F.sum(F.when(restarted, F.col("value")).otherwise(F.col("value") - F.col("prev_value"))).alias("increase"),
+        F.count_if(restarted).alias("restarts"),
+    )
+
+
 def value_changes(samples: DataFrame, grid: Grid, range_s: int = 600, keys: tuple[str, ...] = ("name", "labels"),
                   block_s: int = 3600) -> DataFrame:
     """Value changes per series between adjacent samples both inside ``(t - range, t]``.
 
-    Each sample's predecessor (distinct times, no NaN) is the greatest
-    (time, value) before it, a running maximum computed with
-    ``blocked_prefix`` over hour-long time blocks, so a series that holds a
-    large share of all samples is never sorted by one task. A changed pair
+    Each sample is paired with its predecessor (``with_previous``). A changed pair
     (s_i, s_j) counts at instants t with ``ts_j <= t < ts_i + range``; every
     sample marks its series present at the instants it covers. Both are
     expanded to grid indices and summed.
     """
-    from changeloom.functions.scan import blocked_prefix
-
-    distinct = samples.where(~F.isnan("value")).groupBy(*keys, "ts").agg(F.max("value").alias("value"))
-    ordered = distinct.withColumn("_t", F.unix_micros("ts") + F.lit(1)).withColumn(
-        "_sv", F.struct(F.col("ts").alias("ts"), F.col("value").alias("value"))
-    )
-    paired = blocked_prefix(ordered, list(keys), "_t", maxes={"_prev": "_sv"}, block=block_s * 1_000_000)
-    paired = paired.select(*keys, "ts", "value", F.col("_prev.ts").alias("prev_ts"), F.col("_prev.value").alias("prev_value"))
+    paired = with_previous(samples, keys, block_s)
     range_us = range_s * 1_000_000
     presence = paired.select(*keys, F.explode(grid.covered(F.col("ts"), range_us)).alias("k"), F.lit(0).alias("c"))
     changed = paired.where(F.col("prev_ts").isNotNull() & (F.col("prev_value") != F.col("value")))

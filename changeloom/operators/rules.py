@@ -54,15 +54,21 @@ def as_hits(vec: DataFrame, series: F.Column | None = None, labels: F.Column | N
 
 @dataclass(frozen=True)
 class Threshold:
-    """Condition: one metric's instant value compared with a fixed bound."""
+    """Condition: one metric's instant value compared with a fixed bound.
+
+    A NaN sample marks the end of a series: from then on it has no value.
+    With ``skip_nan`` such samples are ignored instead.
+    """
 
     metric: str
     op: str
     bound: float
     matchers: tuple = ()
+    skip_nan: bool = False
 
     def __call__(self, ctx: Context) -> DataFrame:
-        return as_hits(metrics.threshold(ctx.vector(self.metric, self.matchers), self.op, self.bound))
+        vec = ctx.vector(self.metric, self.matchers, skip_nan=self.skip_nan)
+        return as_hits(metrics.threshold(vec, self.op, self.bound))
 
 
 def gauge_above(name: str, bound: float, matchers=()) -> Threshold:
@@ -70,7 +76,7 @@ def gauge_above(name: str, bound: float, matchers=()) -> Threshold:
 
 
 def equals(name: str, bound: float, matchers=()) -> Threshold:
-    return Threshold(name, "==", float(bound), tuple(matchers))
+    return Threshold(name, "==", float(bound), tuple(matchers), skip_nan=True)
 
 
 KAFKA_PVC = "data(-[0-9]+)?-(.+)-kafka-[0-9]+"

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeloom.operators import capture, cdc, envelope
+from changeloom.operators import capture, cdc, envelope, history
 from changeloom.schemas import CHURN_TOPIC, CUSTOMER, IDENTITY, IDENTITY_TOPIC
 from changeloom.session import fresh_path
 from changeloom.sinks.files import append_table
@@ -150,3 +150,22 @@ def cdc_encode(spark: SparkSession, folder: str) -> DataFrame:
     old, new = _snapshots(spark, folder)
     events = capture.capture_events(old, new, CUSTOMER)
     return capture.encode_changes(events, CUSTOMER, SERVER)
+
+
+def _stored(spark: SparkSession, df: DataFrame, kind: str) -> DataFrame:
+    """Write decoded changes once, so that later passes read columns instead of parsing messages again."""
+    path = fresh_path(spark, kind)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def customer_history_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Each version of a customer's row with the time span in which it held."""
+    changes = _stored(spark, history.decoded_changes(records(spark, folder), CUSTOMER, CHURN_TOPIC), "decoded_changes")
+    return history.row_periods(changes, CUSTOMER)
+
+
+def lost_change_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes of both tables that don't continue the row their key's previous change left."""
+    images = history.change_images(cdc.for_topics(records(spark, folder), [CHURN_TOPIC, IDENTITY_TOPIC]))
+    return history.lost_changes(_stored(spark, images, "change_images"))

@@ -19,8 +19,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changeloom.functions.scan import blocked_prefix
 from changeloom.operators import cdc
-from changeloom.operators.features import CHURN_FEATURES, FeatureSpec
+from changeloom.operators.features import CHURN_FEATURES, FeatureSpec, split_side
 from changeloom.operators.model import (
     LABEL_INDEX,
     class_columns,
@@ -33,6 +34,7 @@ from changeloom.operators.model import (
     with_label,
 )
 from changeloom.schemas import CUSTOMER, SCORE_COLUMNS, RowLayout, history_columns
+from changeloom.session import checkpoint_root
 from changeloom.sinks.files import csv_sink
 
 REPORT_COLUMNS = ["customerID", "Churn", "Churn_index", "prediction", "Prob_0", "Prob_1"]
@@ -93,7 +95,8 @@ def train_churn_model(
     model, rows = fit_churn_model(accounts, spec, seed=seed, forest_seed=forest_seed)
     labels = class_labels(model)
     held_out = rows.where((F.col("side") == "test") & F.col(LABEL_INDEX).isNotNull())
-    held_report = report(score(model, held_out), labels, spec.key)
+    checkpoint_root(accounts.sparkSession)
+    held_report = report(score(model, held_out), labels, spec.key).checkpoint()  # scored once for all uses below
     if report_path is not None:
         csv_sink(held_report, report_path, single_file=True, overwrite=overwrite)
     save_model(model, model_path, overwrite=overwrite)
@@ -104,6 +107,73 @@ def train_churn_model(
     return TrainResult(model, held_report, acc, majority, identical)
 
 
+def held_out_report(model: PipelineModel, accounts: DataFrame, spec: FeatureSpec = CHURN_FEATURES, seed: int = 0) -> DataFrame:
+    """The report of the labelled rows that training with ``seed`` held out."""
+    labels = class_labels(model)
+    test = accounts.where(split_side(spec.key, seed) == "test")
+    return report(score(model, with_label(test, labels, spec.label).where(F.col(LABEL_INDEX).isNotNull())), labels, spec.key)
+
+
+#: Scores are ranked in steps of 2**-52, the rounding error of a probability.
+SCORE_STEPS = 1 << 52
+
+
+def model_quality(reports: dict[str, DataFrame]) -> DataFrame:
+    """How well predictions fit their labels, one row per named report.
+
+    Rows without a label or a prediction are left out. ``roc_area`` is the
+    share of (Yes, No) pairs in which the Yes row scores higher, equal scores
+    counting half: rows are counted per score, and running totals over blocks
+    of scores give the No rows below each.
+    """
+    rows = None
+    for name, df in reports.items():
+        part = df.where(F.col("Churn").isNotNull() & F.col("prediction").isNotNull()).withColumn("data", F.lit(name))
+        rows = part if rows is None else rows.unionByName(part)
+    churned, flagged = F.col("Churn") == "Yes", F.col("prediction") == 1
+    by_score = rows.groupBy("data", F.round(F.col("Prob_1") * F.lit(SCORE_STEPS)).cast("long").alias("score")).agg(
+        F.count_if(churned).alias("yes"), F.count_if(~churned).alias("no"),
+        F.count_if(churned & flagged).alias("hits"), F.count_if(~churned & flagged).alias("false_hits"),
+    )
+    ranked = blocked_prefix(by_score, ["data"], "score", sums={"no_below": "no"}, block=SCORE_STEPS >> 14)
+    won = F.sum(F.col("yes") * (F.col("no_below") + F.col("no") / 2))
+    totals = ranked.groupBy("data").agg(
+        F.sum("yes").alias("yes"), F.sum("no").alias("no"), F.sum("hits").alias("hits"),
+        F.sum("false_hits").alias("false_hits"), won.alias("won"),
+    )
+    names = rows.sparkSession.createDataFrame([(n,) for n in reports], "data string")
+    counted = names.join(totals, "data", "left").fillna(0, ["yes", "no", "hits", "false_hits"])
+    n = F.col("yes") + F.col("no")
+    return counted.select(
+        "data", n.alias("rows"), F.col("yes").alias("churned"), F.col("hits").alias("found"), F.col("false_hits").alias("false_alarms"),
+        F.try_divide(F.col("hits") + F.col("no") - F.col("false_hits"), n).alias("accuracy"),
+        F.try_divide(F.greatest("yes", "no"), n).alias("majority_share"),
+        F.try_divide(F.col("won"), F.col("yes").cast("double") * F.col("no")).alias("roc_area"),
+    )
+
+
+def risk_movement(changes: DataFrame, model: PipelineModel, layout: RowLayout = CUSTOMER) -> DataFrame:
+    """Churn risk of each present customer's first and latest captured row.
+
+    ``changes`` comes from ``history.decoded_changes``. Columns: the key,
+    first_lsn, last_lsn, risk_first, risk_now and risk_change; a risk is null
+    when that row lacks a charge.
+    """
+    image = F.struct("lsn", "op", *[n for n in layout.names if n != layout.key])
+    ends = changes.groupBy(layout.key).agg(
+        F.min_by(image, F.when(F.col("op") != "d", F.col("lsn"))).alias("first"), F.max_by(image, F.col("lsn")).alias("last")
+    )
+    both = ends.where(F.col("last.op") != "d").select(layout.key, F.posexplode(F.array("first", "last")).alias("is_last", "image"))
+    scored = score(model, both.select(layout.key, "is_last", "image.*"))
+    risk = F.get(F.col("probability"), F.lit(class_labels(model).index("Yes")))
+    first, last = F.col("is_last") == 0, F.col("is_last") == 1
+    moved = scored.withColumn("risk", risk).groupBy(layout.key).agg(
+        F.max(F.when(first, F.col("lsn"))).alias("first_lsn"), F.max(F.when(last, F.col("lsn"))).alias("last_lsn"),
+        F.max(F.when(first, F.col("risk"))).alias("risk_first"), F.max(F.when(last, F.col("risk"))).alias("risk_now"),
+    )
+    return moved.withColumn("risk_change", F.col("risk_now") - F.col("risk_first"))
+
+
 def same_scores(a: PipelineModel, b: PipelineModel, df: DataFrame) -> bool:
     """True when two models give exactly the same class probabilities on every row."""
     return compare_models(a, b, df).where(~F.col("same_prediction") | (F.col("prob_saved") != F.col("prob_loaded"))).isEmpty()

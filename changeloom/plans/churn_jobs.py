@@ -1,8 +1,9 @@
 """Churn-model jobs over a folder of tables.
 
-The model is fitted on ``churn_accounts`` and saved under the session's
-shared checkpoint folder; jobs that score load it from there. Within one
-process the fitted model of a folder is trained once and reused.
+``train_churn_model`` fits the model on ``churn_accounts``, saves it under the
+session's shared checkpoint folder and lists it, with its held-out accuracy, in
+a table there. Jobs that score load the model listed last, also in a later
+process; only when none is listed do they train one first.
 """
 
 from __future__ import annotations
@@ -11,9 +12,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeloom.operators import cdc, envelope
+from changeloom.operators import cdc, drift, envelope, history
 from changeloom.operators.features import (
     CHURN_CATEGORY_COLUMNS,
+    CHURN_FEATURES,
     category_levels,
     feature_array,
     fit_features,
@@ -35,9 +37,7 @@ from changeloom.session import fresh_path, work_path
 from changeloom.sinks.broker import broker_frame
 from changeloom.sinks.files import append_table, csv_sink
 from changeloom.sources.files import csv_scan, table
-
-_MODELS: dict[tuple[str, str], str] = {}
-
+from changeloom.streaming.changes import exists
 
 def accounts(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "churn_accounts")
@@ -47,19 +47,28 @@ def new_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "churn_accounts_new")
 
 
-def saved_model_path(spark: SparkSession, folder: str) -> str:
-    """Train the churn model on the folder's labelled export once per process; return where it is saved."""
-    key = (spark.sparkContext.applicationId, folder)
-    if key not in _MODELS:
-        path = work_path(spark, "models", folder, spark.sparkContext.applicationId)
-        model, _ = fit_churn_model(accounts(spark, folder))
-        save_model(model, path)
-        _MODELS[key] = path
-    return _MODELS[key]
+def _model_list(spark: SparkSession, folder: str) -> str:
+    return work_path(spark, "model_list", folder)
+
+
+def train_and_save(spark: SparkSession, folder: str) -> churn.TrainResult:
+    """Train on the folder's labelled export, save model and report, and list the model as the newest."""
+    path = fresh_path(spark, "models")
+    result = churn.train_churn_model(accounts(spark, folder), path, fresh_path(spark, "reports"))
+    if not result.reload_identical:
+        raise AssertionError("the reloaded model does not score the held-out rows identically")
+    entry = [(path, result.accuracy, result.majority_share)]
+    listed = spark.createDataFrame(entry, "path string, accuracy double, majority_share double")
+    listed.withColumn("saved_at", F.current_timestamp()).write.mode("append").parquet(_model_list(spark, folder))
+    return result
 
 
 def saved_model(spark: SparkSession, folder: str) -> PipelineModel:
-    return load_model(saved_model_path(spark, folder))
+    """The newest model that training saved for the folder."""
+    if not exists(spark, _model_list(spark, folder)):
+        train_and_save(spark, folder)
+    listed = spark.read.parquet(_model_list(spark, folder))
+    return load_model(listed.agg(F.max_by("path", "saved_at")).first()[0])
 
 
 def category_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,12 +160,7 @@ def holdout_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_churn_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fit, write the held-out report CSV, save and reload-check the model; return the report."""
-    model_path = fresh_path(spark, "models")
-    report_path = fresh_path(spark, "reports")
-    result = churn.train_churn_model(accounts(spark, folder), model_path, report_path, overwrite=True)
-    if not result.reload_identical:
-        raise AssertionError("the reloaded model does not score the held-out rows identically")
-    return result.report
+    return train_and_save(spark, folder).report
 
 
 def batch_score_churn(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,6 +169,27 @@ def batch_score_churn(spark: SparkSession, folder: str) -> DataFrame:
     return churn.batch_score_churn(model, new_accounts(spark, folder), fresh_path(spark, "reports"))
 
 
+def churn_model_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the saved model predicts held-out customers and the newer export."""
+    model = saved_model(spark, folder)
+    return churn.model_quality({
+        "held-out": churn.held_out_report(model, accounts(spark, folder)),
+        "new": churn.batch_score_churn(model, new_accounts(spark, folder)),
+    })
+
+
+def churn_risk_movement(spark: SparkSession, folder: str) -> DataFrame:
+    """How the churn risk of each present customer moved from the first captured row to the latest."""
+    changes = history.decoded_changes(table(spark, folder, "change_records"), CUSTOMER, CHURN_TOPIC)
+    return churn.risk_movement(changes, saved_model(spark, folder))
+
+
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each model feature of the newer export has moved from the training export."""
+    amounts = list(CHURN_FEATURES.numeric)
+    return drift.column_drift(accounts(spark, folder), new_accounts(spark, folder), list(CHURN_CATEGORY_COLUMNS), amounts)
+
+
 def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Yes-class probability before saving and after reloading, per new-export row."""
     model, _ = fit_churn_model(accounts(spark, folder))
@@ -174,19 +199,12 @@ def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return churn.compare_models(model, load_model(path), new_accounts(spark, folder))
 
 
-def scored_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Customer changes decoded and scored as one batch: the 28-column scored history."""
+def score_changes_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """For each customer change: the row before it and the churn risk now, as one batch (28 columns)."""
     model = saved_model(spark, folder)
     return churn.score_changes(table(spark, folder, "change_records"), model, CHURN_TOPIC)
 
 
-def score_changes_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """For each customer change: the row before it and the churn risk now, as one batch."""
-    return scored_changes(spark, folder).select(
-        "customerID", "previous_data", "operation", "ts_ms", "recorded_ts", "Prediction", "ProbabilityNo", "ProbabilityYes"
-    )
-
-
 def csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Write the labelled export to one CSV file with a header and read it back with inferred types."""
     path = fresh_path(spark, "csv")
@@ -203,7 +221,7 @@ def union_by_name(spark: SparkSession, folder: str) -> DataFrame:
 
 def topic_publish(spark: SparkSession, folder: str) -> DataFrame:
     """The frame handed to the broker writer for the scored-changes topic."""
-    scored = scored_changes(spark, folder)
+    scored = score_changes_batch(spark, folder)
     messages = envelope.encode_rows(scored, SCORED_TOPIC)
     return broker_frame(messages, SCORED_TOPIC)
 
@@ -213,5 +231,5 @@ def history_table_append(spark: SparkSession, folder: str) -> DataFrame:
     history = cdc.change_history(table(spark, folder, "change_records"), CUSTOMER, CHURN_TOPIC)
     path = fresh_path(spark, "history")
     append_table(history, path)
-    return spark.read.parquet(path).select("customerID", "tenure", "previous_data", "operation", "ts_ms", "recorded_ts")
+    return spark.read.parquet(path)
 

@@ -230,6 +230,13 @@ def value_changes(spark: SparkSession, folder: str) -> DataFrame:
     return out.select(metrics.series_text().alias("series"), "eval_ts", "value")
 
 
+def counter_increase(spark: SparkSession, folder: str) -> DataFrame:
+    """Traffic of each counter series in each five minutes, across process restarts."""
+    counters = samples(spark, folder).where(F.col("name").endswith("_total"))
+    grown = metrics.counter_increase(counters)
+    return grown.select(metrics.series_text().alias("series"), "slot_start", "increase", "restarts")
+
+
 def series_absent(spark: SparkSession, folder: str) -> DataFrame:
     """Instants with no broker container series present."""
     s = samples(spark, folder)

@@ -51,12 +51,18 @@ class RowLayout:
     def spark_type(self, name: str) -> T.DataType:
         return _TYPES[dict(self.columns)[name]]
 
-    def wire_struct(self) -> T.StructType:
-        """The row image as it travels: lower-case names, dates as int days."""
+    def wire_struct(self, strict_text: bool = False) -> T.StructType:
+        """The row image as it travels: lower-case names, dates as int days.
+
+        With ``strict_text``, text fields are read as variants, which keep the
+        JSON kind: a plain text type would turn numbers and objects into text.
+        """
         fields = []
         for name, kind in self.columns:
-            wire_kind = "int" if kind == "date" else kind
-            fields.append(T.StructField(name.lower(), _TYPES[wire_kind], True))
+            wire_type = _TYPES["int" if kind == "date" else kind]
+            if strict_text and kind == "string":
+                wire_type = T.VariantType()
+            fields.append(T.StructField(name.lower(), wire_type, True))
         return T.StructType(fields)
 
     def connect_fields(self, key_optional: bool = False) -> list[dict]:
@@ -163,8 +169,9 @@ def envelope_schema(after: T.StructType | None) -> T.StructType:
     """Schema to parse a change message with: only ``payload`` is read.
 
     ``before`` is kept as raw JSON text; ``after`` is parsed into ``after``
-    (or also kept as text when no row type is given). A malformed value shows
-    in ``_corrupt_value``.
+    (or also kept as text when no row type is given). The value is read as the
+    only element of the list ``m``, so that text after the document is an
+    error. A malformed value shows in ``_corrupt_value``.
     """
     payload = T.StructType(
         [
@@ -176,7 +183,8 @@ def envelope_schema(after: T.StructType | None) -> T.StructType:
             T.StructField("transaction", T.StringType()),
         ]
     )
-    return T.StructType([T.StructField("payload", payload), T.StructField(CORRUPT_COLUMN, T.StringType())])
+    message = T.StructType([T.StructField("payload", payload)])
+    return T.StructType([T.StructField("m", T.ArrayType(message)), T.StructField(CORRUPT_COLUMN, T.StringType())])
 
 
 def history_columns(layout: RowLayout, scored: bool = False) -> list[tuple[str, str]]:

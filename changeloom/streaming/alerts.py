@@ -5,7 +5,8 @@ Samples of each rule's metric are keyed by (rule, series) and handed to
 still serve a future instant (those inside the lookback), the last evaluated
 grid instant and its current run (start, last hit, whether it fired). On
 each call the instants that the watermark has closed are evaluated: the
-value at instant ``t`` is the latest non-NaN sample in ``(t - lookback, t]``,
+value at instant ``t`` is the latest sample in ``(t - lookback, t]`` (none when
+that is NaN, the end of a series, unless the rule skips NaN samples),
 a hit is a value passing the rule's bound, and runs of consecutive hits turn
 into ``pending``, ``firing`` and, once, ``resolved`` as in the batch job. An
 event-time timeout evaluates the series again when the watermark moves past
@@ -44,13 +45,15 @@ _OPS = {
 
 
 def keyed_samples(samples: DataFrame, rules: list[AlertRule], lateness_s: int) -> DataFrame:
-    """Non-NaN samples of each threshold rule's metric: rule, series, sample time (µs), value."""
+    """Samples of each threshold rule's metric: rule, series, sample time (µs), value."""
     parts = []
     for rule in rules:
         cond = rule.condition
         if not isinstance(cond, Threshold):
             raise ValueError(f"rule {rule.name} is not a threshold rule")
-        sel = metrics.select(samples, cond.metric, cond.matchers).where(~F.isnan("value"))
+        sel = metrics.select(samples, cond.metric, cond.matchers)
+        if cond.skip_nan:
+            sel = sel.where(~F.isnan("value"))
         parts.append(sel.select(F.lit(rule.name).alias("rule"), metrics.series_text().alias("series"), "ts", "value"))
     out = parts[0]
     for p in parts[1:]:
@@ -105,7 +108,7 @@ def hold_function(rules: list[AlertRule], start_us: int, step_s: int, lookback_s
                     break
                 k = max(k + 1, math.ceil((nxt - start_us) / step_us))
                 continue
-            hit = value is not None and passes(value, bound)
+            hit = value is not None and not math.isnan(value) and passes(value, bound)
             if hit:
                 if run_start is None:
                     run_start, fired = k, False

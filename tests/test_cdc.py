@@ -53,6 +53,37 @@ def test_malformed_split_reports_and_keeps_going(spark):
     assert status[0] == ("ok", None)
 
 
+def test_only_one_strict_json_document_counts(spark):
+    a = customer("0001-AAAAA")
+    good = change_value("c", None, a, lsn=1)
+    # deliberately corrupted values, made up for the test
+    bad = [good.replace(b"DSL", b"D\xffL"), good + b" rest", good + b"," + good, good.replace(b'"', b"'"), b"[]", b"", b"5", b'{"payload":3}']
+    records = records_df(spark, [record(v, i) for i, v in enumerate([*bad, good])])
+    status = {r["offset"]: r["status"] for r in cdc.classify_records(records).collect()}
+    assert status == {**{i: "malformed" for i in range(len(bad))}, len(bad): "ok"}
+    assert cdc.change_history(records, CUSTOMER, CHURN_TOPIC).count() == 1
+
+
+def test_values_of_the_wrong_kind_are_null(spark):
+    odd = customer("0001-AAAAA", gender=5, partner=True, contract={"x": 1}, tenure="12", churn="null", dependents="5")
+    row = cdc.change_history(records_df(spark, [record(change_value("c", None, odd, lsn=1), 0)]), CUSTOMER, CHURN_TOPIC).first()
+    assert [row[c] for c in ("gender", "Partner", "Contract", "tenure")] == [None] * 4
+    assert (row["Churn"], row["Dependents"], row["MonthlyCharges"]) == ("null", "5", 50)
+
+
+def test_fields_of_many_schema_versions_are_joined(spark):
+    def version(i: int) -> bytes:
+        fields = [{"type": "string", "field": "customerid"}, {"type": "int32" if i % 2 else "string", "field": "mixed"},
+                  {"type": "int32", "field": f"extra{i % 3}"}]
+        value = {"schema": {"fields": [{"field": "after", "fields": fields}]},
+                 "payload": {"op": "c", "after": {"customerid": "x", "mixed": i, f"extra{i % 3}": i}, "source": {"lsn": i}}}
+        return json.dumps(value).encode()
+
+    rows = envelope.decode_envelopes(records_df(spark, [record(version(i), i) for i in range(6)]))
+    assert rows.columns[-5:] == ["customerid", "mixed", "extra0", "extra1", "extra2"]
+    assert {r["offset"]: (r["mixed"], r["extra1"]) for r in rows.collect()}[4] == ("4", 4)
+
+
 def test_record_text_replaces_bad_bytes(spark):
     texts = {r["offset"]: r["value"] for r in cdc.record_text(_records(spark)).collect()}
     assert "�" in texts[7] and texts[3] is None

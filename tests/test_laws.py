@@ -89,7 +89,7 @@ def test_published_messages_decode_to_their_rows(spark, sf001):
     from pyspark.sql import types as T
 
     frame = churn_jobs.topic_publish(spark, sf001)
-    scored = churn_jobs.scored_changes(spark, sf001)
+    scored = churn_jobs.score_changes_batch(spark, sf001)
     first = json.loads(frame.first()["value"].decode())
     kinds = {"string": T.StringType(), "int32": T.IntegerType(), "int64": T.LongType(), "float": T.FloatType()}
     schema = T.StructType([T.StructField(f["field"], kinds[f["type"]]) for f in first["schema"]["fields"]])

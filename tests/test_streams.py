@@ -49,7 +49,7 @@ def test_scored_stream_equals_batch(spark, sf001):
     _run(changes.stream_scores(record_file_stream(spark, src, 2), model, CUSTOMER, CHURN_TOPIC, out, ck,
                                changes.topic_files(topic), ONCE))
     streamed = spark.read.parquet(out).drop("batch_id")
-    batch = churn_jobs.scored_changes(spark, sf001)
+    batch = churn_jobs.score_changes_batch(spark, sf001)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
     assert spark.read.parquet(topic).count() == batch.count()
     sums = streamed.where(F.col("ProbabilityYes").isNotNull()).select(
