@@ -18,13 +18,20 @@ from pyspark.sql import functions as F
 from changeloom.operators.metrics import Grid, label
 
 
-def hold(hits: DataFrame, keys: list[str], grid: Grid, hold_s: int, value: str = "value") -> DataFrame:
+def hold(hits: DataFrame, keys: list[str], grid: Grid, hold_s: int | Column, value: str = "value",
+         open_runs: DataFrame | None = None) -> DataFrame:
     """Alert states for hits (keys, ``k``, value): pending, firing and resolved rows.
 
     Columns: keys, ``k``, ``eval_ts``, ``state``, ``active_since``, ``value``
     (null for resolved). A resolved row is only emitted for an instant on the
-    grid.
+    grid. ``hold_s`` may be a column of the keys. ``open_runs`` (keys, ``k``,
+    ``since``) are the runs still open at the instant before the grid; they
+    go on, or are resolved, but give no rows of their own.
     """
+    hits = hits.withColumn("since", F.lit(None).cast("long"))
+    if open_runs is not None:
+        hits = hits.unionByName(open_runs.select(*keys, "k", "since"), allowMissingColumns=True)
+    hold_for = hold_s if isinstance(hold_s, Column) else F.lit(hold_s)
     w = Window.partitionBy(*keys).orderBy("k")
     prev = F.lag("k").over(w)
     nxt = F.lead("k").over(w)
@@ -32,9 +39,9 @@ def hold(hits: DataFrame, keys: list[str], grid: Grid, hold_s: int, value: str =
         "_last", nxt.isNull() | (nxt - F.col("k") != 1)
     )
     runs = starts.withColumn(
-        "_start", F.max(F.when(F.col("_new"), F.col("k"))).over(w.rowsBetween(Window.unboundedPreceding, 0))
+        "_start", F.max(F.when(F.col("_new"), F.coalesce("since", "k"))).over(w.rowsBetween(Window.unboundedPreceding, 0))
     )
-    held = (F.col("k") - F.col("_start")) * F.lit(grid.step_s) >= F.lit(hold_s)
+    held = (F.col("k") - F.col("_start")) * F.lit(grid.step_s) >= hold_for
     active = runs.select(
         *keys,
         "k",
@@ -42,6 +49,7 @@ def hold(hits: DataFrame, keys: list[str], grid: Grid, hold_s: int, value: str =
         grid.ts(F.col("_start")).alias("active_since"),
         F.col(value).cast("double").alias("value"),
         F.col("_last"),
+        "since",
     )
     resolved = active.where(F.col("_last") & (F.col("state") == "firing")).select(
         *keys,
@@ -50,7 +58,7 @@ def hold(hits: DataFrame, keys: list[str], grid: Grid, hold_s: int, value: str =
         "active_since",
         F.lit(None).cast("double").alias("value"),
     ).where(F.col("k") <= grid.last_k())
-    out = active.drop("_last").unionByName(resolved)
+    out = active.where(F.col("since").isNull()).drop("_last", "since").unionByName(resolved)
     return out.withColumn("eval_ts", grid.ts(F.col("k")))
 
 

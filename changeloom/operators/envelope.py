@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from changeloom.functions.times import utc_text
 from changeloom.operators.cdc import parsed_envelope, value_text
 
 # Connect type names for Spark types.
@@ -62,14 +63,16 @@ def encode_rows(df: DataFrame, name: str, keep: list[str] | None = None) -> Data
     """Wrap each row as ``{"schema", "payload"}`` text in column ``value``.
 
     Timestamps become text ``yyyy-MM-dd HH:mm:ss[.fraction]`` (no trailing
-    zeros) in the session time zone; null columns are left out of the
+    zeros) in UTC; null columns are left out of the
     payload. ``keep`` names columns to carry next to ``value``.
     """
     schema_text = json.dumps(connect_schema(df.schema, name), separators=(",", ":"))
     cols = []
     for f in df.schema.fields:
         c = F.col(f"`{f.name}`")
-        if isinstance(f.dataType, (T.TimestampType, T.DateType)):
+        if isinstance(f.dataType, T.TimestampType):
+            c = utc_text(c)
+        elif isinstance(f.dataType, T.DateType):
             c = c.cast("string")
         cols.append(c.alias(f.name))
     payload = F.to_json(F.struct(*cols))

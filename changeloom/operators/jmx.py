@@ -4,9 +4,7 @@ An attribute path reads ``domain<k1=v1, k2=v2, ...><>Attribute``. Naming
 rules are tried in order; the first whose pattern matches the whole path
 gives the metric name (lower-cased, with characters outside
 ``[a-zA-Z0-9:_]`` replaced by ``_`` and runs of ``_`` collapsed), its type
-and its labels, any of which may use the pattern's captures. The rule list
-compiles to one ``CASE WHEN`` chain of regex tests, so naming is a single
-projection. Paths that no rule matches, and text attributes (NaN values),
+and its labels, any of which may use the pattern's captures. Paths that no rule matches, and text attributes (NaN values),
 are not exported.
 """
 
@@ -14,11 +12,13 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass, field
+from functools import reduce
+from typing import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeloom.operators.metrics import render_labels, template
+from changeloom.operators.metrics import once, render_labels, template
 
 
 @dataclass(frozen=True)
@@ -106,38 +106,37 @@ def safe_name(c: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(c, r"[^a-zA-Z0-9:_]", "_"), r"_+", "_")
 
 
-def _rule_columns(rule: NamingRule) -> tuple[Column, Column, Column]:
-    anchored = f"^(?:{rule.pattern})$"
-    n = re.compile(rule.pattern).groups
-    groups = [F.regexp_extract(F.col("path"), anchored, i) for i in range(n + 1)]
-    name = F.lower(safe_name(template(rule.name, groups)))
-    if rule.labels:
-        keys = F.array(*[safe_name(template(k, groups)) for k, _ in rule.labels])
-        values = F.array(*[template(v, groups) for _, v in rule.labels])
-        labels = F.map_from_arrays(keys, values)
-    else:
-        labels = F.create_map().cast("map<string,string>")
-    return F.col("path").rlike(anchored), name, labels
+def _by_rule(rules: tuple[NamingRule, ...], column: Callable[[NamingRule], Column]) -> Column:
+    """For each row, ``column`` of the rule whose position is in ``rule``."""
+    return reduce(lambda c, at: c.when(F.col("rule") == at[0], column(at[1])), enumerate(rules), F.when(F.lit(False), None))
+
+
+def _labels(rule: NamingRule, groups: list[Column]) -> Column:
+    keys = [safe_name(template(k, groups)) for k, _ in rule.labels]
+    values = [template(v, groups) for _, v in rule.labels]
+    return F.map_from_arrays(F.array(*keys).cast("array<string>"), F.array(*values).cast("array<string>"))
 
 
 def normalize(raw: DataFrame, rules: tuple[NamingRule, ...] = NAMING_RULES) -> DataFrame:
     """Name, type and labels of each raw attribute sample by the first matching rule.
 
     Columns: pod, ts, name, type, labels (canonical text, plus ``pod``), value,
-    rule (its position). Unmatched paths and NaN values are dropped.
+    rule (its position). Unmatched paths and NaN values are dropped. Each path is
+    tested once per rule at most; then only its own rule's captures are read.
     """
-    rule_no = F.lit(None).cast("int")
-    name = F.lit(None).cast("string")
-    kind = F.lit(None).cast("string")
-    labels = F.lit(None).cast("map<string,string>")
-    for i, rule in reversed(list(enumerate(rules))):
-        cond, n, lab = _rule_columns(rule)
-        rule_no = F.when(cond, F.lit(i)).otherwise(rule_no)
-        name = F.when(cond, n).otherwise(name)
-        kind = F.when(cond, F.lit(rule.type.lower())).otherwise(kind)
-        labels = F.when(cond, lab).otherwise(labels)
-    named = raw.where(~F.isnan("value")).select(
-        "pod", "ts", "value", rule_no.alias("rule"), name.alias("name"), kind.alias("type"), labels.alias("lbl")
-    ).where(F.col("rule").isNotNull())
+    path = F.col("path")
+    whole = {r: f"^(?:{r.pattern})$" for r in rules}
+    first = reduce(lambda c, at: c.when(path.rlike(whole[at[1]]), F.lit(at[0])), enumerate(rules), F.when(F.lit(False), None))
+    matched = raw.where(~F.isnan("value")).select("pod", "ts", "value", "path", once(first).alias("rule"))
+    sizes = {r: re.compile(r.pattern).groups + 1 for r in rules}
+    captures = _by_rule(rules, lambda r: F.array(*[F.regexp_extract(path, whole[r], i) for i in range(sizes[r])]))
+    read = matched.where(F.col("rule").isNotNull()).select("pod", "ts", "value", "rule", once(captures).alias("g"))
+    groups = [F.get("g", F.lit(i)) for i in range(max(sizes.values()))]
+    named = read.select(
+        "pod", "ts", "value", "rule",
+        F.lower(safe_name(_by_rule(rules, lambda r: template(r.name, groups)))).alias("name"),
+        _by_rule(rules, lambda r: F.lit(r.type.lower())).alias("type"),
+        once(_by_rule(rules, lambda r: _labels(r, groups))).alias("lbl"),
+    )
     with_pod = F.map_concat(F.map_filter("lbl", lambda k, v: k != F.lit("pod")), F.create_map(F.lit("pod"), F.col("pod")))
     return named.select("pod", "ts", "name", "type", render_labels(with_pod).alias("labels"), "value", "rule")

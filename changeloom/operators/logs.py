@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changeloom.functions.scan import blocked_prefix
+from changeloom.functions.times import rfc3339, utc_day
 
 _JSON_LINE = T.StructType(
     [T.StructField("log", T.StringType()), T.StructField("stream", T.StringType()), T.StructField("time", T.StringType())]
@@ -105,14 +106,9 @@ def log_events(lines: DataFrame, block: int = 65536) -> DataFrame:
     return singles.unionByName(joined)
 
 
-def rfc3339(ts: str = "ts") -> F.Column:
-    """A timestamp as RFC 3339 text in UTC with microseconds (session zone UTC)."""
-    return F.date_format(F.col(ts), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
-
-
 def event_json(include_input: bool) -> F.Column:
     fields = [
-        rfc3339().alias("@timestamp"),
+        rfc3339(F.col("ts")).alias("@timestamp"),
         F.col("message"),
         F.col("stream"),
         F.struct(F.col("log_offset").alias("offset"), F.struct(F.col("log_file_path").alias("path")).alias("file")).alias("log"),
@@ -126,7 +122,7 @@ def event_json(include_input: bool) -> F.Column:
 def log_documents(events: DataFrame, prefix: str = "container-logs-") -> DataFrame:
     """One search document per event in a daily index; the id is file path + offset."""
     return events.select(
-        F.concat(F.lit(prefix), F.date_format("ts", "yyyy.MM.dd")).alias("_index"),
+        F.concat(F.lit(prefix), utc_day(F.col("ts"))).alias("_index"),
         F.concat_ws("+", F.col("log_file_path"), F.col("log_offset").cast("string")).alias("_id"),
         event_json(include_input=True).alias("_source"),
     )

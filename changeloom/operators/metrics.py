@@ -229,15 +229,16 @@ def with_label_text(df: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Grid:
-    """Evaluation instants ``start + k * step`` for ``k = 0 .. last``.
+    """Evaluation instants ``start + k * step`` for ``k = first_k .. last``.
 
-    ``end`` is a timestamp column (usually a scalar subquery over the sample
-    table); instants after it are not evaluated.
+    ``end`` is a timestamp column; instants after it are not evaluated. A grid
+    over a stream has no end.
     """
 
     start: datetime
     step_s: int
-    end: Column
+    end: Column | None
+    first_k: int = 0
 
     @property
     def start_us(self) -> int:
@@ -255,16 +256,16 @@ class Grid:
 
     def instants(self, spark) -> DataFrame:
         """All grid instants as a DataFrame (``k``, ``eval_ts``)."""
-        ks = spark.range(1).select(F.explode(F.sequence(F.lit(0).cast("long"), self.last_k())).alias("k"))
+        ks = spark.range(1).select(F.explode(F.sequence(F.lit(self.first_k).cast("long"), self.last_k())).alias("k"))
         return ks.withColumn("eval_ts", self.ts(F.col("k")))
 
-    def covered(self, ts: Column, window_us: int) -> Column:
+    def covered(self, ts: Column, window_us: int | Column) -> Column:
         """Array of grid indices k whose window ``(t - window, t]`` contains ``ts``."""
         rel = F.unix_micros(ts) - F.lit(self.start_us)
-        first = F.greatest(F.ceil(rel / F.lit(self.step_us)).cast("long"), F.lit(0).cast("long"))
-        last = F.least(
-            F.floor((rel + F.lit(window_us - 1)) / F.lit(self.step_us)).cast("long"), self.last_k()
-        )
+        first = F.greatest(F.ceil(rel / F.lit(self.step_us)).cast("long"), F.lit(self.first_k).cast("long"))
+        last = F.floor((rel + window_us - F.lit(1)) / F.lit(self.step_us)).cast("long")
+        if self.end is not None:
+            last = F.least(last, self.last_k())
         return F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<bigint>"))
 
 
@@ -300,6 +301,29 @@ def instant(samples: DataFrame, grid: Grid, lookback_s: int = 300, keys: tuple[s
     return latest.where(~F.isnan("value")).withColumn("eval_ts", grid.ts(F.col("k")))
 
 
+def with_instants(samples: DataFrame, grid: Grid, window_s: int | Column) -> DataFrame:
+    """Each sample once per instant ``t`` with the sample in ``(t - window, t]``: adds ``k`` and ``eval_ts``."""
+    ks = grid.covered(F.col("ts"), window_s * 1_000_000)
+    return samples.select("name", "labels", "ts", "value", F.explode(ks).alias("k")).withColumn("eval_ts", grid.ts(F.col("k")))
+
+
+def summarize(expanded: DataFrame, lookback_s: int = 300) -> DataFrame:
+    """All that alert conditions ask of a series at an instant, in one partial aggregate.
+
+    ``latest`` is the latest sample within the lookback (NaN ends a series),
+    ``latest_number`` the latest one that is not NaN. ``low`` and ``high`` bound
+    the numbers in the whole window. Works on ``with_instants`` rows, batch or stream.
+    """
+    number = ~F.isnan("value")
+    near = F.unix_micros("ts") > F.unix_micros("eval_ts") - F.lit(lookback_s * 1_000_000)
+    return expanded.groupBy("name", "labels", "k", "eval_ts").agg(
+        F.max_by("value", F.when(near, F.col("ts"))).alias("latest"),
+        F.max_by("value", F.when(near & number, F.col("ts"))).alias("latest_number"),
+        F.min(F.when(number, F.col("value"))).alias("low"),
+        F.max(F.when(number, F.col("value"))).alias("high"),
+    )
+
+
 def count_over_time(samples: DataFrame, grid: Grid, range_s: int = 300, keys: tuple[str, ...] = ("name", "labels")) -> DataFrame:
     """Samples per series in ``(t - range, t]``: distinct times, NaN markers excluded."""
     distinct = samples.where(~F.isnan("value")).select(*keys, "ts").distinct()
@@ -363,12 +387,6 @@ def value_changes(samples: DataFrame, grid: Grid, range_s: int = 600, keys: tupl
     return summed.withColumn("eval_ts", grid.ts(F.col("k")))
 
 
-def present_any(samples: DataFrame, grid: Grid, range_s: int = 300, keys: tuple[str, ...] = ("name", "labels")) -> DataFrame:
-    """Series with at least one non-NaN sample in ``(t - range, t]``: keys, k."""
-    src = samples.where(~F.isnan("value")).select(*keys, "ts")
-    return src.select(*keys, F.explode(grid.covered(F.col("ts"), range_s * 1_000_000)).alias("k")).distinct()
-
-
 # ---------------------------------------------------------------- vector operations
 
 

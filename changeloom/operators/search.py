@@ -13,20 +13,12 @@ import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from changeloom.operators.cdc import dedup_records, value_text
-from changeloom.schemas import CORRUPT_COLUMN
+from changeloom.operators.cdc import dedup_records
 
 # ``schema`` is only checked to be an object: a one-field struct is non-null
 # exactly for objects, without copying the several-KB schema text per record.
-_SCHEMA_AND_PAYLOAD = T.StructType(
-    [
-        T.StructField("schema", T.StructType([T.StructField("type", T.StringType())])),
-        T.StructField("payload", T.StringType()),
-        T.StructField(CORRUPT_COLUMN, T.StringType()),
-    ]
-)
+_MESSAGES = "m array<struct<schema:struct<type:string>,payload:string>>"
 
 TOTAL_CAP = 10000
 
@@ -35,26 +27,41 @@ def _is_object(text: Column) -> Column:
     return F.coalesce(F.startswith(F.ltrim(text), F.lit("{")), F.lit(False))
 
 
-def split_documents(records: DataFrame, index: Column | None = None) -> tuple[DataFrame, DataFrame]:
-    """Documents of valid records, and the rejected records with a reason.
+def record_documents(records: DataFrame, index: Column | None = None) -> DataFrame:
+    """One row per distinct (topic, partition, offset): its document, or why it has none.
 
-    A record is valid when its value is a JSON object with an object
-    ``schema`` and an object ``payload``. Tombstones and malformed values are
-    reported, never raised. Records are de-duplicated on (topic, partition,
-    offset) first.
+    Columns: topic, partition, offset, ``_index``, ``_id``, ``_source``, ``rejected``
+    (null for documents). A record is valid when its value is exactly one JSON
+    object, in valid UTF-8, with an object ``schema`` and an object ``payload``.
+    Tombstones and malformed values are reported, never raised. Values are parsed
+    first, so that only payloads are shuffled to find copies.
     """
-    unique = dedup_records(records)
-    parsed = unique.select(
-        "topic", "partition", "offset", "value",
-        F.from_json(value_text(), _SCHEMA_AND_PAYLOAD, {"columnNameOfCorruptRecord": CORRUPT_COLUMN}).alias("m"),
+    raw = F.col("value").cast("string")
+    listed = F.concat(F.lit('{"m":['), F.when(F.is_valid_utf8(raw), raw), F.lit("]}"))
+    found = F.from_json(listed, _MESSAGES, {"allowSingleQuotes": "false"})["m"]
+    parsed = records.select(
+        "topic", "partition", "offset", F.col("value").isNull().alias("empty"), F.explode(F.array(found)).alias("m")
     )
-    ok = F.col("value").isNotNull() & F.col("m.schema").isNotNull() & _is_object(F.col("m.payload"))
-    idx = index if index is not None else F.col("topic")
+    only = F.when(F.size("m") == 1, F.get("m", F.lit(0)))
+    ok = only["schema"].isNotNull() & _is_object(only["payload"])
+    reason = F.when(F.col("empty"), F.lit("tombstone")).when(
+        ~F.coalesce(ok, F.lit(False)), F.lit("not a schema-and-payload JSON object"))
+    slim = parsed.select("topic", "partition", "offset", F.when(ok, only["payload"]).alias("_source"), reason.alias("rejected"))
     doc_id = F.concat_ws("+", F.col("topic"), F.col("partition").cast("string"), F.col("offset").cast("string"))
-    docs = parsed.where(ok).select(idx.alias("_index"), doc_id.alias("_id"), F.col("m.payload").alias("_source"))
-    reason = F.when(F.col("value").isNull(), F.lit("tombstone")).otherwise(F.lit("not a schema-and-payload JSON object"))
-    rejected = parsed.where(~ok).select("topic", "partition", "offset", reason.alias("reason"))
-    return docs, rejected
+    return dedup_records(slim).select(
+        "topic", "partition", "offset", (index if index is not None else F.col("topic")).alias("_index"),
+        doc_id.alias("_id"), "_source", "rejected",
+    )
+
+
+def documents(rows: DataFrame) -> DataFrame:
+    """The documents among ``record_documents`` rows."""
+    return rows.where(F.col("rejected").isNull()).select("_index", "_id", "_source")
+
+
+def rejects(rows: DataFrame) -> DataFrame:
+    """The rejected records among ``record_documents`` rows, with a reason."""
+    return rows.where(F.col("rejected").isNotNull()).select("topic", "partition", "offset", F.col("rejected").alias("reason"))
 
 
 def pattern_regex(pattern: str) -> str:

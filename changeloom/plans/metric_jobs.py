@@ -197,7 +197,7 @@ def series_count(spark: SparkSession, folder: str) -> DataFrame:
 def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Consumer-group lag per namespace, group, topic and partition at each instant."""
     s = samples(spark, folder)
-    ctx = rules.Context(spark, s, metrics.grid_for(s, GRID_START, STEP_S), LOOKBACK_S)
+    ctx = rules.Context(spark, s, metrics.grid_for(s, GRID_START, STEP_S))
     lag = rules.consumer_lag(ctx, namespace_label="__meta_kubernetes_namespace", skip_nan=False)
     return lag.select("namespace", "consumergroup", "topic", "partition", "eval_ts", "lag")
 
@@ -249,7 +249,7 @@ def series_compare(spark: SparkSession, folder: str) -> DataFrame:
     """Instants where broker container series seen in five minutes exceed twice those present."""
     s = samples(spark, folder)
     g = metrics.grid_for(s, GRID_START, STEP_S)
-    ctx = rules.Context(spark, s, g, LOOKBACK_S)
+    ctx = rules.Context(spark, s, g)
     counts = rules.restart_counts(ctx, "kafka", ".+-kafka-[0-9]+").where(F.col("seen") > 2 * F.col("now"))
     return counts.select(g.ts(F.col("k")).alias("eval_ts"), "seen", "now")
 
@@ -260,20 +260,17 @@ def series_compare(spark: SparkSession, folder: str) -> DataFrame:
 def _context(spark: SparkSession, folder: str, relabel=None) -> rules.Context:
     s = samples(spark, folder)
     g = metrics.grid_for(s, GRID_START, STEP_S)
-    return rules.Context(spark, s, g, LOOKBACK_S, relabel)
+    return rules.Context(spark, s, g, relabel)
 
 
-def materialized_scrape(spark: SparkSession, raw: DataFrame) -> DataFrame:
-    """Scraped samples written once to the shared folder, partitioned by metric name.
+def summarized(ctx: rules.Context) -> rules.Context:
+    """The same context with its series summarized once, written by metric name to the shared folder.
 
-    A rule set reads many metrics of the same relabelled samples; writing
-    them once cuts the lineage, runs the relabelling a single time, and lets
-    each rule's name filter prune to its own partition.
+    Every rule of a set then reads only its own metric's summaries.
     """
-    path = fresh_path(spark, "scraped_samples")
-    needed = raw.where(F.col("name").isin(list(rules.RULE_METRICS)))
-    scraped_samples(needed).write.partitionBy("name").parquet(path)
-    return spark.read.parquet(path)
+    path = fresh_path(ctx.spark, "series_summaries")
+    rules.summaries(ctx.samples, ctx.grid).write.partitionBy("name").parquet(path)
+    return rules.Context(ctx.spark, None, ctx.grid, instants=ctx.spark.read.parquet(path))
 
 
 def _held(ctx: rules.Context, rule_name: str) -> DataFrame:
@@ -290,22 +287,22 @@ def alert_hold(spark: SparkSession, folder: str) -> DataFrame:
 def alert_render(spark: SparkSession, folder: str) -> DataFrame:
     """Under-replicated-partitions alerts with severity and rendered texts, after pod relabelling."""
     ctx = _context(spark, folder, pod_relabel_samples)
-    out = rules.evaluate(rules.RULES_BY_NAME["UnderReplicatedPartitions"], ctx)
+    out = rules.evaluate((rules.RULES_BY_NAME["UnderReplicatedPartitions"],), ctx)
     return out.select("series", "eval_ts", "state", "severity", "summary", "description")
 
 
 def alert_digest(spark: SparkSession, folder: str) -> DataFrame:
     """One notification per instant from the rendered under-replicated-partitions alerts."""
     ctx = _context(spark, folder, pod_relabel_samples)
-    return alerts.digest(rules.evaluate(rules.RULES_BY_NAME["UnderReplicatedPartitions"], ctx))
+    return alerts.digest(rules.evaluate((rules.RULES_BY_NAME["UnderReplicatedPartitions"],), ctx))
 
 
 def alert_rules(spark: SparkSession, folder: str) -> DataFrame:
     """All 29 rules over the scraped samples: states, severity and texts."""
     raw = samples(spark, folder)
-    ctx = rules.Context(spark, materialized_scrape(spark, raw), metrics.grid_for(raw, GRID_START, STEP_S), LOOKBACK_S)
-    out = rules.write_rules(ctx, fresh_path(spark, "alert_states"), project=lambda df, r: df.drop("k", "labels"))
-    return out.select("rule", "series", "eval_ts", "state", "active_since", "value", "severity", "summary", "description")
+    scraped = scraped_samples(raw.where(F.col("name").isin(list(rules.RULE_METRICS))))
+    ctx = summarized(rules.Context(spark, scraped, metrics.grid_for(raw, GRID_START, STEP_S)))
+    return rules.evaluate(rules.RULES, ctx).drop("labels", "k")
 
 
 def disk_space_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -323,7 +320,7 @@ def consumer_lag_alert(spark: SparkSession, folder: str) -> DataFrame:
     """Consumer-group lag above 1,000 held for 10 s."""
     s = samples(spark, folder)
     g = metrics.grid_for(s, GRID_START, STEP_S)
-    ctx = rules.Context(spark, s, g, LOOKBACK_S)
+    ctx = rules.Context(spark, s, g)
     lag = rules.consumer_lag(ctx, namespace_label="__meta_kubernetes_namespace", skip_nan=False)
     keys = ["namespace", "consumergroup", "topic", "partition"]
     held = alerts.hold(lag.where(F.col("lag") > 1000).withColumnRenamed("lag", "value"), keys, g, 10)
@@ -369,16 +366,11 @@ _DOWN_RULES = (
 )
 
 
-def _rule_table(spark: SparkSession, ctx: rules.Context, names, columns: list[str]) -> DataFrame:
-    """Hold states of several rules, each planned and written on its own, read back as one table."""
-    chosen = tuple(rules.RULES_BY_NAME[n] for n in names)
-    out = rules.write_rules(ctx, fresh_path(spark, "alert_states"), chosen, project=lambda df, r: df.select(*columns))
-    return out.select("rule", *[c for c in columns if c != "rule"])
-
-
 def container_down_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Container-family down alerts, one rule per family."""
-    return _rule_table(spark, _context(spark, folder), _DOWN_RULES, ["rule", "eval_ts", "state"])
+    seen = samples(spark, folder).where(F.col("name") == "container_last_seen")
+    ctx = summarized(rules.Context(spark, seen, grid(spark, folder)))
+    return rules.evaluate(tuple(rules.RULES_BY_NAME[n] for n in _DOWN_RULES), ctx).select("rule", "eval_ts", "state")
 
 
 def controller_state_alert(spark: SparkSession, folder: str) -> DataFrame:
@@ -395,8 +387,7 @@ def controller_state_alert(spark: SparkSession, folder: str) -> DataFrame:
 def scrape_problem_alert(spark: SparkSession, folder: str) -> DataFrame:
     """Broker pods whose scrape target is down for three minutes."""
     ctx = _context(spark, folder, pod_relabel_samples)
-    rule = rules.RULES_BY_NAME["ScrapeProblem"]
-    out = rules.evaluate(rule, ctx)
+    out = rules.evaluate((rules.RULES_BY_NAME["ScrapeProblem"],), ctx)
     return out.select("series", "eval_ts", "state", "summary")
 
 
@@ -417,4 +408,5 @@ _GAUGE_RULES = (
 
 def broker_gauge_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Gauge alerts of brokers, coordination service and bridge over fixed bounds."""
-    return _rule_table(spark, _context(spark, folder), _GAUGE_RULES, ["rule", "series", "eval_ts", "state", "value"])
+    out = rules.evaluate(tuple(rules.RULES_BY_NAME[n] for n in _GAUGE_RULES), _context(spark, folder))
+    return out.select("rule", "series", "eval_ts", "state", "value")

@@ -16,45 +16,50 @@ LOG_TOPIC = "container-logs"
 LOG_PARTITIONS = 3
 
 
-def change_documents(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    return search.split_documents(table(spark, folder, "change_records"))
+def write_index(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Write documents as bulk files per index, and rejected records as a table; returns the documents.
+
+    The records are parsed once: their rows are written to the shared folder and
+    both outputs and the result are read from there.
+    """
+    out = fresh_path(spark, "index")
+    rows.write.parquet(f"{out}/records")
+    written = spark.read.parquet(f"{out}/records")
+    write_bulk(search.documents(written), f"{out}/documents")
+    append_table(search.rejects(written), f"{out}/rejected")
+    return search.documents(written)
 
 
 def index_change_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Both change topics as search documents; bulk files are written per index, rejects reported."""
-    docs, rejected = change_documents(spark, folder)
-    out = fresh_path(spark, "index")
-    write_bulk(docs, f"{out}/documents")
-    append_table(rejected, f"{out}/rejected")
-    return docs
+    return write_index(spark, search.record_documents(table(spark, folder, "change_records")))
 
 
 def published_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Scored-change messages as a broker would hold them: partition and offset per message.
+    """Scored-change messages as a broker holds them: written once, each with its partition and offset.
 
     Messages are unkeyed, so the partition is a hash of the value over three
-    partitions; offsets are unique increasing ids per write.
+    partitions. Offsets are fixed by the write: whoever reads the topic again
+    sees the same ones.
     """
-    frame = churn_jobs.topic_publish(spark, folder)
-    return frame.select(
+    path = fresh_path(spark, "scored_topic")
+    churn_jobs.topic_publish(spark, folder).select(
         "topic", "key", "value",
         F.pmod(F.xxhash64("value"), F.lit(3)).cast("int").alias("partition"),
         F.monotonically_increasing_id().alias("offset"),
-    )
+    ).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def index_scored_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Published scored changes as search documents keyed by topic, partition and offset."""
-    messages = published_messages(spark, folder)
-    docs, _ = search.split_documents(messages, F.lit(SCORED_TOPIC))
-    return docs.select(
-        "_index", "_id", F.get_json_object("_source", "$.customerID").alias("customerID"), "_source"
-    )
+    """Published scored changes as search documents keyed by topic, partition and offset; rejects reported."""
+    docs = write_index(spark, search.record_documents(published_messages(spark, folder), F.lit(SCORED_TOPIC)))
+    return docs.select("_index", "_id", F.get_json_object("_source", "$.customerID").alias("customerID"), "_source")
 
 
 def index_preview(spark: SparkSession, folder: str) -> DataFrame:
     """First ten change documents of the change-topic index pattern with a capped total."""
-    docs, _ = change_documents(spark, folder)
+    docs = search.documents(search.record_documents(table(spark, folder, "change_records")))
     return search.preview(docs, "cdcsrv.public.*", 10)
 
 

@@ -9,16 +9,19 @@ against the broker source.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from changeloom.operators import cdc
+from changeloom.operators import cdc, rules
 from changeloom.operators.features import fit_features, feature_array
-from changeloom.plans import churn_jobs
+from changeloom.plans import churn_jobs, metric_jobs
 from changeloom.schemas import CHURN_TOPIC, CUSTOMER, IDENTITY, IDENTITY_TOPIC
 from changeloom.session import fresh_path
-from changeloom.sources.files import table_stream
-from changeloom.streaming import changes
+from changeloom.sources.files import parquet_stream, table_stream
+from changeloom.streaming import alerts, changes
 
 RUN_ONCE = {"availableNow": True}
 
@@ -37,7 +40,7 @@ def change_stream_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Records of the customer topic read as a stream from the earliest offset, as written."""
     out, ck = fresh_path(spark, "stream_scan"), fresh_path(spark, "checkpoints")
     stream = cdc.for_topics(_records(spark, folder), CHURN_TOPIC)
-    _run(changes._start(stream, lambda df, bid: changes.write_batch(df, out, bid), ck, RUN_ONCE))
+    _run(changes.start(stream, lambda df, bid: changes.write_batch(df, out, bid), ck, RUN_ONCE))
     return spark.read.parquet(out).drop("batch_id")
 
 
@@ -61,7 +64,7 @@ def stream_score_changes(spark: SparkSession, folder: str) -> DataFrame:
 def _state(spark: SparkSession, folder: str, layout, topic: str) -> DataFrame:
     root, ck = fresh_path(spark, "state"), fresh_path(spark, "checkpoints")
     _run(changes.stream_state(_records(spark, folder), layout, topic, root, ck, RUN_ONCE))
-    state = changes.read_state(spark, root)
+    state = changes.read_state(spark, root, layout)
     if state is None:
         raise RuntimeError("the stream wrote no state")
     return cdc.current_state(state)
@@ -97,42 +100,26 @@ def refit_features(spark: SparkSession, folder: str) -> DataFrame:
         kept = encoded.where(F.col("recorded_ts").isNotNull())
         changes.write_batch(kept.select("customerID", "operation", "recorded_ts", feature_array().alias("features")), out, batch_id)
 
-    _run(changes._start(history, handle, ck, RUN_ONCE))
+    _run(changes.start(history, handle, ck, RUN_ONCE))
     return spark.read.parquet(out)
 
 
 SAMPLE_SCHEMA = "name string, labels string, ts timestamp, value double"
-STREAM_RULES = (
-    "UnderReplicatedPartitions", "UnderMinIsrPartitionCount", "OfflineLogDirectoryCount", "ScrapeProblem",
-    "AvgRequestLatency", "OutstandingRequests", "AvgProducerLatency", "AvgConsumerFetchLatency",
-    "AvgConsumerCommitLatency", "Http4xxErrorRate", "Http5xxErrorRate", "UnderReplicatedPartition",
-)
 
 
 def stream_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Threshold alert rules evaluated continuously over the metric samples read as a stream.
+    """All alert rules evaluated continuously over the scraped samples read as a stream.
 
-    Hold state per series is kept across micro-batches; instants are closed
-    by the watermark (lookback plus one minute of lateness), so the last
-    instants of a finite input stay open when the stream stops.
+    Instants are closed by the watermark, so the last ones of a finite input
+    stay open when the stream stops.
     """
-    from datetime import datetime, timezone
-
-    from pyspark.sql import types as T
-
-    from changeloom.operators import rules
-    from changeloom.plans.metric_jobs import GRID_START
-    from changeloom.sources.files import parquet_stream
-    from changeloom.streaming.alerts import stream_alert_states
-
-    schema = T._parse_datatype_string(SAMPLE_SCHEMA)
-    samples = parquet_stream(spark, folder, "metric_samples", schema, max_files=1)
-    chosen = [rules.RULES_BY_NAME[n] for n in STREAM_RULES]
-    start = datetime.fromisoformat(GRID_START).replace(tzinfo=timezone.utc)
-    states = stream_alert_states(samples, chosen, start)
-    out, ck = fresh_path(spark, "stream_alerts"), fresh_path(spark, "checkpoints")
-    _run(changes._start(states, lambda df, bid: changes.write_batch(df, out, bid), ck, RUN_ONCE))
-    if not changes.exists(spark, out):
-        return spark.createDataFrame([], "rule string, series string, eval_ts timestamp, state string, "
-                                         "active_since timestamp, value double")
-    return spark.read.parquet(out).drop("batch_id")
+    raw = parquet_stream(spark, folder, "metric_samples", T._parse_datatype_string(SAMPLE_SCHEMA), max_files=1)
+    scraped = metric_jobs.scraped_samples(raw.where(F.col("name").isin(list(rules.RULE_METRICS))))
+    root, ck = fresh_path(spark, "stream_alerts"), fresh_path(spark, "checkpoints")
+    first = datetime.fromisoformat(metric_jobs.GRID_START).replace(tzinfo=timezone.utc)
+    _run(alerts.stream_alert_states(scraped, root, ck, first, metric_jobs.STEP_S, trigger=RUN_ONCE))
+    columns = ("rule string, series string, eval_ts timestamp, state string, active_since timestamp, value double, "
+               "severity string, summary string, description string")
+    if not changes.exists(spark, f"{root}/states"):
+        return spark.createDataFrame([], columns)
+    return spark.read.parquet(f"{root}/states").drop("batch_id", "labels", "k")

@@ -1,146 +1,60 @@
-"""Continuous evaluation of threshold alert rules over a stream of metric samples.
+"""Continuous evaluation of the alert rule set over a stream of metric samples.
 
-Samples of each rule's metric are keyed by (rule, series) and handed to
-``applyInPandasWithState``. The state of a series holds its samples that can
-still serve a future instant (those inside the lookback), the last evaluated
-grid instant and its current run (start, last hit, whether it fired). On
-each call the instants that the watermark has closed are evaluated: the
-value at instant ``t`` is the latest sample in ``(t - lookback, t]`` (none when
-that is NaN, the end of a series, unless the rule skips NaN samples),
-a hit is a value passing the rule's bound, and runs of consecutive hits turn
-into ``pending``, ``firing`` and, once, ``resolved`` as in the batch job. An
-event-time timeout evaluates the series again when the watermark moves past
-its next instant without new samples, so a series that stops reporting is
-resolved too.
+The stream summarizes every series at every instant (``metrics.summarize``) and
+gives out an instant's summaries once the watermark has passed it. Each
+micro-batch of closed instants then goes through the same conditions and the
+same ``hold`` as the batch job. Runs that are open at the last instant of a
+micro-batch are read back from the alert-state table and go on in the next.
 
-The watermark is the latest sample time minus the allowed lateness; samples
-behind it are dropped. The state per series is bounded by the lookback.
+An instant closes when samples ``lateness_s`` older than the newest one are no
+longer expected, plus the ten minutes of the longest window; later samples no
+longer change it.
 """
 
 from __future__ import annotations
 
-import bisect
-import math
 from datetime import datetime
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
-from changeloom.operators import metrics
-from changeloom.operators.rules import AlertRule, Threshold
+from changeloom.operators.metrics import Grid
+from changeloom.operators.rules import RULES, AlertRule, Context, evaluate, summaries
+from changeloom.streaming import changes
 
-OUTPUT = "rule string, series string, eval_ts timestamp, state string, active_since timestamp, value double"
-STATE = ("run_start long, last_k long, fired boolean, eval_k long, "
-         "sample_us array<long>, sample_values array<double>")
-COLUMNS = ["rule", "series", "eval_ts", "state", "active_since", "value"]
 
-_OPS = {
-    ">": lambda v, b: v > b,
-    "<": lambda v, b: v < b,
-    "==": lambda v, b: v == b,
-    "!=": lambda v, b: v != b,
-}
+def evaluate_closed(closed: DataFrame, batch_id: int, root: str, start: datetime, step_s: int,
+                    rules: tuple[AlertRule, ...]) -> None:
+    """Write the alert states of one micro-batch of closed instants to ``root/states``.
 
-
-def keyed_samples(samples: DataFrame, rules: list[AlertRule], lateness_s: int) -> DataFrame:
-    """Samples of each threshold rule's metric: rule, series, sample time (µs), value."""
-    parts = []
-    for rule in rules:
-        cond = rule.condition
-        if not isinstance(cond, Threshold):
-            raise ValueError(f"rule {rule.name} is not a threshold rule")
-        sel = metrics.select(samples, cond.metric, cond.matchers)
-        if cond.skip_nan:
-            sel = sel.where(~F.isnan("value"))
-        parts.append(sel.select(F.lit(rule.name).alias("rule"), metrics.series_text().alias("series"), "ts", "value"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    out = out.withWatermark("ts", f"{lateness_s} seconds")
-    return out.withColumn("ts_us", F.unix_micros("ts"))
-
-
-def hold_function(rules: list[AlertRule], start_us: int, step_s: int, lookback_s: int):
-    """The per-series evaluation run by ``applyInPandasWithState``.
-
-    The closure captures only plain values (operator, bound and hold per
-    rule), so it is shipped to executors by value.
+    ``root/horizon`` gets the last instant of each finished micro-batch, as its
+    last write. A replayed batch starts from the same open runs, so it adds nothing.
     """
-    step_us = step_s * 1_000_000
-    look_us = lookback_s * 1_000_000
-    specs = {r.name: (r.condition.op, r.condition.bound, r.hold_s) for r in rules}
-    ops = dict(_OPS)
-
-    def ts_of(k: int) -> pd.Timestamp:
-        return pd.Timestamp(start_us + k * step_us, unit="us")
-
-    def handle(key, batches, state: GroupState):
-        rule_name, series = key
-        op, bound, hold_s = specs[rule_name]
-        passes = ops[op]
-        if state.exists:
-            run_start, last_k, fired, eval_k, us, vals = state.get
-            us, vals = list(us), list(vals)
-        else:
-            run_start, last_k, fired, eval_k, us, vals = None, None, False, None, [], []
-        if not state.hasTimedOut:
-            for pdf in batches:
-                us.extend(int(x) for x in pdf["ts_us"].tolist())
-                vals.extend(float(x) for x in pdf["value"].tolist())
-        order = sorted(range(len(us)), key=lambda i: us[i])
-        us, vals = [us[i] for i in order], [vals[i] for i in order]
-        out = []
-        wm = state.getCurrentWatermarkMs() * 1000
-        close_k = math.floor((wm - start_us) / step_us)
-        if eval_k is None and us:
-            eval_k = max(-1, math.ceil((us[0] - start_us) / step_us) - 1)
-        k = (eval_k if eval_k is not None else close_k) + 1
-        while k <= close_k:
-            t = start_us + k * step_us
-            hi = bisect.bisect_right(us, t)
-            value = vals[hi - 1] if hi > 0 and us[hi - 1] > t - look_us else None
-            if value is None and run_start is None:
-                nxt = us[hi] if hi < len(us) else None
-                if nxt is None:
-                    k = close_k + 1
-                    break
-                k = max(k + 1, math.ceil((nxt - start_us) / step_us))
-                continue
-            hit = value is not None and not math.isnan(value) and passes(value, bound)
-            if hit:
-                if run_start is None:
-                    run_start, fired = k, False
-                last_k = k
-                firing = (k - run_start) * step_s >= hold_s
-                fired = fired or firing
-                out.append((rule_name, series, ts_of(k), "firing" if firing else "pending", ts_of(run_start), value))
-            elif run_start is not None:
-                if fired:
-                    out.append((rule_name, series, ts_of(k), "resolved", ts_of(run_start), None))
-                run_start, fired = None, False
-            k += 1
-        eval_k = max(eval_k if eval_k is not None else -1, close_k)
-        cut = start_us + eval_k * step_us - look_us
-        keep = [i for i in range(len(us)) if us[i] > cut]
-        us, vals = [us[i] for i in keep], [vals[i] for i in keep]
-        if not us and run_start is None:
-            state.remove()
-        else:
-            state.update((run_start, last_k, bool(fired), eval_k, us, vals))
-            state.setTimeoutTimestamp((start_us + (eval_k + 1) * step_us) // 1000 + 1)
-        if out:
-            yield pd.DataFrame(out, columns=COLUMNS)
-
-    return handle
-
-
-def stream_alert_states(samples: DataFrame, rules: list[AlertRule], start: datetime, step_s: int = 30,
-                        lookback_s: int = 300, lateness_s: int = 60) -> DataFrame:
-    """Alert states of threshold rules, produced continuously from a sample stream."""
-    start_us = int(start.timestamp() * 1_000_000)
-    keyed = keyed_samples(samples, rules, lateness_s)
-    return keyed.groupBy("rule", "series").applyInPandasWithState(
-        hold_function(rules, start_us, step_s, lookback_s), OUTPUT, STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
+    spark = closed.sparkSession
+    changes.write_batch(closed, f"{root}/summaries", batch_id)
+    instants = spark.read.parquet(changes.batch_folder(f"{root}/summaries", batch_id))
+    last_k = instants.agg(F.max("k")).first()[0]
+    if last_k is None:
+        return
+    before, open_runs = None, None
+    if changes.exists(spark, f"{root}/horizon"):
+        earlier = spark.read.parquet(f"{root}/horizon").where(F.col("batch_id") < batch_id)
+        before = earlier.orderBy(F.col("batch_id").desc()).first()
+    grid = Grid(start, step_s, None, first_k=0 if before is None else before["k"] + 1)
+    grid = Grid(start, step_s, grid.ts(F.lit(last_k)), grid.first_k)
+    if before is not None:
+        states = spark.read.parquet(changes.batch_folder(f"{root}/states", before["batch_id"]))
+        since = ((F.unix_micros("active_since") - F.lit(grid.start_us)) / F.lit(grid.step_us)).cast("long")
+        open_runs = states.where((F.col("k") == before["k"]) & (F.col("state") != "resolved")).withColumn("since", since)
+        open_runs = open_runs.select("rule", "series", "labels", "k", "since")
+    changes.write_batch(evaluate(rules, Context(spark, None, grid, instants=instants), open_runs), f"{root}/states", batch_id)
+    changes.write_batch(spark.range(1).select(F.lit(last_k).alias("k")), f"{root}/horizon", batch_id)
+
+
+def stream_alert_states(samples: DataFrame, root: str, checkpoint: str, start: datetime, step_s: int = 30,
+                        lateness_s: int = 60, rules: tuple[AlertRule, ...] = RULES,
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Evaluate rules continuously; alert states are appended to ``root/states``."""
+    closed = summaries(samples, Grid(start, step_s, None), lateness_s)
+    return changes.start(closed, lambda df, bid: evaluate_closed(df, bid, root, start, step_s, rules), checkpoint, trigger)

@@ -59,8 +59,9 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(folder)
 
 
-def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-           trigger: dict | None) -> StreamingQuery:
+def start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
+          trigger: dict | None) -> StreamingQuery:
+    """Run ``handler`` on each micro-batch, every five seconds unless a trigger is given."""
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or DEFAULT_TRIGGER))
     return writer.start()
@@ -70,7 +71,7 @@ def stream_history(records: DataFrame, layout: RowLayout, topic: str, table: str
                    trigger: dict | None = None) -> StreamingQuery:
     """Decode a change stream to its history layout and append each micro-batch to ``table``."""
     history = cdc.change_history(records, layout, topic)
-    return _start(history, lambda df, bid: write_batch(df, table, bid), checkpoint, trigger)
+    return start(history, lambda df, bid: write_batch(df, table, bid), checkpoint, trigger)
 
 
 def stream_scores(
@@ -100,7 +101,7 @@ def stream_scores(
         finally:
             df.unpersist()
 
-    return _start(scored, handle, checkpoint, trigger)
+    return start(scored, handle, checkpoint, trigger)
 
 
 def topic_files(root: str) -> Callable[[DataFrame, int], None]:
@@ -119,87 +120,32 @@ def stream_dedup(records: DataFrame, table: str, checkpoint: str, delay: str = "
                  trigger: dict | None = None) -> StreamingQuery:
     """De-duplicate a record stream with watermark-bounded state; write batches to ``table``."""
     unique = cdc.dedup_records_stream(records, delay)
-    return _start(unique, lambda df, bid: write_batch(df, table, bid), checkpoint, trigger)
+    return start(unique, lambda df, bid: write_batch(df, table, bid), checkpoint, trigger)
 
 
 # ---------------------------------------------------------------- keyed state
 #
-# A keyed table is split into hash buckets of its key. Each bucket has
-# versions: ``<root>/bucket=<b>/v=<batch id>``. A micro-batch rewrites only
-# the buckets its keys fall in, each as a new version folded from that
-# bucket's previous version; ``_versions`` logs (bucket, version) once the
-# data is written. A replayed batch folds the same predecessors again and
-# overwrites its own versions (dynamic partition overwrite), so replays and
-# restarts leave the table unchanged.
+# A keyed table is a set of micro-batch folders. Each holds the batch's latest
+# change per key; reading the table folds them to the greatest lsn per key. A
+# small batch therefore writes only its own keys, and no merge can lose rows.
 
-BUCKETS = 64
-_LOG_SCHEMA = "bucket int, version long"
 
-
-def _log(root: str) -> str:
-    return f"{root}/_versions"
-
-
-def bucket_of(key: str, buckets: int = BUCKETS):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-def committed_versions(spark: SparkSession, root: str, before: int | None = None) -> dict[int, int]:
-    """Newest committed version of each bucket (optionally older than ``before``).
-
-    One row per bucket, so the result is bounded by the bucket count. Only a
-    missing log means that there is no state yet; any other failure is raised,
-    since a merge that takes the table for empty would lose its rows.
-    """
-    if not exists(spark, _log(root)):
-        return {}
-    log = spark.read.schema(_LOG_SCHEMA).parquet(_log(root))
-    if before is not None:
-        log = log.where(F.col("version") < before)
-    return {r["bucket"]: r["v"] for r in log.groupBy("bucket").agg(F.max("version").alias("v")).collect()}
-
-
-def committed_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
-    """The newest version written to any bucket."""
-    versions = committed_versions(spark, root, before)
-    return max(versions.values()) if versions else None
-
-
-def _read_versions(spark: SparkSession, root: str, versions: dict[int, int]) -> DataFrame | None:
-    if not versions:
+def read_state(spark: SparkSession, root: str, layout: RowLayout) -> DataFrame | None:
+    """The latest change per key (deletes kept as ``last_op`` d); None when nothing was written yet."""
+    if not exists(spark, root):
         return None
-    paths = [f"{root}/bucket={b}/v={v}" for b, v in sorted(versions.items())]
-    return spark.read.option("basePath", root).parquet(*paths).drop("v")
-
+    return cdc.merge_latest(spark.read.parquet(root).drop("batch_id"), layout)
 
-def read_state(spark: SparkSession, root: str) -> DataFrame | None:
-    """The latest committed keyed state (deletes kept as ``last_op`` d), without the bucket column."""
-    state = _read_versions(spark, root, committed_versions(spark, root))
-    return None if state is None else state.drop("bucket")
 
+def compact_state(spark: SparkSession, root: str, target: str, layout: RowLayout) -> None:
+    """Write the folded table to the new folder ``target``, as the batch before all others.
 
-def merge_batch(spark: SparkSession, batch_latest: DataFrame, root: str, batch_id: int, layout: RowLayout,
-                buckets: int = BUCKETS) -> None:
-    """Merge one micro-batch's latest changes per key into the buckets they fall in."""
-    batch = batch_latest.withColumn("bucket", bucket_of(layout.key, buckets))
-    touched = [r["bucket"] for r in batch.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    previous = {b: v for b, v in committed_versions(spark, root, before=batch_id).items() if b in touched}
-    prev = _read_versions(spark, root, previous)
-    merged = batch if prev is None else prev.unionByName(batch)
-    folded = cdc.merge_latest(merged.drop("bucket"), layout).withColumn("bucket", bucket_of(layout.key, buckets))
-    # one writer per bucket; dynamic overwrite replaces only this batch id's version folders
-    (
-        folded.withColumn("v", F.lit(batch_id).cast("long"))
-        .repartition("bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket", "v")
-        .parquet(root)
-    )
-    log = spark.createDataFrame([(b, batch_id) for b in touched], _LOG_SCHEMA)
-    log.write.mode("append").parquet(_log(root))
+    Run it between two runs of the stream, then start the stream on ``target``
+    with its old checkpoint. Deletes stay, since an older change may still come.
+    """
+    state = read_state(spark, root, layout)
+    if state is not None:
+        write_batch(state, target, -1)
 
 
 def stream_state(records: DataFrame, layout: RowLayout, topic: str, root: str, checkpoint: str,
@@ -211,9 +157,4 @@ def stream_state(records: DataFrame, layout: RowLayout, topic: str, root: str, c
         F.col("env.payload.source.lsn").alias("last_lsn"),
         F.col("env.payload.op").alias("last_op"),
     )
-    spark = records.sparkSession
-
-    def handle(df: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, cdc.merge_latest(df, layout), root, batch_id, layout)
-
-    return _start(rows, handle, checkpoint, trigger)
+    return start(rows, lambda df, batch_id: write_batch(cdc.merge_latest(df, layout), root, batch_id), checkpoint, trigger)

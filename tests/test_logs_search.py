@@ -6,7 +6,8 @@ import json
 
 from pyspark.sql import functions as F
 
-from changeloom.operators import logs, search
+from changeloom.operators import envelope, logs, search
+from tests.helpers import record, records_df
 
 # Made-up log lines for the test: JSON form with a line split in three parts,
 # plain form with a partial entry, a line cut off mid-write and an empty line.
@@ -68,3 +69,30 @@ def test_preview_caps_total(spark):
     out = search.preview(docs, "cdcsrv.public.*", 10).collect()
     assert len(out) == 10 and out[0]["_id"] == "id00000" and out[0]["total"] == 10000 and out[0]["relation"] == "gte"
     assert search.preview(docs, "other-*", 10).count() == 0
+
+
+def test_texts_are_utc_in_any_session_zone(spark):
+    texts = ["2026-04-06T02:30:00.5Z", "2026-11-01T05:30:00Z", "2026-11-01T06:30:00.000001Z"]
+    times = spark.createDataFrame([(t,) for t in texts], "t string").select(F.to_timestamp("t").alias("t"))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")  # one hour occurs twice on 2026-11-01
+    try:
+        docs = logs.log_documents(logs.log_events(_lines(spark))).collect()
+        values = [json.loads(r["value"])["payload"]["t"] for r in envelope.encode_rows(times, "times").collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert sorted(values) == ["2026-04-06 02:30:00.5", "2026-11-01 05:30:00", "2026-11-01 06:30:00.000001"]
+    assert {r["_index"] for r in docs} == {"container-logs-2026.04.06", "container-logs-2026.04.07"}
+    assert "2026-04-06T00:00:01.500000Z" in {json.loads(r["_source"])["@timestamp"] for r in docs}
+
+
+def test_records_become_documents_or_rejects(spark):
+    """Made-up broker values: one good message, sent twice, and every way to be rejected."""
+    good = b'{"schema":{"type":"struct"},"payload":{"a":1}}'
+    values = [good, None, good + b" more", good.replace(b'"', b"'"), b'{"schema":{},"payload":5}', b'{"payload":{}}',
+              b"[1]", b"", b'{"schema":{},"payload":{"a":"\xff"}}']
+    rows = [record(v, i, topic="t") for i, v in enumerate(values)]
+    found = search.record_documents(records_df(spark, rows + rows[:1]))
+    assert [tuple(r) for r in search.documents(found).collect()] == [("t", "t+0+0", '{"a":1}')]
+    reasons = {r["offset"]: r["reason"] for r in search.rejects(found).collect()}
+    assert sorted(reasons) == list(range(1, len(values))) and reasons[1] == "tombstone"

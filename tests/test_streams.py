@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-import os
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
-from changeloom.operators import cdc
+from changeloom.operators import cdc, metrics, rules
 from changeloom.plans import churn_jobs
-from changeloom.schemas import CHURN_TOPIC, CUSTOMER, TRANSPORT_SCHEMA
+from changeloom.schemas import CHURN_TOPIC, CUSTOMER
 from changeloom.session import fresh_path
 from changeloom.sources.files import record_file_stream, table
 from changeloom.streaming import changes
+from changeloom.streaming.alerts import stream_alert_states
 
 ONCE = {"availableNow": True}
 
@@ -57,22 +58,21 @@ def test_scored_stream_equals_batch(spark, sf001):
     assert sums < 1e-6
 
 
-def test_state_stream_equals_batch_fold_and_replay(spark, sf001):
+def test_state_stream_equals_batch_fold_replay_and_compaction(spark, sf001):
     src = _split_input(spark, sf001)
     root, ck = fresh_path(spark, "test-state"), fresh_path(spark, "test-ck")
     _run(changes.stream_state(record_file_stream(spark, src, 1), CUSTOMER, CHURN_TOPIC, root, ck, ONCE))
-    state = cdc.current_state(changes.read_state(spark, root))
-    batch = cdc.current_state(cdc.latest_per_key(table(spark, sf001, "change_records"), CUSTOMER, CHURN_TOPIC))
+    state = changes.read_state(spark, root, CUSTOMER)
+    batch = cdc.latest_per_key(table(spark, sf001, "change_records"), CUSTOMER, CHURN_TOPIC)
     assert state.exceptAll(batch).count() == 0 and batch.exceptAll(state).count() == 0
-    # replaying the last batch leaves the table unchanged
-    last = changes.committed_version(spark, root)
-    rows = spark.read.schema(TRANSPORT_SCHEMA).parquet(src)
-    parsed = cdc.valid_changes(cdc.for_topics(rows, CHURN_TOPIC), CUSTOMER).select(
-        *cdc.row_columns(CUSTOMER), F.col("env.payload.source.lsn").alias("last_lsn"), F.col("env.payload.op").alias("last_op"))
-    changes.merge_batch(spark, cdc.merge_latest(parsed, CUSTOMER), root, last, CUSTOMER)
-    again = cdc.current_state(changes.read_state(spark, root))
+    # merging changes that are already there, under another batch id, leaves the table unchanged
+    changes.write_batch(batch, root, 1000)
+    again = changes.read_state(spark, root, CUSTOMER)
     assert again.exceptAll(batch).count() == 0 and batch.exceptAll(again).count() == 0
-    assert any(name.startswith("bucket=") for name in os.listdir(root.replace("file:", "")))
+    compact = fresh_path(spark, "test-state")
+    changes.compact_state(spark, root, compact, CUSTOMER)
+    folded = changes.read_state(spark, compact, CUSTOMER)
+    assert folded.exceptAll(batch).count() == 0 and batch.exceptAll(folded).count() == 0
 
 
 def test_dedup_stream_matches_batch(spark, sf001):
@@ -84,16 +84,9 @@ def test_dedup_stream_matches_batch(spark, sf001):
     assert got.count() == batch.count()
 
 
-def test_stream_alerts_equal_batch_up_to_the_watermark(spark, sf001):
-    from datetime import datetime, timezone
-
-    from changeloom.operators import metrics, rules
-    from changeloom.streaming.alerts import stream_alert_states
-
-    names = ["UnderReplicatedPartitions", "AvgConsumerFetchLatency", "Http4xxErrorRate", "UnderReplicatedPartition"]
-    chosen = [rules.RULES_BY_NAME[n] for n in names]
+def test_stream_alerts_equal_batch_up_to_the_last_closed_instant(spark, sf001):
     src = fresh_path(spark, "test-samples")
-    samples = table(spark, sf001, "metric_samples")
+    samples = table(spark, sf001, "metric_samples").where(F.col("name").isin(list(rules.RULE_METRICS)))
     bounds = samples.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
     span = (bounds["hi"] - bounds["lo"]) / 3
     for i in range(3):  # one file per third of the time range, written in time order as a stream delivers them
@@ -102,31 +95,25 @@ def test_stream_alerts_equal_batch_up_to_the_watermark(spark, sf001):
         part.coalesce(1).write.mode("append").parquet(src)
     stream = spark.readStream.schema(samples.schema).option("maxFilesPerTrigger", 1).parquet(src)
     start = datetime(2026, 4, 6, tzinfo=timezone.utc)
-    out, ck = fresh_path(spark, "test-alerts"), fresh_path(spark, "test-ck")
-    _run(changes._start(stream_alert_states(stream, chosen, start, lateness_s=60),
-                        lambda df, bid: changes.write_batch(df, out, bid), ck, ONCE))
-    streamed = spark.read.parquet(out).drop("batch_id")
-    ctx = rules.Context(spark, samples, metrics.grid_for(samples, "2026-04-06T00:00:00", 30), 300)
-    batch = None
-    for r in chosen:
-        df = rules.evaluate(r, ctx).select("rule", "series", "eval_ts", "state", "active_since", "value")
-        batch = df if batch is None else batch.unionByName(df)
-    assert streamed.count() > 0
-    assert streamed.exceptAll(batch).count() == 0
-    # the last micro-batch runs with the watermark of the one before it: the
-    # latest time of every file but the newest, less the allowed lateness
-    import datetime as dt
-
-    per_file = spark.read.parquet(src).groupBy(F.input_file_name()).agg(F.max("ts").alias("m")).orderBy("m").collect()
-    settled_until = per_file[-2]["m"] - dt.timedelta(seconds=60)
-    settled = batch.where(F.col("eval_ts") <= F.lit(settled_until))
-    assert settled.exceptAll(streamed).count() == 0
+    root, ck = fresh_path(spark, "test-alerts"), fresh_path(spark, "test-ck")
+    _run(stream_alert_states(stream, root, ck, start, trigger=ONCE))
+    horizon = spark.read.parquet(f"{root}/horizon")
+    assert horizon.count() > 1  # runs were carried from one micro-batch to the next
+    last_k = horizon.agg(F.max("k")).first()[0]
+    grid = metrics.Grid(start, 30, None)
+    grid = metrics.Grid(start, 30, grid.ts(F.lit(last_k)))
+    ctx = rules.Context(spark, None, grid, instants=rules.summaries(samples, grid))
+    columns = ["rule", "series", "eval_ts", "state", "active_since", "value", "description"]
+    batch = rules.evaluate(rules.RULES, ctx).select(*columns)
+    streamed = spark.read.parquet(f"{root}/states").select(*columns)
+    assert streamed.select("rule").distinct().count() > 15
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
 def test_a_failed_state_read_is_not_an_empty_table(spark, tmp_path):
-    assert changes.committed_versions(spark, str(tmp_path / "none")) == {}
-    log = tmp_path / "state" / "_versions"
-    log.mkdir(parents=True)
-    (log / "part-0.parquet").write_bytes(b"damaged, made up for the test")
+    assert changes.read_state(spark, str(tmp_path / "none"), CUSTOMER) is None
+    batch = tmp_path / "state" / "batch_id=0"
+    batch.mkdir(parents=True)
+    (batch / "part-0.parquet").write_bytes(b"damaged, made up for the test")
     with pytest.raises(Exception):
-        changes.committed_versions(spark, str(tmp_path / "state"))
+        changes.read_state(spark, str(tmp_path / "state"), CUSTOMER)
