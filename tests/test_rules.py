@@ -70,6 +70,22 @@ def test_each_kind_of_condition_fires_and_is_resolved(spark):
     assert text["TooLargeConsumerGroupLag"] == "Group g is 4900 messages behind on partition 0 of busy"
 
 
+def test_digest_lists_firing_alerts_first(spark):
+    rows = [("b", "firing", "B", "b is bad"), ("a", "resolved", "A", "a was bad"), ("c", "firing", "C", "c is bad"),
+            ("d", "pending", "D", "d may be bad")]
+    sent = spark.createDataFrame([(T0, *r) for r in rows],
+                                 "eval_ts timestamp, series string, state string, summary string, description string")
+    (one,) = alerts.digest(sent).collect()
+    assert (one["title"], one["body"], one["alerts"]) == ("B\nC\nA\n", "b is bad\nc is bad\na was bad\n", 3)
+
+
+def test_sums_by_group_and_instant(spark):
+    vec = spark.createDataFrame([("x", 0, T0, 1.0), ("x", 0, T0, 2.0), ("y", 0, T0, 5.0), ("x", 1, T0, 4.0)],
+                                "g string, k long, eval_ts timestamp, value double")
+    got = {(r["g"], r["k"]): r["value"] for r in metrics.sum_by_instant(vec, ("g",)).collect()}
+    assert got == {("x", 0): 3.0, ("y", 0): 5.0, ("x", 1): 4.0}
+
+
 def test_the_rule_set_is_whole():
     assert len(rules.RULES) == len(rules.RULES_BY_NAME) == 29
     assert {r.severity for r in rules.RULES} == {"warning", "major"}
