@@ -24,14 +24,15 @@ BLOCKS = 4096
 
 def when_demanded(share: Column, phases: tuple[float, ...]) -> Column:
     """Training time (0 to 1) at which a source has given ``share`` of its words."""
-    mean, done, at = sum(phases) / len(phases), 0.0, F.lit(1.0)
+    mean, done = sum(phases) / len(phases), 0.0
     pieces = []
     for i, height in enumerate(phases):
         part = height / mean / len(phases)
         pieces.append((done + part, (i + (share - done) / part) / len(phases) if part else F.lit((i + 1) / len(phases))))
         done += part
+    at = F.least(pieces[-1][1], F.lit(1.0))
     for end, time in reversed(pieces[:-1]):
-        at = F.when(share < end, time).otherwise(at if at is not None else time)
+        at = F.when(share < end, time).otherwise(at)
     return at
 
 

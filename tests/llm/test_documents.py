@@ -120,6 +120,21 @@ def test_source_targets_and_positions(docs, rows):
     assert sum(len(plain.words(r.text)) for r in mixed.collect()) == sum(taken.values())
 
 
+def test_positions_follow_demand_in_every_phase(docs, rows):
+    given = lambda time, phases: sum(h * min(max(time * len(phases) - i, 0), 1) for i, h in enumerate(phases)) / sum(phases)
+    passes = defaultdict(list)
+    for r in source_mix.plan_mix(docs).select("source", "mix_.*").collect():
+        passes[r.source] += [(p.position, p.words, round(r.target)) for p in r.passes]
+    third = set()
+    for i, source in enumerate(sorted(passes, key=lambda s: (s is None, s))):
+        before = 0
+        for position, words, target in sorted(passes[source]):
+            assert given(position, source_mix.PHASES[i % 3]) == pytest.approx(before / target)
+            third.add((i % 3, int(position * 3)))
+            before += words
+    assert len(third) == 9
+
+
 def test_token_files(spark, docs, rows):
     path, ids, start = fresh_path(spark, "tokens"), token_ids(rows), 0
     token_files.write_token_files(docs, path, files=3)
