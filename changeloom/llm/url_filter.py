@@ -4,6 +4,9 @@ Two variable-order Markov models learn the characters of addresses that the
 rules allow and block. An address without a rule is judged by the difference of
 its log-likelihoods under both, divided by its length, against a bound
 calibrated on rule-bound addresses that the models did not see.
+
+The models are a table of character sequences that grows with the addresses.
+Addresses are split into their sequences to be joined with it.
 """
 
 from __future__ import annotations
@@ -11,19 +14,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from changeloom.session import fresh_path
+
 #: (verdict, host and path prefix).
 RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
          ("block", "net/es/"), ("block", "net/fr/"))
 
 #: Characters in the longest context, plus the one that follows.
 ORDER = 4
-#: Cells of the hashed table of contexts, which bounds the model's size.
-CELLS = 1 << 15
 #: Occurrences that a context needs before its longer form is trusted.
 SEEN = 8
 SMOOTHING = 0.1
 #: Characters that an address may hold, about; an unseen context leaves each as likely.
 ALPHABET = 64
+#: Parts of one that ratios are whole numbers of, so that sums do not depend on their order.
+UNIT = 1_000_000
 #: Share of known good addresses that the bound may lose.
 LOSS = 0.02
 
@@ -53,40 +58,47 @@ def _grams(url: Column) -> Column:
     return F.regexp_extract_all(padded, F.lit(rf"(?s)(?=(.{{{ORDER}}}))"), F.lit(1))
 
 
-def _cell(gram: Column) -> Column:
-    return F.pmod(F.xxhash64(gram), F.lit(CELLS)).cast("int")
-
-
-def learn_ratios(known: DataFrame) -> list[float | None]:
-    """Log-likelihood ratio of a character after its context, by hashed cell.
+def learn_ratios(known: DataFrame) -> DataFrame:
+    """Log-likelihood ratio of a character after its context: gram, ratio (in parts of UNIT).
 
     ``known`` has url and good. Contexts of every length up to ORDER - 1 are
-    counted over all rows; cells of contexts seen too rarely stay empty, so
-    that a shorter context decides.
+    counted over all rows; those seen too rarely are left out, so that a
+    shorter context decides.
     """
-    sizes = F.sequence(F.lit(1), F.lit(ORDER))
     grams = known.select("good", F.explode(_grams(F.col("url"))).alias("whole")).groupBy("whole").agg(
         F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
-    grams = grams.select("good", "bad", F.explode(F.transform(sizes, lambda k: F.right("whole", k))).alias("gram"))
+    grams = grams.select("good", "bad", F.explode(_endings("whole")).alias("gram"))
     counts = grams.groupBy("gram").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
     context = Window.partitionBy(F.length("gram"), F.left("gram", F.length("gram") - 1))
     part = lambda c: F.log((F.col(c) + SMOOTHING) / (F.sum(c).over(context) + SMOOTHING * ALPHABET))
-    ratios = counts.select(_cell(F.col("gram")).alias("cell"), (F.col("good") + F.col("bad")).alias("n"),
-                           F.sum(F.col("good") + F.col("bad")).over(context).alias("seen"),
-                           (part("good") - part("bad")).alias("ratio"))
-    cells = ratios.where(F.col("seen") >= SEEN).groupBy("cell").agg(F.max_by("ratio", "n").alias("ratio"))
-    table: list[float | None] = [None] * CELLS
-    for cell, ratio in cells.collect():
-        table[cell] = ratio
-    return table
+    ratios = counts.select("gram", F.sum(F.col("good") + F.col("bad")).over(context).alias("seen"),
+                           F.round((part("good") - part("bad")) * UNIT).cast("long").alias("ratio"))
+    return ratios.where(F.col("seen") >= SEEN).select("gram", "ratio")
+
 
+def _endings(gram: str) -> Column:
+    """The last 1 to ORDER characters of a sequence."""
+    return F.transform(F.sequence(F.lit(1), F.lit(ORDER)), lambda k: F.right(gram, k))
 
-def score(url: Column, ratios: list[float | None]) -> Column:
-    """Mean log-likelihood ratio of an address's characters; 0 for an empty one."""
-    table = F.from_json(F.lit("[" + ",".join("null" if r is None else f"{r:.4f}" for r in ratios) + "]"), "array<double>")
-    one = lambda g: F.coalesce(*[F.get(table, _cell(F.right(g, F.lit(k)))) for k in range(ORDER, 0, -1)], F.lit(0.0))
-    total = F.aggregate(_grams(url), F.lit(0.0), lambda sum_, g: sum_ + one(g))
-    return total / F.greatest(F.length(F.coalesce(url, F.lit(""))), F.lit(1))
+
+def _key(url: Column) -> Column:
+    """128 bits that stand for an address."""
+    return F.struct(F.xxhash64(url).alias("a"), F.xxhash64(F.lit("url"), url).alias("b"))
+
+
+def score(urls: DataFrame, ratios: DataFrame) -> DataFrame:
+    """Mean log-likelihood ratio of the characters of each distinct url: key, score.
+
+    The longest ending of a sequence that ``ratios`` has decides. Addresses
+    without any such ending are left out.
+    """
+    urls = urls.select("url").where("url != ''").distinct()
+    grams = urls.select(_key(F.col("url")).alias("key"), F.length("url").alias("size"),
+                        F.explode(_grams(F.col("url"))).alias("whole"))
+    endings = grams.select("whole").distinct().select("whole", F.explode(_endings("whole")).alias("gram"))
+    longest = endings.join(ratios, "gram").groupBy("whole").agg(F.max_by("ratio", F.length("gram")).alias("ratio"))
+    return grams.join(longest, "whole").groupBy("key").agg(
+        (F.sum("ratio") / F.lit(float(UNIT)) / F.first("size")).alias("score"))
 
 
 def filter_urls(pages: DataFrame, id: str = "page_id", url: str = "url", rules=RULES) -> DataFrame:
@@ -101,10 +113,13 @@ def filter_urls(pages: DataFrame, id: str = "page_id", url: str = "url", rules=R
     judged = judged.withColumn("by", matching_rule(F.col("host"), F.col("path"), rules))
     known = judged.where(F.col("by").isNotNull()).select("url", (F.col("by.verdict") == "allow").alias("good"))
     apart = F.pmod(F.xxhash64("url"), F.lit(3)) == 0
-    ratios = learn_ratios(known.where(~apart))
-    held_out = known.where(apart & F.col("good")).select(score(F.col("url"), ratios).alias("score"))
+    scores = score(judged, learn_ratios(known.where(~apart)))
+    scored = judged.withColumn("apart", apart).withColumn("key", _key(F.col("url"))).join(scores, "key", "left")
+    spark, written = pages.sparkSession, fresh_path(pages.sparkSession, "addresses")
+    scored.select(id, "host", "path", "by", "apart", F.coalesce("score", F.lit(0.0)).alias("score")).write.parquet(written)
+    scored = spark.read.parquet(written)
+    held_out = scored.where(F.col("apart") & (F.col("by.verdict") == "allow"))
     least = held_out.agg(F.percentile_approx("score", LOSS, 1000)).first()[0]
     bound = F.lit(min(0.0, least) if least is not None else 0.0)
-    scored = judged.withColumn("score", score(F.col("url"), ratios))
     return scored.select(id, "host", "path", "by.rule", F.coalesce(
         "by.verdict", F.when(F.col("score") < bound, "block").otherwise("allow")).alias("verdict"), "score")

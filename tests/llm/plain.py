@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 GAP = re.compile(r"[\x20\x09-\x0D]+")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -113,3 +114,24 @@ def url_rule(host, path, rules):
     found = [(len(r), r, v) for v, r in rules
              if (host == r.split("/")[0] or host.endswith("." + r.split("/")[0])) and path.startswith(r[r.index("/"):])]
     return max(found)[1:] if found else (None, None)
+
+
+def url_scores(urls, known):
+    """Mean log-likelihood ratio of each address's characters after the longest context seen 8 times."""
+    grams = lambda url: [("\x02\x02\x02" + url)[i:i + 4] for i in range(len(url))]
+    counts, contexts = defaultdict(lambda: [0, 0]), defaultdict(lambda: [0, 0])
+    for url, good in known:
+        for gram in grams(url):
+            for k in range(4):
+                counts[gram[k:]][good] += 1
+                contexts[len(gram[k:]), gram[k:-1]][good] += 1
+
+    def ratio(gram):
+        for own in (gram[k:] for k in range(4)):
+            seen = contexts.get((len(own), own[:-1]), (0, 0))
+            if own in counts and sum(seen) >= 8:
+                bad, good = (math.log((n + 0.1) / (all_ + 6.4)) for n, all_ in zip(counts[own], seen))
+                return good - bad
+        return 0.0
+
+    return [sum(map(ratio, grams(url))) / len(url) for url in urls]

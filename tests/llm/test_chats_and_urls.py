@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import random
+
+import pytest
+from pyspark.sql import functions as F
+
 from changeloom.llm import chat_format, url_filter
 from tests.llm import plain
 
@@ -54,3 +59,14 @@ def test_addresses(spark):
         assert found[i].verdict == (verdict or found[i].verdict) and found[i].verdict in ("allow", "block")
     assert found[len(urls) - 3].score > 0 > found[len(urls) - 2].score
     assert url_filter.filter_urls(pages.limit(0)).count() == 0
+
+
+def test_scores_use_every_counted_sequence(spark):
+    draw = random.Random(5)
+    ends = [".com/", ".net/es/", ".org/"]
+    urls = [f"http://{''.join(draw.choices('abcdefghijkl', k=30))}{ends[i % 3]}" for i in range(1500)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    apart = {r.page_id for r in pages.where(F.pmod(F.xxhash64("url"), F.lit(3)) == 0).collect()}
+    wanted = plain.url_scores(urls, [(u, i % 3 == 0) for i, u in enumerate(urls) if i % 3 < 2 and i not in apart])
+    for r in url_filter.filter_urls(pages).collect():
+        assert r.score == pytest.approx(wanted[r.page_id], abs=1e-4)
