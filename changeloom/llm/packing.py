@@ -60,14 +60,25 @@ def pack(sizes: np.ndarray, capacity: int = CAPACITY, linear: float = LINEAR,
     return placed
 
 
+def by_place(doc: np.ndarray, length: np.ndarray, sequence: np.ndarray) -> np.ndarray:
+    """Sequence numbers given anew, by the mean place of the documents that a sequence's tokens come from."""
+    size = np.bincount(sequence, length)
+    order = np.argsort(np.bincount(sequence, length * doc) / np.maximum(size, 1), kind="stable")
+    number = np.empty(len(order), np.int64)
+    number[order] = np.arange(len(order))
+    return number[sequence]
+
+
 def pack_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", vocabulary: str | None = None,
-                   capacity: int = CAPACITY, with_ids: bool = True, batch_bytes: int = 8 << 20) -> DataFrame:
+                   capacity: int = CAPACITY, with_ids: bool = True, batch_bytes: int = 8 << 20,
+                   in_order: bool = False) -> DataFrame:
     """One row per piece of a document: where it starts, its length and ids, and its place in a sequence.
 
     ``ids`` holds little-endian unsigned 32-bit ids, null without ``with_ids``.
     Null and empty texts have the end id alone. Rows that repeat an id are
     packed as documents of their own; ids may be null. An empty table gives
-    none. ``batch_bytes`` of text are packed together.
+    none. ``batch_bytes`` of text are packed together. With ``in_order``,
+    sequence ids follow the order of ``docs``.
     """
     with open(vocabulary or vocabulary_path(), "rb") as file:
         content = file.read()
@@ -96,6 +107,8 @@ def pack_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", voca
         for doc_ids, ids, lengths in chunks(batches):
             placed = np.array(pack(lengths, capacity), np.int64).reshape(-1, 5)
             doc, start, length, sequence, offset = placed.T
+            if in_order:
+                sequence = by_place(doc, length, sequence)
             begin = (np.cumsum(lengths) - lengths)[doc] + start
             data = memoryview(ids.astype("<u4")).cast("B")
             pieces = [data[4 * a:4 * b] for a, b in zip(begin, begin + length)]

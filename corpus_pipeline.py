@@ -8,6 +8,7 @@ it again for the next, so a lost executor costs one stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from changeloom.llm import exact_copies, jaccard_join, packing, quality_rules, source_mix
 from changeloom.session import fresh_path
@@ -34,8 +35,14 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut documents into pieces and pack their token ids into training sequences."""
-    return packing.pack_documents(docs)
+    """Cut documents into pieces and pack their token ids into training sequences, in training order.
+
+    A scan deals out files by size, so the order in which the mix was written is
+    restored from file names (longer numbers last) and rows' places in them.
+    """
+    file = F.col("_metadata.file_name")
+    docs = docs.orderBy(F.length(file), file, "_metadata.row_index")
+    return packing.pack_documents(docs, in_order=True)
 
 
 STAGES = [

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from changeloom.llm import (exact_copies, jaccard_join, language_id, packing, quality_rules, repeated_passages,
                             source_mix, token_files)
 from changeloom.llm.tokens import END_ID, vocabulary_path
@@ -165,6 +166,19 @@ def test_packed_pieces_hold_every_id_once(docs, rows):
         assert sum(n for _, n in own) <= packing.CAPACITY
 
 
+def test_sequences_follow_the_order_of_written_documents(spark):
+    path = fresh_path(spark, "ordered")
+    texts = [(i, f"word{i} " * (5 + 3 * i)) for i in range(400)]
+    spark.createDataFrame(texts, "doc_id long, text string").repartitionByRange(4, "doc_id").sortWithinPartitions(
+        "doc_id").write.parquet(path)
+    tokens, places = defaultdict(int), defaultdict(int)
+    for r in corpus_pipeline.pack(spark, spark.read.parquet(path), path).collect():
+        tokens[r.sequence_id] += r.length
+        places[r.sequence_id] += r.length * r.doc_id
+    means = [places[s] / tokens[s] for s in sorted(tokens)]
+    assert len(means) > 100 and means == sorted(means)
+
+
 def test_languages_of_unseen_texts(spark):
     draw = random.Random(3)
     parts = {"xx": ["ka", "to", "mi", "ru"], "yy": ["sch", "ein", "ung", "ber"]}
