@@ -5,9 +5,8 @@ after the three before it, smoothed with shorter contexts. The language with
 the lowest cross-entropy a letter wins. How far a text may stray from what a
 language's own training text shows is calibrated from that text.
 
-Letter sequences are 64-bit numbers in sorted arrays. A language keeps those
-that make up at least one in KEPT of its letters, so no model has more than
-KEPT of them, whatever the corpus.
+Letter sequences are 64-bit numbers in sorted arrays. A model holds every
+sequence of its language's texts, however rare, and is kept in memory whole.
 """
 
 from __future__ import annotations
@@ -23,10 +22,8 @@ from pyspark.sql import functions as F
 
 from changeloom.llm.text import slices
 from changeloom.llm.word_table import WordTable, words_of
-from changeloom.session import fresh_path
 
 ORDER = 4
-KEPT = 1 << 17
 DISCOUNT = 0.75
 #: Standard deviations of a text's mean cross-entropy beyond which it counts as no known language.
 STRAY = 12.0
@@ -140,15 +137,10 @@ class LetterModel:
 
 def fit_languages(docs: DataFrame) -> dict[str, LetterModel]:
     """A model for each language of a labelled table (lang, text), learned from all its rows."""
-    spark = docs.sparkSession
-    path = fresh_path(spark, "letters")
-    count_sequences(docs).write.parquet(path)
-    counts = spark.read.parquet(path)
-    least = counts.groupBy("lang").agg((F.sum("n") / KEPT).alias("least"))
-    kept = counts.join(least, "lang").where("n >= least").select("lang", "code", "n").toArrow()
+    counts = count_sequences(docs).toArrow()
     models = {}
-    for lang in sorted(pc.unique(kept["lang"]).to_pylist()):
-        own = kept.filter(pc.equal(kept["lang"], lang))
+    for lang in sorted(pc.unique(counts["lang"]).to_pylist()):
+        own = counts.filter(pc.equal(counts["lang"], lang))
         codes = own["code"].to_numpy().view(np.uint64)
         order = np.argsort(codes)
         models[lang] = LetterModel.fit(codes[order], own["n"].to_numpy()[order])

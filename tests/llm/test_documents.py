@@ -179,6 +179,13 @@ def test_sequences_follow_the_order_of_written_documents(spark):
     assert len(means) > 100 and means == sorted(means)
 
 
+def test_rare_letter_sequences_stay_in_large_models(spark):
+    table = spark.createDataFrame([("xx", "ab " * 200_000), ("xx", "zq")], "lang string, text string")
+    model = language_id.fit_languages(table)["xx"]
+    assert set(model.codes[-1]) == set(language_id.sequences(["ab", "zq"])[0])
+    assert {ord(c) for c in "abzq"} < set(model.codes[0].tolist())
+
+
 def test_languages_of_unseen_texts(spark):
     draw = random.Random(3)
     parts = {"xx": ["ka", "to", "mi", "ru"], "yy": ["sch", "ein", "ung", "ber"]}
