@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeloom.llm import (chat_format, exact_copies, jaccard_join, language_id, packing, quality_rules,
-                            repeated_passages, source_mix, token_files, url_filter)
+from changeloom.llm import (chat_format, exact_copies, jaccard_join, language_id, packing, periodic_runs, quality_rules,
+                            repeated_passages, sentence_pieces, source_mix, token_files, url_filter, vector_codes)
 from changeloom.session import fresh_path
 
 
@@ -76,3 +78,36 @@ def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens."""
     return packing.pack_documents(_table(spark, folder, "documents"), with_ids=False).drop("ids")
+
+
+def compress_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """A code of eight two-digit entry numbers for every embedding, its error, and the error of its label."""
+    codes, codebooks = vector_codes.compress(_table(spark, folder, "embeddings"), keep=["label"])
+    components = ",".join(str(x) for book in codebooks for entry in book for x in entry)
+    by_label = codes.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "of")
+    code = F.array_join(F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "")
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", code.alias("code"), "error", "label_error",
+        F.lit(hashlib.sha256(components.encode()).hexdigest()).alias("codebooks_sha256"))
+
+
+def encode_sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's piece ids and of the text that they decode to."""
+    encoded = sentence_pieces.decode_ids(sentence_pieces.encode_texts(_table(spark, folder, "documents")))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def describe_runs(docs: DataFrame) -> DataFrame:
+    """The periodic runs of documents (doc_id, text): their number, the longest one, and digests of all and of what is left."""
+    found = periodic_runs.collapse_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r.length.alias("length"), (-r.start).alias("start"),
+                                                                 (-r.period).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    rows = found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("top"),
+                        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+                        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+    length, period = F.col("top.length"), -F.col("top.period")
+    return rows.select("doc_id", "n_runs", (-F.col("top.start")).alias("start"), length.alias("length"), period.alias("period"),
+                       F.floor(1000 * length / period).alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
