@@ -50,7 +50,7 @@ def test_vector_codes_of_few_and_huge_vectors(spark):
     none, _ = vector_codes.compress(spark.createDataFrame([], schema))
     assert none.count() == 0 and none.columns == ["vec_id", "codes", "error"]
     same = spark.createDataFrame([(1, [0.5] * 8), (1, [0.5] * 8), (2, [3e7] * 8), (3, [1e30] * 8)], schema)
-    found, _ = vector_codes.compress(same, entries=3)
+    found, _ = vector_codes.compress(same, entries=3, rounds=0)
     assert sorted(map(tuple, found.collect())) == [(1, [0] * 8, 0), (1, [0] * 8, 0), (2, [2] * 8, 0), (3, [2] * 8, None)]
     with pytest.raises(ValueError, match="equal parts"):
         vector_codes.compress(spark.createDataFrame([(1, [0.5] * 9)], schema))
