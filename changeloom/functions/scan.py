@@ -36,24 +36,27 @@ def blocked_prefix(
     """
     sums = sums or {}
     maxes = maxes or {}
-    blk = "_block"
+    own = "_"  # begins no column's name
+    while any(c.startswith(own) for c in df.columns):
+        own += "_"
+    blk = f"{own}block"
     rows = df.withColumn(blk, F.floor((F.col(order) - 1) / F.lit(block)))
-    aggs: list[Column] = [F.sum(c).alias(f"_bs_{o}") for o, c in sums.items()]
-    aggs += [F.max(c).alias(f"_bm_{o}") for o, c in maxes.items()]
+    aggs: list[Column] = [F.sum(c).alias(f"{own}sum_{o}") for o, c in sums.items()]
+    aggs += [F.max(c).alias(f"{own}max_{o}") for o, c in maxes.items()]
     blocks = rows.groupBy(*group, blk).agg(*aggs)
     before = Window.partitionBy(*group).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
     bases = blocks.select(
         *group,
         blk,
-        *[F.coalesce(F.sum(f"_bs_{o}").over(before), F.lit(0)).alias(f"_base_{o}") for o in sums],
-        *[F.max(f"_bm_{o}").over(before).alias(f"_basem_{o}") for o in maxes],
+        *[F.coalesce(F.sum(f"{own}sum_{o}").over(before), F.lit(0)).alias(f"{own}before_{o}") for o in sums],
+        *[F.max(f"{own}max_{o}").over(before).alias(f"{own}most_{o}") for o in maxes],
     )
     joined = rows.join(bases, [*group, blk], "inner")
     inside = Window.partitionBy(*group, blk).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     out = joined
     for o, c in sums.items():
-        out = out.withColumn(o, F.col(f"_base_{o}") + F.coalesce(F.sum(c).over(inside), F.lit(0)))
+        out = out.withColumn(o, F.col(f"{own}before_{o}") + F.coalesce(F.sum(c).over(inside), F.lit(0)))
     for o, c in maxes.items():
-        out = out.withColumn(o, F.greatest(F.col(f"_basem_{o}"), F.max(c).over(inside)))
-    drop = [blk] + [f"_base_{o}" for o in sums] + [f"_basem_{o}" for o in maxes]
+        out = out.withColumn(o, F.greatest(F.col(f"{own}most_{o}"), F.max(c).over(inside)))
+    drop = [blk] + [f"{own}before_{o}" for o in sums] + [f"{own}most_{o}" for o in maxes]
     return out.drop(*drop)
