@@ -27,6 +27,8 @@ ORDER = 4
 DISCOUNT = 0.75
 #: Standard deviations of a text's mean cross-entropy beyond which it counts as no known language.
 STRAY = 12.0
+#: Spread that a language has even if all its letters are as likely, as in a training text of one letter.
+LEAST_SPREAD = 0.1
 UNKNOWN = "und"
 
 _CHAR = np.uint64(16)
@@ -35,10 +37,11 @@ _CHAR = np.uint64(16)
 def sequences(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Codes of each letter with the ORDER - 1 before it, word ends included; and the number of their word.
 
-    A word's first letters follow zeros. A code holds ORDER characters of 16 bits.
+    A word's first letters follow zeros. A code holds ORDER units of UTF-16, in which
+    letters beyond the first 65,536 characters take two.
     """
     gap = "\0" * (ORDER - 1)
-    letters = np.frombuffer((gap + gap.join(words) + "\0").encode("utf-32-le", "replace"), np.uint32).astype(np.uint16)
+    letters = np.frombuffer((gap + gap.join(words) + "\0").encode("utf-16-le", "surrogatepass"), np.uint16)
     codes = np.zeros(len(letters) - ORDER + 1, np.uint64)
     for i in range(ORDER):
         codes = (codes << _CHAR) | letters[i:len(letters) - ORDER + 1 + i]
@@ -120,7 +123,7 @@ class LetterModel:
             model.weights.append(weight)
         surprise = -np.log(below)
         model.mean = float(np.average(surprise, weights=n))
-        model.spread = float(np.sqrt(np.average((surprise - model.mean) ** 2, weights=n)))
+        model.spread = max(LEAST_SPREAD, float(np.sqrt(np.average((surprise - model.mean) ** 2, weights=n))))
         return model
 
     def surprise(self, codes: np.ndarray) -> np.ndarray:

@@ -22,14 +22,14 @@ _SYMBOL[list(b"#*$%&|<>")] = True
 _CAPITAL = np.zeros(256, bool)
 _CAPITAL[ord("A"):ord("Z") + 1] = True
 
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_capitals", "n_lines", "n_dup_lines", "n_repeat_words")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_capitals", "n_lines", "n_dup_lines", "n_repeat_words", "n_unspaced")
 
 #: Rules in bit order; new ones go at the end. A text fails where the condition on its measures holds.
 RULES = {
     "few_words": "n_words < 10",
     "repeated_words": "100 * n_repeat_words > 20 * n_words",
     "short_words": "word_chars < 2 * n_words",
-    "long_words": "word_chars > 20 * n_words",
+    "long_words": "word_chars - n_unspaced > 20 * n_words",
     "many_symbols": "10 * n_symbols > 3 * n_words",
     "capitals": "2 * n_capitals > word_chars",
     "repeated_lines": "10 * n_dup_lines > 3 * n_lines",
@@ -42,6 +42,18 @@ POLICIES = {
 }
 
 
+#: First and last of the UTF-8 beginnings (two bytes) of letters in scripts that put no spaces between words:
+#: Thai and Lao, Burmese, Khmer, Chinese and Japanese, rarer Chinese characters.
+UNSPACED = ((0xE0B8, 0xE0BB), (0xE180, 0xE182), (0xE19E, 0xE19F), (0xE381, 0xE9BF), (0xF0A0, 0xF0B3))
+
+
+def _unspaced(data: np.ndarray) -> np.ndarray:
+    """Whether a letter of those scripts begins at each byte."""
+    two = data.astype(np.uint16) << 8
+    two[:-1] |= data[1:]
+    return np.any([(two >= a) & (two <= b) for a, b in UNSPACED], axis=0)
+
+
 def _measure(texts: pa.Array) -> np.ndarray:
     data, bytes_at = text_bytes(texts)
     hashes, bounds = hashed_words(texts)
@@ -71,7 +83,7 @@ def _measure(texts: pa.Array) -> np.ndarray:
     n_repeat = np.bincount(of[np.cumsum(cover[:-1]) > 0], minlength=len(texts))
     return np.stack([words, per_text(~_GAP[data] & ((data & 0xC0) != 0x80)), per_text(_SYMBOL[data]),
                      per_text(_CAPITAL[data]),
-                     n_lines, n_dup_lines, n_repeat]).astype(np.int64)
+                     n_lines, n_dup_lines, n_repeat, per_text(_unspaced(data))]).astype(np.int64)
 
 
 @F.arrow_udf(T.StructType([T.StructField(m, T.LongType()) for m in MEASURES]))

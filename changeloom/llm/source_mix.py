@@ -75,32 +75,33 @@ def plan_mix(docs: DataFrame, id: str = "doc_id", text: str = "text", source: st
     words take nothing. The same rows give the same mix.
     """
     size, key, place, before = (free_name(docs, n) for n in ("size", "source_key", "place", "before"))
+    of = free_name(docs, "of")
     group = F.coalesce(F.concat(F.lit("="), F.col(source)), F.lit(""))
     sized = docs.withColumn(size, word_count(F.col(text))).withColumn(key, group)
     sources = source_targets(sized.groupBy(key).agg(F.first(source).alias("source"), F.sum(size).alias("source_size")),
                              weights, share, most)
-    sources = sources.select(F.struct("source_size", "kind", "target").alias("of"),
+    sources = sources.select(F.struct("source_size", "kind", "target").alias(of),
                              F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("")).alias(key))
     hashed = F.pmod(F.xxhash64(F.col(id), F.col(size)), F.lit(1 << 52)) + 1
     running = blocked_prefix(sized.withColumn(place, hashed), [key], place, sums={before: size},
                              block=(1 << 52) // BLOCKS)
     joined = running.join(sources, key)
-    whole = F.round("of.target").cast("long")
-    full = F.when(F.col("of.source_size") > 0, F.floor(whole / F.col("of.source_size"))).otherwise(0)
-    rest = whole - full * F.col("of.source_size")
+    whole = F.round(f"{of}.target").cast("long")
+    full = F.when(F.col(f"{of}.source_size") > 0, F.floor(whole / F.col(f"{of}.source_size"))).otherwise(0)
+    rest = whole - full * F.col(f"{of}.source_size")
     last = F.greatest(F.lit(0), F.least(F.col(size), rest - F.col(before)))
 
     def position(nth: Column) -> Column:
-        given = (nth * F.col("of.source_size") + F.col(before)) / whole
+        given = (nth * F.col(f"{of}.source_size") + F.col(before)) / whole
         out = when_demanded(given, phases[-1])
         for i, shape in enumerate(phases[:-1]):
-            out = F.when(F.col("of.kind") % len(phases) == i, when_demanded(given, shape)).otherwise(out)
+            out = F.when(F.col(f"{of}.kind") % len(phases) == i, when_demanded(given, shape)).otherwise(out)
         return out
 
     every = F.transform(F.sequence(F.lit(0), full.cast("int")), lambda i: F.struct(
         F.when(i < full, F.col(size)).otherwise(last).alias("words"), position(i).alias("position")))
-    mix = F.struct(F.col(size).alias("size"), F.col("of.source_size").alias("source_size"),
-                   F.col("of.target").alias("target"), (full * F.col(size) + last).cast("long").alias("taken"),
+    mix = F.struct(F.col(size).alias("size"), F.col(f"{of}.source_size").alias("source_size"),
+                   F.col(f"{of}.target").alias("target"), (full * F.col(size) + last).cast("long").alias("taken"),
                    F.filter(every, lambda p: p.words > 0).alias("passes"))
     return joined.select(*[F.col(f"`{c}`") for c in docs.columns], mix.alias(free_name(docs, "mix")))
 

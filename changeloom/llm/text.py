@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changeloom.llm.word_table import WordTable, words_of
+
 SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -18,12 +21,8 @@ SLICE_BYTES = 2 << 20
 
 _GAP = np.zeros(256, bool)
 _GAP[[0x20, *range(0x09, 0x0E)]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[ord("A"):ord("Z") + 1] += 32
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-_powers: dict[int, np.ndarray] = {}
 
 
 def word_count(text: Column) -> Column:
@@ -75,38 +74,20 @@ def mix(a: np.ndarray, b: np.ndarray | np.uint64) -> np.ndarray:
     return x
 
 
-def _power(base: np.uint64, n: int) -> np.ndarray:
-    have = _powers.get(int(base))
-    if have is None or len(have) < n:
-        have = np.full(max(n, SLICE_BYTES), base, np.uint64)
-        have[0] = 1
-        _powers[int(base)] = np.multiply.accumulate(have, out=have)
-    return _powers[int(base)][:n]
+def _digests(words: list[str]) -> Iterator[tuple[int]]:
+    for word in words:
+        yield (int.from_bytes(blake2b(word.encode(), digest_size=8).digest(), "little"),)
+
+
+_hashes = WordTable(_digests, "Q", [0], 300_000)
 
 
 def hashed_words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash for each word of a slice, and each text's bounds in them.
-
-    The hash of a word is a polynomial of its bytes, read off running sums
-    over the whole slice. ``lower`` folds A-Z first.
-    """
-    data, bounds = text_bytes(texts)
-    if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
-    inside = ~_GAP[data]
-    first = inside.copy()
-    first[1:] &= ~inside[:-1]
-    begins = bounds[:-1][bounds[:-1] < bounds[1:]]
-    first[begins] = inside[begins]
-    last = inside.copy()
-    last[:-1] &= ~inside[1:] | first[1:]
-    starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
+    """A 64-bit digest for each word of a slice, and each text's bounds in them. ``lower`` folds A-Z first."""
+    bounds, words = words_of(texts)
     if lower:
-        data = _LOWER[data]
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _power(_BASE, len(data)), out=sums[1:])
-    hashes = (sums[ends] - sums[starts]) * _power(_BASE_INVERSE, len(data))[starts]
-    return mix(hashes, (ends - starts).astype(np.uint64)), np.searchsorted(starts, bounds)
+        words = pc.ascii_lower(words)
+    return _hashes.values_of(_hashes.look_up(words))[0], bounds
 
 
 def runs(hashes: np.ndarray, n: int) -> np.ndarray:

@@ -221,3 +221,41 @@ def test_repeated_rows_and_missing_ids_do_no_harm(spark, odd, rows):
     assert token_files.read_token_files(spark, path).count() == n
     left = jaccard_join.keep_one_of_each(odd)
     assert left.columns == odd.columns and left.where("doc_id IS NULL").count() == 1
+
+
+def test_words_that_a_polynomial_confuses_stay_apart(spark):
+    """Two made-up words of 1,024 letters whose digit sums agree in every base that is a power of two modulo 2^64."""
+    one = "".join("ab"[i.bit_count() % 2] for i in range(1024))
+    other = one.translate(str.maketrans("ab", "ba"))
+    rows = [(1, " ".join([one] * 30)), (2, " ".join([other] * 30)), (3, f"{one} b c d e"), (4, f"{other} b c d e")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    groups = {r.doc_id: r.component_id for r in jaccard_join.join_similar(docs).collect()}
+    assert groups == {1: 1, 2: 2, 3: 3, 4: 4}
+    kept = sorted(tuple(r)[:4] for r in repeated_passages.remove_repeats(docs).collect())
+    assert kept == plain.without_repeats(rows)
+    mixed = " ".join([one, "x", "y", "z", "w", other, "x", "y", "z", "w"])
+    judged, ledger = quality_rules.add_ledger(spark.createDataFrame([(mixed,)], "text string"))
+    assert judged.first()[ledger].n_repeat_words == 0 == plain.measure(mixed)[4]
+
+
+def test_letters_beyond_16_bits_and_languages_of_one_letter(spark):
+    known = spark.createDataFrame([("zh", "\U00020000\U00020001 \U00020000" * 9), ("a", "a"), ("en", "the quick brown fox " * 5)],
+                                  "lang string, text string")
+    texts = ["a\U00020000b", "\U00010000", "\U00020000\U00020001", "a", "aaaa a", "fox", "1 2", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r.doc_id: r for r in language_id.predict(docs, language_id.fit_languages(known)).collect()}
+    assert [found[i].lang_pred for i in (2, 3, 5, 6, 7)] == ["zh", "a", "en", "und", "und"]
+    assert all(0 <= r.score <= 1 for r in found.values())
+
+
+def test_word_length_counts_only_where_spaces_part_words(spark):
+    rows = [("这是中文" * 8 + " ") * 12, ("ภาษา" * 8 + " ") * 12, ("abcdefghij" * 4 + " ") * 12]
+    rows = [" ".join(w + str(i) for i, w in enumerate(t.split())) for t in rows]
+    kept = quality_rules.keep_good(spark.createDataFrame([(t,) for t in rows], "text string"))
+    assert {r.text for r in kept.collect()} == set(rows[:2])
+
+
+def test_the_mix_takes_any_column_names(spark, rows):
+    own = spark.createDataFrame([(*r[:2], r[3], 1, 2, 3) for r in rows], "doc_id long, text string, source string, of int, _block int, _b int")
+    mixed = source_mix.mix_documents(own)
+    assert mixed.columns == own.columns and mixed.count() > 0
