@@ -17,6 +17,7 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import ahocorasick
 import numpy as np
@@ -70,20 +71,25 @@ class PieceCoder:
         self.spelled = [bytes([self.bytes[i]]) if self.bytes[i] is not None else b"" if library.is_control(i)
                         else " ⁇ ".encode() if library.is_unknown(i)
                         else library.id_to_piece(i).replace(SPACE, " ").encode() for i in ids]
-        joined = {c for piece in self.ids if len(piece) > 1 for c in piece}
-        self.matches = ahocorasick.Automaton()
-        for piece in {*self.ids, *joined}:
-            self.matches.add_word(piece, (len(piece) - 1, 1 << len(piece)))
-        self.matches.make_automaton()
-        self.chunks = self._chunks(joined)
-        self.fitting = _Known(self._fit, 2_000_000)
-        self.known = _Known(self._encode_chunk, 1_000_000)
-
-    def _chunks(self, joined: set[str]) -> Callable[[str], list[str]]:
+        self.fitting = _Known(self._fit, 300_000)
+        self.known = _Known(self._encode_chunk, 400_000)
+
+    @cached_property
+    def matches(self) -> ahocorasick.Automaton:
+        """Finds all pieces in a chunk, with their size less one and a bit for their size."""
+        found = ahocorasick.Automaton()
+        for piece in {*self.ids, *(c for piece in self.ids for c in piece)}:
+            found.add_word(piece, (len(piece) - 1, 1 << len(piece)))
+        found.make_automaton()
+        return found
+
+    @cached_property
+    def chunks(self) -> Callable[[str], list[str]]:
         """Cuts a text where no piece reaches across: before spaces, after letters, around all that never joins."""
         pairs = {pair for piece in self.ids for pair in zip(piece, piece[1:])}
         if any(b == SPACE != a for a, b in pairs):
             raise ValueError("the vocabulary has pieces that hold a space after a letter")
+        joined = {c for pair in pairs for c in pair}
         signs = {c for c in joined if not c.isalpha()} - {SPACE}
         while late := {b for a, b in pairs if b in signs and a != SPACE and a not in signs}:
             signs -= late
