@@ -22,13 +22,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeloom.llm.text import mix, slices
+from changeloom.llm.text import SLICE_BYTES, mix, slices
 from changeloom.llm.word_table import words_of
 
 #: Words that a run has at least.
 SHORTEST = 12
 #: Places that are compared at once.
-PLACES = 1 << 20
+PLACES = 1 << 18
 
 RUNS = "array<struct<start:bigint,length:bigint,period:bigint>>"
 
@@ -128,6 +128,20 @@ def _grid(sizes: np.ndarray, begins: np.ndarray) -> Iterator[tuple[np.ndarray, n
         at = to
 
 
+def _equal_places(whole: np.ndarray, sizes: np.ndarray, begins: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places of the grid that hold the same word one period later, many at once."""
+    held, n = [], 0
+    for place, period in _grid(sizes, begins):
+        same = whole[place] == whole[place + period]
+        held.append((place[same], period[same]))
+        n += len(held[-1][0])
+        if n >= PLACES:
+            yield tuple(map(np.concatenate, zip(*held)))
+            held, n = [], 0
+    if n:
+        yield tuple(map(np.concatenate, zip(*held)))
+
+
 def runs_of(words: np.ndarray, bounds: np.ndarray, shortest: int = SHORTEST) -> np.ndarray:
     """All runs in texts given as word numbers: rows of (text, start, length, period), sorted by text, start and period."""
     sizes, n = np.diff(bounds), len(bounds) - 1
@@ -140,11 +154,7 @@ def runs_of(words: np.ndarray, bounds: np.ndarray, shortest: int = SHORTEST) ->
     whole[marks] = np.arange(len(marks)) + (int(words.max()) + 1 if len(words) else 0)
     large = np.flatnonzero(sizes >= max(shortest, 2))
     found, levels = [np.zeros((0, 3), np.int64)], None
-    for place, period in _grid(sizes[large], begins[large]):
-        same = whole[place] == whole[place + period]
-        place, period = place[same], period[same]
-        if not len(place):
-            continue
+    for place, period in _equal_places(whole, sizes[large], begins[large]):
         if levels is None:
             levels = recompress(whole)
             mirrored = [level.mirrored() for level in levels]
@@ -175,7 +185,7 @@ def collapse_runs(docs: DataFrame, id: str = "doc_id", text: str = "text", short
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for texts in slices(batch.column(1)):
+            for texts in slices(batch.column(1), SLICE_BYTES // 2):
                 bounds, words = words_of(texts)
                 found = runs_of(np.asarray(words.dictionary_encode().indices).astype(np.int64), bounds, shortest)
                 of, start, length, period = found.T
