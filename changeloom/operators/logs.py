@@ -6,12 +6,12 @@ exist: the JSON form ``{"log": "...\\n", "stream": ..., "time": ...}`` and the
 plain form ``<time> <stream> <F|P> <message>``. A line longer than the
 runtime's limit is split into several entries: a JSON entry whose ``log``
 lacks the trailing newline, or a plain entry tagged ``P``, continues in the
-next entry. One event is one logical line: its pieces joined, its time and
-stream those of its first entry, its offset the byte position of its first
-entry in the file.
+file's next entry of the same stream. One event is one logical line: its pieces
+joined, its time and stream those of its first entry, its offset the byte position
+of its first entry in the file. Lines of neither form take up bytes and nothing else.
 
-Offsets and event boundaries are running totals per file, computed with
-``blocked_prefix`` so that a very long file is not sorted by one task.
+Offsets are running totals per file and event boundaries per file and stream, computed
+with ``blocked_prefix`` so that a very long file is not sorted by one task.
 """
 
 from __future__ import annotations
@@ -47,7 +47,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     time_text = F.when(is_json, F.col("_j.time")).when(plain_ok, F.regexp_extract("line", _PLAIN, 1))
     stream = F.when(is_json, F.col("_j.stream")).when(plain_ok, F.regexp_extract("line", _PLAIN, 2))
     ts = F.try_to_timestamp(time_text)
-    ok = F.coalesce(F.when(is_json, log.isNotNull()).otherwise(plain_ok) & ts.isNotNull(), F.lit(False))
+    ok = F.coalesce(F.when(is_json, log.isNotNull() & stream.isNotNull()).otherwise(plain_ok) & ts.isNotNull(), F.lit(False))
     return parsed.select(
         "host",
         "path",
@@ -68,31 +68,25 @@ def log_events(lines: DataFrame, block: int = 65536) -> DataFrame:
     ``host``, ``line_no`` (of the event's first entry). An event whose last
     entry still continues (the file ends mid-line) is left out.
     """
-    entries = parse_lines(lines).withColumn(
-        "_end", F.when(F.col("ok") & ~F.col("partial"), F.col("line_no"))
-    ).withColumn("_bad", F.when(~F.col("ok"), F.col("line_no")))
-    scanned = blocked_prefix(
-        entries, ["path"], "line_no", sums={"log_offset": "nbytes"},
-        maxes={"prev_end": "_end", "prev_bad": "_bad"}, block=block,
-    )
-    scanned = scanned.where(F.col("ok")).withColumn(
-        "event_start", F.greatest(F.coalesce("prev_end", F.lit(0)), F.coalesce("prev_bad", F.lit(0))) + F.lit(1)
-    )
-    single = scanned.where(~F.col("partial") & (F.col("event_start") == F.col("line_no")))
-    multi = scanned.where(F.col("partial") | (F.col("event_start") < F.col("line_no")))
-    grouped = multi.groupBy("path", "event_start").agg(
-        F.min_by(F.struct("ts", "stream", "log_offset", "host"), F.col("line_no")).alias("first"),
+    placed = blocked_prefix(parse_lines(lines), ["path"], "line_no", sums={"log_offset": "nbytes"}, block=block)
+    entries = placed.where("ok").withColumn("_end", F.when(~F.col("partial"), F.col("line_no")))
+    scanned = blocked_prefix(entries, ["path", "stream"], "line_no", maxes={"prev_end": "_end", "prev": "line_no"}, block=block)
+    alone = ~F.col("partial") & F.col("prev").eqNullSafe(F.col("prev_end"))
+    single = scanned.where(alone)
+    multi = scanned.where(~alone)
+    grouped = multi.groupBy("path", "stream", F.coalesce("prev_end", F.lit(0)).alias("after")).agg(
+        F.min_by(F.struct("ts", "log_offset", "host", "line_no"), F.col("line_no")).alias("first"),
         F.array_sort(F.collect_list(F.struct("line_no", "piece"))).alias("pieces"),
         F.max_by(F.col("partial"), F.col("line_no")).alias("open"),
     )
     joined = grouped.where(~F.col("open")).select(
         F.col("first.ts").alias("ts"),
         F.array_join(F.transform("pieces", lambda p: p["piece"]), "").alias("message"),
-        F.col("first.stream").alias("stream"),
+        "stream",
         F.col("first.log_offset").alias("log_offset"),
         F.col("path").alias("log_file_path"),
         F.col("first.host").alias("host"),
-        F.col("event_start").alias("line_no"),
+        F.col("first.line_no").alias("line_no"),
     )
     singles = single.select(
         "ts",
@@ -119,10 +113,15 @@ def event_json(include_input: bool) -> F.Column:
     return F.to_json(F.struct(*fields))
 
 
+def daily_index(ts: F.Column, prefix: str = "container-logs-") -> F.Column:
+    """The index of an event's UTC day."""
+    return F.concat(F.lit(prefix), utc_day(ts))
+
+
 def log_documents(events: DataFrame, prefix: str = "container-logs-") -> DataFrame:
     """One search document per event in a daily index; the id is file path + offset."""
     return events.select(
-        F.concat(F.lit(prefix), utc_day(F.col("ts"))).alias("_index"),
+        daily_index(F.col("ts"), prefix).alias("_index"),
         F.concat_ws("+", F.col("log_file_path"), F.col("log_offset").cast("string")).alias("_id"),
         event_json(include_input=True).alias("_source"),
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from changeloom.operators.cdc import dedup_records
@@ -22,19 +22,25 @@ _MESSAGES = "m array<struct<schema:struct<type:string>,payload:string>>"
 
 TOTAL_CAP = 10000
 
+TOMBSTONE, MALFORMED = "tombstone", "not a schema-and-payload JSON object"
+
 
 def _is_object(text: Column) -> Column:
     return F.coalesce(F.startswith(F.ltrim(text), F.lit("{")), F.lit(False))
 
 
 def record_documents(records: DataFrame, index: Column | None = None) -> DataFrame:
-    """One row per distinct (topic, partition, offset): its document, or why it has none.
+    """One row per distinct (topic, partition, offset): its document, or why it has none; see ``record_rows``."""
+    return dedup_records(record_rows(records, index))
+
+
+def record_rows(records: DataFrame, index: Column | None = None) -> DataFrame:
+    """The document of each record, or why it has none. Works on a stream as on a batch.
 
     Columns: topic, partition, offset, ``_index``, ``_id``, ``_source``, ``rejected``
     (null for documents). A record is valid when its value is exactly one JSON
     object, in valid UTF-8, with an object ``schema`` and an object ``payload``.
-    Tombstones and malformed values are reported, never raised. Values are parsed
-    first, so that only payloads are shuffled to find copies.
+    Tombstones and malformed values are reported, never raised.
     """
     raw = F.col("value").cast("string")
     listed = F.concat(F.lit('{"m":['), F.when(F.is_valid_utf8(raw), raw), F.lit("]}"))
@@ -44,16 +50,35 @@ def record_documents(records: DataFrame, index: Column | None = None) -> DataFra
     )
     only = F.when(F.size("m") == 1, F.get("m", F.lit(0)))
     ok = only["schema"].isNotNull() & _is_object(only["payload"])
-    reason = F.when(F.col("empty"), F.lit("tombstone")).when(
-        ~F.coalesce(ok, F.lit(False)), F.lit("not a schema-and-payload JSON object"))
-    slim = parsed.select("topic", "partition", "offset", F.when(ok, only["payload"]).alias("_source"), reason.alias("rejected"))
+    reason = F.when(F.col("empty"), F.lit(TOMBSTONE)).when(
+        ~F.coalesce(ok, F.lit(False)), F.lit(MALFORMED))
     doc_id = F.concat_ws("+", F.col("topic"), F.col("partition").cast("string"), F.col("offset").cast("string"))
-    return dedup_records(slim).select(
+    return parsed.select(
         "topic", "partition", "offset", (index if index is not None else F.col("topic")).alias("_index"),
-        doc_id.alias("_id"), "_source", "rejected",
+        doc_id.alias("_id"), F.when(ok, only["payload"]).alias("_source"), reason.alias("rejected"),
     )
 
 
+COUNTS = "topic string, documents long, tombstones long, malformed long"
+
+
+def counted(rows: DataFrame, topics: list[str]) -> tuple[DataFrame, Observation]:
+    """``record_rows`` rows that count themselves per topic while they are written; see ``counts``."""
+    seen = Observation()
+    kinds = {"documents": F.col("rejected").isNull(), "tombstones": F.col("rejected") == TOMBSTONE,
+             "malformed": F.col("rejected") == MALFORMED}
+    metrics = [F.count_if((F.col("topic") == topic) & is_kind).alias(f"{kind} {topic}")
+               for topic in topics for kind, is_kind in kinds.items()]
+    return rows.observe(seen, *metrics), seen
+
+
+def counts(spark: SparkSession, seen: Observation, topics: list[str]) -> DataFrame:
+    """Documents, tombstones and malformed records of each topic, once the counted rows were written."""
+    found = seen.get
+    rows = [(topic, *[found[f"{kind} {topic}"] for kind in ("documents", "tombstones", "malformed")]) for topic in topics]
+    return spark.createDataFrame(rows, COUNTS)
+
+
 def documents(rows: DataFrame) -> DataFrame:
     """The documents among ``record_documents`` rows."""
     return rows.where(F.col("rejected").isNull()).select("_index", "_id", "_source")

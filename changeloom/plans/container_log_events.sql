@@ -24,17 +24,18 @@ WITH l AS (
 ), e AS (
   SELECT *, coalesce(ok0 AND ts IS NOT NULL, false) AS ok, coalesce(partial0, false) AS partial FROM q
 ), s AS (
-  SELECT *,
-    coalesce(sum(nbytes) OVER w, 0) AS log_offset,
-    greatest(coalesce(max(CASE WHEN ok AND NOT partial THEN line_no END) OVER w, 0),
-             coalesce(max(CASE WHEN NOT ok THEN line_no END) OVER w, 0)) + 1 AS event_start
+  SELECT *, coalesce(sum(nbytes) OVER (PARTITION BY path ORDER BY line_no
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS log_offset
   FROM e
-  WINDOW w AS (PARTITION BY path ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+), u AS (
+  SELECT *, coalesce(max(CASE WHEN NOT partial THEN line_no END) OVER (
+      PARTITION BY path, stream ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS after
+  FROM s WHERE ok AND stream IS NOT NULL
 ), g AS (
-  SELECT path, event_start, arg_min(ts, line_no) AS ts, string_agg(piece, '' ORDER BY line_no) AS message,
-         arg_min(stream, line_no) AS stream, arg_min(log_offset, line_no) AS log_offset, arg_min(host, line_no) AS host,
+  SELECT path, stream, after, arg_min(ts, line_no) AS ts, string_agg(piece, '' ORDER BY line_no) AS message,
+         arg_min(log_offset, line_no) AS log_offset, arg_min(host, line_no) AS host, min(line_no) AS line_no,
          arg_max(partial, line_no) AS open
-  FROM s WHERE ok GROUP BY path, event_start
+  FROM u GROUP BY path, stream, after
 )
-SELECT ts, message, stream, CAST(log_offset AS BIGINT) AS log_offset, path AS log_file_path, host, event_start AS line_no
+SELECT ts, message, stream, CAST(log_offset AS BIGINT) AS log_offset, path AS log_file_path, host, line_no
 FROM g WHERE NOT open

@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changeloom.operators import cdc, rules
+from changeloom.operators import cdc, history, rules
 from changeloom.operators.features import fit_features, feature_array
 from changeloom.plans import churn_jobs, metric_jobs
 from changeloom.schemas import CHURN_TOPIC, CUSTOMER, IDENTITY, IDENTITY_TOPIC
 from changeloom.session import fresh_path
-from changeloom.sources.files import parquet_stream, table_stream
-from changeloom.streaming import alerts, changes
+from changeloom.sources.files import parquet_stream, table, table_stream
+from changeloom.streaming import alerts, bootstrap, changes, index, logs
 
 RUN_ONCE = {"availableNow": True}
 
@@ -80,6 +80,51 @@ def identity_current_state(spark: SparkSession, folder: str) -> DataFrame:
     return _state(spark, folder, IDENTITY, IDENTITY_TOPIC).withColumn("id", F.col("id").cast("bigint"))
 
 
+def stream_change_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Search documents of both change topics, indexed while the topics grow."""
+    root, ck = fresh_path(spark, "change_index"), fresh_path(spark, "checkpoints")
+    _run(index.index_records(_records(spark, folder), [CHURN_TOPIC, IDENTITY_TOPIC], root, ck, RUN_ONCE))
+    return index.read_index(spark, root)
+
+
+def customer_table_bootstrap(spark: SparkSession, folder: str, chunk_rows: int = 2000) -> DataFrame:
+    """A live copy of the customer table, started from a snapshot in chunks while changes are applied.
+
+    The table at a log position is what the changes up to it leave. Chunk reads
+    are spread over the whole log, each later than the one before.
+    """
+    root, ck = fresh_path(spark, "customer_copy"), fresh_path(spark, "checkpoints")
+    log = history.decoded_changes(table(spark, folder, "change_records"), CUSTOMER, CHURN_TOPIC)
+    log.withColumnsRenamed({"lsn": "last_lsn", "op": "last_op"}).drop("source_ts").write.parquet(f"{root}/log")
+    log = spark.read.parquet(f"{root}/log")
+    key = CUSTOMER.key
+    ranges = bootstrap.plan_chunks(spark, root, lambda: log.where(F.col(key).isNotNull()), key, chunk_rows)
+    shares = [(i + 1) / (len(ranges) + 1) for i in range(len(ranges))]
+    positions = log.agg(F.percentile_approx("last_lsn", shares)).first()[0]
+    if positions is None:
+        return log.drop("last_op")
+    query = changes.stream_state(_records(spark, folder), CUSTOMER, CHURN_TOPIC, f"{root}/rows", ck, RUN_ONCE, positions[0])
+
+    def read(number: int, bounds: tuple) -> DataFrame:
+        seen = log.where(bootstrap.in_range(F.col(key), bounds) & (F.col("last_lsn") <= positions[number]))
+        return cdc.current_state(cdc.merge_latest(seen, CUSTOMER))
+
+    bootstrap.copy_chunks(spark, root, ranges, read)
+    _run(query)
+    return cdc.current_state(changes.read_state(spark, f"{root}/rows", CUSTOMER)).drop("last_op")
+
+
+LINE_SCHEMA = "host string, path string, line_no long, line string"
+
+
+def stream_log_shipping(spark: SparkSession, folder: str) -> DataFrame:
+    """Container log events shipped to their daily index from lines read as a stream."""
+    lines = parquet_stream(spark, folder, "log_lines", T._parse_datatype_string(LINE_SCHEMA))
+    out, ck = fresh_path(spark, "shipped_logs"), fresh_path(spark, "checkpoints")
+    _run(logs.ship_logs(lines, out, ck, RUN_ONCE))
+    return spark.read.parquet(out).drop("batch_id")
+
+
 SEED_ROWS = 10
 
 

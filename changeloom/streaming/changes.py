@@ -149,12 +149,17 @@ def compact_state(spark: SparkSession, root: str, target: str, layout: RowLayout
 
 
 def stream_state(records: DataFrame, layout: RowLayout, topic: str, root: str, checkpoint: str,
-                 trigger: dict | None = None) -> StreamingQuery:
-    """Upsert a change stream into a keyed table of each key's latest row."""
+                 trigger: dict | None = None, after: int | None = None) -> StreamingQuery:
+    """Upsert a change stream into a keyed table of each key's latest row.
+
+    With ``after``, only changes beyond that log position are applied.
+    """
     parsed = cdc.valid_changes(cdc.for_topics(records, topic), layout)
     rows = parsed.select(
         *cdc.row_columns(layout),
         F.col("env.payload.source.lsn").alias("last_lsn"),
         F.col("env.payload.op").alias("last_op"),
     )
+    if after is not None:
+        rows = rows.where(F.col("last_lsn") > after)
     return start(rows, lambda df, batch_id: write_batch(cdc.merge_latest(df, layout), root, batch_id), checkpoint, trigger)

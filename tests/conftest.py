@@ -6,7 +6,6 @@ The folder holding sf0.001, sf0.01 and sf0.1 comes from ``TEST_DATA_DIR``.
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
@@ -19,10 +18,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores=8, shuffle_partitions=8, app="changeloom-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    yield session
+    yield local_session(cores=8, shuffle_partitions=8, app="changeloom-tests")
 
 
 @pytest.fixture(scope="session")
