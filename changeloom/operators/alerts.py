@@ -18,19 +18,13 @@ from pyspark.sql import functions as F
 from changeloom.operators.metrics import Grid, label
 
 
-def hold(hits: DataFrame, keys: list[str], grid: Grid, hold_s: int | Column, value: str = "value",
-         open_runs: DataFrame | None = None) -> DataFrame:
+def hold(hits: DataFrame, keys: list[str], grid: Grid, hold_s: int | Column, value: str = "value") -> DataFrame:
     """Alert states for hits (keys, ``k``, value): pending, firing and resolved rows.
 
     Columns: keys, ``k``, ``eval_ts``, ``state``, ``active_since``, ``value``
     (null for resolved). A resolved row is only emitted for an instant on the
-    grid. ``hold_s`` may be a column of the keys. ``open_runs`` (keys, ``k``,
-    ``since``) are the runs still open at the instant before the grid; they
-    go on, or are resolved, but give no rows of their own.
+    grid. ``hold_s`` may be a column of the keys.
     """
-    hits = hits.withColumn("since", F.lit(None).cast("long"))
-    if open_runs is not None:
-        hits = hits.unionByName(open_runs.select(*keys, "k", "since"), allowMissingColumns=True)
     hold_for = hold_s if isinstance(hold_s, Column) else F.lit(hold_s)
     w = Window.partitionBy(*keys).orderBy("k")
     prev = F.lag("k").over(w)
@@ -39,7 +33,7 @@ def hold(hits: DataFrame, keys: list[str], grid: Grid, hold_s: int | Column, val
         "_last", nxt.isNull() | (nxt - F.col("k") != 1)
     )
     runs = starts.withColumn(
-        "_start", F.max(F.when(F.col("_new"), F.coalesce("since", "k"))).over(w.rowsBetween(Window.unboundedPreceding, 0))
+        "_start", F.max(F.when(F.col("_new"), F.col("k"))).over(w.rowsBetween(Window.unboundedPreceding, 0))
     )
     held = (F.col("k") - F.col("_start")) * F.lit(grid.step_s) >= hold_for
     active = runs.select(
@@ -49,7 +43,6 @@ def hold(hits: DataFrame, keys: list[str], grid: Grid, hold_s: int | Column, val
         grid.ts(F.col("_start")).alias("active_since"),
         F.col(value).cast("double").alias("value"),
         F.col("_last"),
-        "since",
     )
     resolved = active.where(F.col("_last") & (F.col("state") == "firing")).select(
         *keys,
@@ -58,7 +51,7 @@ def hold(hits: DataFrame, keys: list[str], grid: Grid, hold_s: int | Column, val
         "active_since",
         F.lit(None).cast("double").alias("value"),
     ).where(F.col("k") <= grid.last_k())
-    out = active.where(F.col("since").isNull()).drop("_last", "since").unionByName(resolved)
+    out = active.drop("_last").unionByName(resolved)
     return out.withColumn("eval_ts", grid.ts(F.col("k")))
 
 
@@ -66,14 +59,18 @@ def value_text(v: Column) -> Column:
     """Shortest decimal text of a double: integers without a fraction, '' for null."""
     integral = (v == F.floor(v)) & (F.abs(v) < F.lit(1e15))
     as_text = v.cast("string")
-    plain = F.regexp_replace(
-        F.regexp_replace(v.try_cast("decimal(38,18)").cast("string"), r"0+$", ""), r"\.$", ""
-    )
+    # 1.25E-7: the digits without their point, which belongs behind digit 1 + exponent
+    digits = F.rtrim(F.replace(F.regexp_extract(as_text, r"([0-9.]+)E", 1), F.lit("."), F.lit("")), F.lit("0"))
+    whole = F.regexp_extract(as_text, r"E(-?[0-9]+)$", 1).try_cast("int") + 1
+    shifted = F.when(whole <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -whole), digits)).when(
+        F.length(digits) <= whole, F.rpad(digits, whole, F.lit("0"))
+    ).otherwise(F.concat(F.left(digits, whole), F.lit("."), F.substring(digits, whole + 1, F.length(digits))))
+    plain = F.concat(F.when(v < 0, F.lit("-")).otherwise(F.lit("")), shifted)
     return (
         F.when(v.isNull(), F.lit(""))
         .when(F.isnan(v), F.lit("NaN"))
         .when(integral, v.cast("bigint").cast("string"))
-        .when(F.contains(as_text, F.lit("E")), F.coalesce(plain, as_text))
+        .when(F.contains(as_text, F.lit("E")), plain)
         .otherwise(as_text)
     )
 
@@ -95,6 +92,12 @@ def render(text: str, value: str = "value", labels: str = "labels") -> Column:
     return F.concat(*parts) if parts else F.lit("")
 
 
+def fired(states: DataFrame) -> DataFrame:
+    """Each run of an alert that fired: rule, series, labels and fired_at, its first firing instant."""
+    firing = states.where(F.col("state") == "firing")
+    return firing.groupBy("rule", "series", "labels", "active_since").agg(F.min("eval_ts").alias("fired_at")).drop("active_since")
+
+
 def digest(alerts: DataFrame) -> DataFrame:
     """One notification per instant from firing and resolved alerts.
 

@@ -121,22 +121,31 @@ def normalize(raw: DataFrame, rules: tuple[NamingRule, ...] = NAMING_RULES) -> D
     """Name, type and labels of each raw attribute sample by the first matching rule.
 
     Columns: pod, ts, name, type, labels (canonical text, plus ``pod``), value,
-    rule (its position). Unmatched paths and NaN values are dropped. Each path is
-    tested once per rule at most; then only its own rule's captures are read.
+    rule (its position). Unmatched paths and NaN values are dropped. A series is
+    named once, however many samples it has: its path is tested once per rule at most,
+    then only its own rule's captures are read.
     """
+    samples = raw.where(~F.isnan("value"))
+    named = _named_series(samples.select("pod", "path").distinct(), rules).withColumnRenamed("pod", "of_pod")
+    found = samples.join(named, F.col("pod").eqNullSafe(F.col("of_pod")) & (samples["path"] == named["path"]))
+    return found.select("pod", "ts", "name", "type", "labels", "value", "rule")
+
+
+def _named_series(series: DataFrame, rules: tuple[NamingRule, ...]) -> DataFrame:
+    """Name, type, labels and rule of each series (pod, path) that a rule matches."""
     path = F.col("path")
     whole = {r: f"^(?:{r.pattern})$" for r in rules}
     first = reduce(lambda c, at: c.when(path.rlike(whole[at[1]]), F.lit(at[0])), enumerate(rules), F.when(F.lit(False), None))
-    matched = raw.where(~F.isnan("value")).select("pod", "ts", "value", "path", once(first).alias("rule"))
+    matched = series.select("pod", "path", once(first).alias("rule"))
     sizes = {r: re.compile(r.pattern).groups + 1 for r in rules}
     captures = _by_rule(rules, lambda r: F.array(*[F.regexp_extract(path, whole[r], i) for i in range(sizes[r])]))
-    read = matched.where(F.col("rule").isNotNull()).select("pod", "ts", "value", "rule", once(captures).alias("g"))
+    read = matched.where(F.col("rule").isNotNull()).select("pod", "path", "rule", once(captures).alias("g"))
     groups = [F.get("g", F.lit(i)) for i in range(max(sizes.values()))]
     named = read.select(
-        "pod", "ts", "value", "rule",
+        "pod", "path", "rule",
         F.lower(safe_name(_by_rule(rules, lambda r: template(r.name, groups)))).alias("name"),
         _by_rule(rules, lambda r: F.lit(r.type.lower())).alias("type"),
         once(_by_rule(rules, lambda r: _labels(r, groups))).alias("lbl"),
     )
     with_pod = F.map_concat(F.map_filter("lbl", lambda k, v: k != F.lit("pod")), F.create_map(F.lit("pod"), F.col("pod")))
-    return named.select("pod", "ts", "name", "type", render_labels(with_pod).alias("labels"), "value", "rule")
+    return named.select("pod", "path", "name", "type", render_labels(with_pod).alias("labels"), "rule")

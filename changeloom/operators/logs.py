@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from changeloom.functions.scan import blocked_prefix
 from changeloom.functions.times import rfc3339, utc_day
+from changeloom.operators.metrics import label
 
 _JSON_LINE = T.StructType(
     [T.StructField("log", T.StringType()), T.StructField("stream", T.StringType()), T.StructField("time", T.StringType())]
@@ -155,3 +156,29 @@ def forward_events(events: DataFrame, topic: str, partitions: int) -> DataFrame:
         part.alias("partition"),
         event_json(include_input=False).alias("value"),
     )
+
+
+#: Pod and namespace in a log file's name, <pod>_<namespace>_<container>-<id>.log.
+_FILE_NAME = r"([^/_]+)_([^/_]+)_[^/]*\.log$"
+
+
+def before_alerts(fired: DataFrame, events: DataFrame, minutes: int = 15) -> DataFrame:
+    """The log events of an alert's pod in the ``minutes`` up to the alert.
+
+    ``fired`` has rule, series, labels and fired_at; alerts without a pod give
+    nothing. Events and alerts meet by pod and time slot, so a pod with a
+    long log is spread over many tasks.
+    """
+    slot_s = minutes * 60
+    either = lambda a, b: F.when(label(a) != "", label(a)).otherwise(label(b))
+    slot = F.floor(F.unix_seconds("fired_at") / slot_s)
+    alerts = fired.select("rule", "series", "fired_at", either("__meta_kubernetes_pod_name", "kubernetes_pod_name").alias("pod"),
+                          either("__meta_kubernetes_namespace", "namespace").alias("namespace"),
+                          F.explode(F.array(slot - 1, slot)).alias("slot")).where("pod != ''")
+    logged = events.select("log_file_path", "log_offset", F.col("ts").alias("event_ts"), "stream", "message",
+                           F.regexp_extract("log_file_path", _FILE_NAME, 1).alias("pod"),
+                           F.regexp_extract("log_file_path", _FILE_NAME, 2).alias("namespace"),
+                           F.floor(F.unix_seconds("ts") / slot_s).alias("slot"))
+    age = F.unix_micros("fired_at") - F.unix_micros("event_ts")
+    near = logged.join(alerts, ["pod", "namespace", "slot"]).where((age >= 0) & (age < slot_s * 1_000_000))
+    return near.select("rule", "series", "fired_at", "log_file_path", "log_offset", "event_ts", "stream", "message")

@@ -120,10 +120,13 @@ def select(samples: DataFrame, name: str | None = None, matchers: tuple[Matcher,
 
 def threshold(df: DataFrame, op: str, bound: Column | float, value: str = "value") -> DataFrame:
     """Rows whose value passes ``op`` against ``bound``; NaN never passes."""
-    v = F.col(value)
+    return df.where(beyond(F.col(value), op, bound))
+
+
+def beyond(v: Column, op: str, bound: Column | float) -> Column:
+    """Whether a value passes ``op`` against ``bound``; NaN never does."""
     b = bound if isinstance(bound, Column) else F.lit(float(bound))
-    cond = {">": v > b, "<": v < b, ">=": v >= b, "<=": v <= b, "==": v == b, "!=": v != b}[op]
-    return df.where(~F.isnan(v) & cond)
+    return ~F.isnan(v) & {">": v > b, "<": v < b, ">=": v >= b, "<=": v <= b, "==": v == b, "!=": v != b}[op]
 
 
 # ---------------------------------------------------------------- relabelling
@@ -364,6 +367,24 @@ def counter_increase(samples: DataFrame, keys: tuple[str, ...] = ("name", "label
     )
 
 
+def fill_forecast(samples: DataFrame, window_s: int = 3600) -> DataFrame:
+    """When each series of free bytes reaches zero at the rate of its last hour (``window_s``).
+
+    The rate is the slope of the least-squares line through the samples of the
+    window that ends at the series' own latest sample. Repeated samples count
+    once, values that are not finite not at all; series with one sample in the
+    window are left out. ``hours_left`` is null while the volume doesn't fill.
+    """
+    finite = samples.where(F.abs("value") < F.lit(float("inf"))).dropDuplicates(["name", "labels", "ts"])
+    ends = finite.groupBy("name", "labels").agg(F.max("ts").alias("latest_ts"), F.max_by("value", "ts").alias("free_bytes"))
+    behind = (F.unix_micros("latest_ts") - F.unix_micros("ts")) / F.lit(1e6)
+    recent = finite.join(ends, ["name", "labels"]).where(behind < window_s)
+    lines = recent.groupBy("name", "labels", "latest_ts", "free_bytes").agg(
+        F.regr_slope("value", -behind / 3600).alias("bytes_per_hour"), F.count("*").alias("n"))
+    left = F.when(F.col("bytes_per_hour") <= -1, F.col("free_bytes") / -F.col("bytes_per_hour"))
+    return lines.where("n > 1").select(series_text().alias("series"), "latest_ts", "free_bytes", "bytes_per_hour", left.alias("hours_left"))
+
+
 def value_changes(samples: DataFrame, grid: Grid, range_s: int = 600, keys: tuple[str, ...] = ("name", "labels"),
                   block_s: int = 3600) -> DataFrame:
     """Value changes per series between adjacent samples both inside ``(t - range, t]``.

@@ -49,8 +49,8 @@ def with_label(df: DataFrame, labels: list[str], label: str = "Churn") -> DataFr
     )
 
 
-#: Partitions of the training rows; bootstrap samples are drawn for each.
-TRAIN_PARTITIONS = 64
+#: Training rows in a partition, about; bootstrap samples are drawn for each partition.
+PARTITION_ROWS = 1 << 16
 
 
 def train_forest(
@@ -61,13 +61,15 @@ def train_forest(
     max_bins: int = 100,
     max_depth: int = 5,
     seed: int = 42,
+    partition_rows: int = PARTITION_ROWS,
 ) -> PipelineModel:
     """Fit the forest on encoded training rows and return the whole scoring model.
 
     ``train`` must hold rows with a label index and all numbers present. A
     category with more levels than ``max_bins`` is an error. Rows are dealt
-    out by customer id and sorted, so that the fitted trees depend neither on
-    the number of cores nor on how the input was partitioned. Every split
+    out by customer id, ``partition_rows`` to a partition, and sorted, so that the
+    fitted trees depend neither on the number of cores nor on how the input was
+    partitioned. Every split
     considers all features: churn is carried by a few strong columns
     (contract, tenure, internet service), which a random feature subset per
     split often misses in a shallow tree.
@@ -89,7 +91,7 @@ def train_forest(
         featureSubsetStrategy="all",
         seed=seed,
     )
-    dealt = train.repartition(TRAIN_PARTITIONS, "customerID")
+    dealt = train.repartition(max(1, -(-train.count() // partition_rows)), "customerID")
     encoded = features.transform(dealt.sortWithinPartitions("customerID", F.xxhash64(*train.columns)))
     fitted = forest.fit(encoded)
     namer = IndexToString(inputCol=PREDICTED_INDEX, outputCol=PREDICTED_LABEL, labels=labels)

@@ -94,6 +94,19 @@ class Threshold:
         return as_hits(metrics.threshold(vec, self.op, self.bound))
 
 
+def beyond_bounds(rules: list[AlertRule], instants: DataFrame) -> DataFrame:
+    """Hits of all rules with a ``Threshold`` condition, in one pass over the summaries of all series."""
+    found = []
+    for rule in rules:
+        c = rule.condition
+        value = F.col("latest_number" if c.skip_nan else "latest")
+        fits = reduce(Column.__and__, [m.column() for m in c.matchers], F.col("name") == c.metric)
+        found.append(F.when(fits & metrics.beyond(value, c.op, c.bound), F.struct(F.lit(rule.name).alias("rule"), value.alias("value"))))
+    read = instants.where(F.col("name").isin(sorted({rule.condition.metric for rule in rules})))
+    hits = read.select("name", "labels", "k", F.explode(F.array_compact(F.array(*found))).alias("hit"))
+    return hits.select("hit.rule", metrics.series_text().alias("series"), "labels", "k", F.col("hit.value").cast("double").alias("value"))
+
+
 def gauge_above(name: str, bound: float, matchers=()) -> Threshold:
     return Threshold(name, ">", float(bound), tuple(matchers))
 
@@ -340,23 +353,35 @@ RULE_METRICS = (
 )
 
 
-def evaluate(rules: tuple[AlertRule, ...], ctx: Context, open_runs: DataFrame | None = None) -> DataFrame:
-    """Alert states of rules, with severity and rendered texts.
+def find_hits(rules: tuple[AlertRule, ...], ctx: Context) -> DataFrame:
+    """Where the rules' conditions hold: rule, series, labels, k and value."""
+    bounded = [r for r in rules if isinstance(r.condition, Threshold)] if ctx.instants is not None else []
+    hits = [r.condition(ctx).select(F.lit(r.name).alias("rule"), "series", "labels", "k", "value") for r in rules if r not in bounded]
+    if bounded:
+        hits.append(beyond_bounds(bounded, ctx.instants))
+    return reduce(DataFrame.unionByName, hits)
 
-    All hits go through one ``hold``, so the whole set costs one shuffle beyond
-    those of the conditions. ``open_runs`` (rule, series, labels, k, since) go on.
-    """
-    hits = reduce(DataFrame.unionByName, [
-        r.condition(ctx).select(F.lit(r.name).alias("rule"), "series", "labels", "k", "value") for r in rules
-    ])
 
-    def by_rule(column: Callable[[AlertRule], Column]) -> Column:
-        return reduce(lambda c, r: c.when(F.col("rule") == r.name, column(r)), rules, F.when(F.lit(False), None))
+def by_rule(rules: tuple[AlertRule, ...], column: Callable[[AlertRule], Column]) -> Column:
+    """A column that depends on the row's rule."""
+    return reduce(lambda c, r: c.when(F.col("rule") == r.name, column(r)), rules, F.when(F.lit(False), None))
+
 
-    states = alerts.hold(hits, ["rule", "series", "labels"], ctx.grid, by_rule(lambda r: F.lit(r.hold_s)), open_runs=open_runs)
+def with_texts(rules: tuple[AlertRule, ...], states: DataFrame) -> DataFrame:
+    """Alert states with severity and rendered texts."""
     return states.select(
         "rule", "series", "labels", "k", "eval_ts", "state", "active_since", "value",
-        by_rule(lambda r: F.lit(r.severity)).alias("severity"),
-        by_rule(lambda r: alerts.render(r.summary)).alias("summary"),
-        by_rule(lambda r: alerts.render(r.description)).alias("description"),
+        by_rule(rules, lambda r: F.lit(r.severity)).alias("severity"),
+        by_rule(rules, lambda r: alerts.render(r.summary)).alias("summary"),
+        by_rule(rules, lambda r: alerts.render(r.description)).alias("description"),
     )
+
+
+def evaluate(rules: tuple[AlertRule, ...], ctx: Context) -> DataFrame:
+    """Alert states of rules, with severity and rendered texts.
+
+    All hits go through one ``hold``, so the whole set costs one shuffle beyond
+    those of the conditions.
+    """
+    hold_s = by_rule(rules, lambda r: F.lit(r.hold_s))
+    return with_texts(rules, alerts.hold(find_hits(rules, ctx), ["rule", "series", "labels"], ctx.grid, hold_s))

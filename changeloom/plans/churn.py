@@ -16,7 +16,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeloom.functions.scan import blocked_prefix
@@ -174,6 +174,51 @@ def risk_movement(changes: DataFrame, model: PipelineModel, layout: RowLayout =
     return moved.withColumn("risk_change", F.col("risk_now") - F.col("risk_first"))
 
 
+def _folded(column: str | Column) -> Column:
+    return F.lower(F.trim(column))
+
+
+def _with_risk(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Add the chance of class Yes as ``risk``; null where a charge is missing."""
+    return score(model, rows).withColumn("risk", F.get(F.col("probability"), F.lit(class_labels(model).index("Yes"))))
+
+
+def revenue_at_risk(changes: DataFrame, model: PipelineModel, layout: RowLayout = CUSTOMER) -> DataFrame:
+    """Monthly charges of present customers and what of them their churn risk puts at stake, per contract type.
+
+    ``changes`` comes from ``history.decoded_changes``. Customers that have
+    churned are left out. Contracts are compared without case and outer spaces;
+    null is a type of its own.
+    """
+    image = F.struct("op", *[n for n in layout.names if n != layout.key])
+    latest = changes.groupBy(layout.key).agg(F.max_by(image, F.col("lsn")).alias("last")).select(layout.key, "last.*")
+    present = latest.where((F.col("op") != "d") & ~F.coalesce(_folded("Churn") == "yes", F.lit(False)))
+    charge = F.col("MonthlyCharges").cast("long")
+    return _with_risk(model, present).groupBy(_folded("Contract").alias("contract")).agg(
+        F.count("*").alias("customers"), F.coalesce(F.sum(charge), F.lit(0)).alias("monthly_charges"),
+        F.coalesce(F.sum(F.col("risk") * charge), F.lit(0.0)).alias("expected_loss"),
+        F.count_if(F.col("risk").isNull()).alias("unscored"))
+
+
+def churn_outcomes(changes: DataFrame, model: PipelineModel, layout: RowLayout = CUSTOMER) -> DataFrame:
+    """How many customers of each band of first risk churned later.
+
+    ``changes`` comes from ``history.decoded_changes``. Followed are the
+    customers whose first change has a row that had not churned. Bands are tenths
+    of the risk, 0 to 9; customers without a risk have the band null.
+    """
+    image = F.struct("op", *[n for n in layout.names if n != layout.key])
+    churned = (F.col("op") != "d") & (_folded("Churn") == "yes")
+    followed = changes.groupBy(layout.key).agg(F.min_by(image, F.col("lsn")).alias("first"),
+                                               F.coalesce(F.max(churned), F.lit(False)).alias("churned_later"))
+    followed = followed.select(layout.key, "churned_later", "first.*").where((F.col("op") != "d") & (_folded("Churn") == "no"))
+    tenths = F.array(*[F.lit(i / 10) for i in range(1, 10)])
+    band = F.when(F.col("risk").isNotNull(), F.size(F.filter(tenths, lambda t: t <= F.col("risk"))))
+    return _with_risk(model, followed).groupBy(band.alias("risk_band")).agg(
+        F.count("*").alias("customers"), F.count_if("churned_later").alias("churned"), F.avg("risk").alias("mean_risk"),
+        F.avg(F.col("churned_later").cast("int")).alias("churned_share"))
+
+
 def same_scores(a: PipelineModel, b: PipelineModel, df: DataFrame) -> bool:
     """True when two models give exactly the same class probabilities on every row."""
     return compare_models(a, b, df).where(~F.col("same_prediction") | (F.col("prob_saved") != F.col("prob_loaded"))).isEmpty()

@@ -184,6 +184,18 @@ def churn_risk_movement(spark: SparkSession, folder: str) -> DataFrame:
     return churn.risk_movement(changes, saved_model(spark, folder))
 
 
+def revenue_at_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue that the present customers' churn risk puts at stake, per contract type."""
+    changes = history.decoded_changes(table(spark, folder, "change_records"), CUSTOMER, CHURN_TOPIC)
+    return churn.revenue_at_risk(changes, saved_model(spark, folder))
+
+
+def churn_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Of the customers once rated at a given risk, how many churned later."""
+    changes = history.decoded_changes(table(spark, folder, "change_records"), CUSTOMER, CHURN_TOPIC)
+    return churn.churn_outcomes(changes, saved_model(spark, folder))
+
+
 def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
     """How far each model feature of the newer export has moved from the training export."""
     amounts = list(CHURN_FEATURES.numeric)

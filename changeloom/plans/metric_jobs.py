@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeloom.operators import alerts, jmx, metrics, rules
+from changeloom.operators import alerts, jmx, logs, metrics, rules
 from changeloom.operators.metrics import Matcher, label
 from changeloom.session import fresh_path
 from changeloom.sources.files import table
@@ -254,6 +254,11 @@ def series_compare(spark: SparkSession, folder: str) -> DataFrame:
     return counts.select(g.ts(F.col("k")).alias("eval_ts"), "seen", "now")
 
 
+def volume_fill_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """When each storage volume will be full at its present rate."""
+    return metrics.fill_forecast(metrics.select(samples(spark, folder), "kubelet_volume_stats_available_bytes"))
+
+
 # ------------------------------------------------------------ alerts
 
 
@@ -410,3 +415,10 @@ def broker_gauge_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Gauge alerts of brokers, coordination service and bridge over fixed bounds."""
     out = rules.evaluate(tuple(rules.RULES_BY_NAME[n] for n in _GAUGE_RULES), _context(spark, folder))
     return out.select("rule", "series", "eval_ts", "state", "value")
+
+
+def alert_log_context(spark: SparkSession, folder: str) -> DataFrame:
+    """What each pod with a gauge or scrape alert logged in the 15 minutes before the alert fired."""
+    gauges = rules.evaluate(tuple(rules.RULES_BY_NAME[n] for n in _GAUGE_RULES), _context(spark, folder))
+    scrapes = rules.evaluate((rules.RULES_BY_NAME["ScrapeProblem"],), _context(spark, folder, pod_relabel_samples))
+    return logs.before_alerts(alerts.fired(gauges.unionByName(scrapes)), logs.log_events(table(spark, folder, "log_lines")))

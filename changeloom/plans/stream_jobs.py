@@ -162,7 +162,8 @@ def stream_alerts(spark: SparkSession, folder: str) -> DataFrame:
     scraped = metric_jobs.scraped_samples(raw.where(F.col("name").isin(list(rules.RULE_METRICS))))
     root, ck = fresh_path(spark, "stream_alerts"), fresh_path(spark, "checkpoints")
     first = datetime.fromisoformat(metric_jobs.GRID_START).replace(tzinfo=timezone.utc)
-    _run(alerts.stream_alert_states(scraped, root, ck, first, metric_jobs.STEP_S, trigger=RUN_ONCE))
+    _run(alerts.stream_hits(scraped, root, ck, first, metric_jobs.STEP_S, trigger=RUN_ONCE))
+    _run(alerts.stream_states(spark, root, fresh_path(spark, "checkpoints"), first, metric_jobs.STEP_S, trigger=RUN_ONCE))
     columns = ("rule string, series string, eval_ts timestamp, state string, active_since timestamp, value double, "
                "severity string, summary string, description string")
     if not changes.exists(spark, f"{root}/states"):

@@ -7,6 +7,9 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from changeloom.operators import alerts, metrics, rules
+from changeloom.session import fresh_path
+from changeloom.streaming import alerts as streamed
+from changeloom.streaming import changes
 from tests.helpers import T0, sample, samples_df
 
 STEP = 30
@@ -91,20 +94,32 @@ def test_the_rule_set_is_whole():
     assert {r.severity for r in rules.RULES} == {"warning", "major"}
 
 
-def test_hold_goes_on_from_open_runs(spark):
-    """Cutting the grid anywhere gives the same states as evaluating it at once."""
-    hits = spark.createDataFrame([("s", k, 5.0) for k in (0, 1, 2, 3, 6, 7)], "series string, k long, value double")
-
-    def until(last, first=0):
-        return metrics.Grid(START, STEP, F.timestamp_micros(F.lit(int((START.timestamp() + last * STEP) * 1e6))), first)
-
-    def found(df):
-        return sorted((r["k"], r["state"], r["active_since"]) for r in df.collect())
-
-    whole = found(alerts.hold(hits, ["series"], until(9), 40))
-    for cut in range(9):
-        before = alerts.hold(hits.where(F.col("k") <= cut), ["series"], until(cut), 40)
-        runs = before.where((F.col("k") == cut) & (F.col("state") != "resolved")).withColumn(
-            "since", ((F.unix_seconds("active_since") - F.lit(int(START.timestamp()))) / STEP).cast("long"))
-        after = alerts.hold(hits.where(F.col("k") > cut), ["series"], until(9, cut + 1), 40, open_runs=runs)
-        assert sorted(found(before) + found(after)) == whole
+def test_held_runs_go_on_in_the_next_micro_batch(spark):
+    """Following the hits in several runs gives the states of evaluating them at once."""
+    last = metrics.Grid(START, STEP, F.timestamp_micros(F.lit(int((START.timestamp() + 9 * STEP) * 1e6))))
+    hits = spark.createDataFrame([("s", k, 5.0) for k in (0, 1, 2, 3, 6, 7)] + [("t", k, 1.0) for k in (1, 2, 3, 4, 5)],
+                                 "series string, k long, value double")
+    rule = rules.AlertRule("r", None, 40, "warning", "s", "d")
+    whole = alerts.hold(hits, ["series"], last, 40)
+    root, checkpoint = fresh_path(spark, "test-hits"), fresh_path(spark, "test-ck")
+    grid, before = metrics.Grid(START, STEP, None), -1
+    for batch, cut in enumerate((1, 2, 6, 9)):
+        part = hits.where(F.col("k").between(before + 1, cut)).select(
+            F.lit("r").alias("rule"), "series", F.lit("").alias("labels"), "k", "value", F.lit(40).alias("hold_s"),
+            grid.ts(F.lit(before + 1)).alias("mark"))
+        changes.write_batch(part, f"{root}/hits/kind=hit", batch)
+        streamed.write_mark(spark, root, batch, grid, cut)
+        query = streamed.stream_states(spark, root, checkpoint, START, STEP, (rule,), {"availableNow": True})
+        query.awaitTermination()
+        assert query.exception() is None
+        before = cut
+    columns = ["series", "k", "state", "active_since", "value"]
+    found = spark.read.parquet(f"{root}/states").select(*columns)
+    assert sorted(map(str, found.collect())) == sorted(map(str, whole.select(*columns).collect()))
+
+
+def test_values_are_written_without_an_exponent(spark):
+    values = [1.2345678901234568e-05, 1.5e-19, 1e21, -1.25e16, 3.0, 0.1, float("nan"), None, 123456789012345680.0]
+    rows = spark.createDataFrame([(v,) for v in values], "v double").select(alerts.value_text(F.col("v")).alias("t")).collect()
+    assert [r.t for r in rows] == ["0.000012345678901234568", "0.00000000000000000015", "1" + "0" * 21, "-12500000000000000", "3",
+                                   "0.1", "NaN", "", "123456789012345680"]

@@ -13,7 +13,7 @@ from changeloom.schemas import CHURN_TOPIC, CUSTOMER
 from changeloom.session import fresh_path
 from changeloom.sources.files import record_file_stream, table
 from changeloom.streaming import changes
-from changeloom.streaming.alerts import stream_alert_states
+from changeloom.streaming.alerts import stream_hits, stream_states
 
 ONCE = {"availableNow": True}
 
@@ -96,10 +96,12 @@ def test_stream_alerts_equal_batch_up_to_the_last_closed_instant(spark, sf001):
     stream = spark.readStream.schema(samples.schema).option("maxFilesPerTrigger", 1).parquet(src)
     start = datetime(2026, 4, 6, tzinfo=timezone.utc)
     root, ck = fresh_path(spark, "test-alerts"), fresh_path(spark, "test-ck")
-    _run(stream_alert_states(stream, root, ck, start, trigger=ONCE))
-    horizon = spark.read.parquet(f"{root}/horizon")
-    assert horizon.count() > 1  # runs were carried from one micro-batch to the next
-    last_k = horizon.agg(F.max("k")).first()[0]
+    _run(stream_hits(stream, root, ck, start, trigger=ONCE))
+    marks = spark.read.parquet(f"{root}/hits/kind=mark")
+    assert marks.select("k").distinct().count() > 2  # runs are carried from one micro-batch to the next
+    last_k = marks.agg(F.max("k")).first()[0]
+    states_ck = fresh_path(spark, "test-ck")
+    _run(stream_states(spark, root, states_ck, start, trigger=ONCE))
     grid = metrics.Grid(start, 30, None)
     grid = metrics.Grid(start, 30, grid.ts(F.lit(last_k)))
     ctx = rules.Context(spark, None, grid, instants=rules.summaries(samples, grid))
