@@ -1,20 +1,17 @@
-"""Removal of passages that occur earlier in the corpus, by prefix-partitioned suffix trees.
+"""Removal of passages that occur earlier in the corpus, by sorted fingerprints of word windows.
 
-Every word starts a suffix of its document. A tree of all suffixes has an inner
-node for each repeated sequence; those at least WINDOW words deep are the
-repeats to remove. A longer repeat is covered by the windows inside it, so the
-tree is cut at that depth: a node there is one distinct window, named by a 96-bit
-fingerprint of its words.
+A repeated passage of WINDOW words or more is a run of windows that also start
+earlier. Windows are compared by a 96-bit fingerprint of their words.
 
 1. Anchors. Of all 8-word sequences in a window, the one with the least hash is
-   its anchor. Equal windows have equal anchors, so only suffixes around an anchor
-   that occurs twice can lead to a deep inner node; the others are left out.
-2. Prefix groups. The remaining suffixes are split by their first words. The
-   prefix is as long as it must be for a group to fit in memory: a suffix that
+   its anchor. Equal windows have equal anchors, so only windows around an anchor
+   that occurs twice can repeat; the others are left out.
+2. Prefix groups. The remaining windows are split by their first words. The
+   prefix is as long as it must be for a group to fit in memory: a window that
    starts with common words gets a longer one.
-3. Subtrees. A group sorts its suffixes and finds, for each node, the document in
-   which it comes first. Blocks learn for each of their nodes whether that is
-   theirs, and remove all other occurrences; runs of them are the maximal repeats.
+3. First places. A group sorts its fingerprints and finds the document in which each
+   window comes first. Blocks learn for each of their windows whether that is
+   theirs, and remove all other occurrences.
 """
 
 from __future__ import annotations
@@ -35,7 +32,7 @@ WINDOW = 20
 ANCHOR = 8
 #: Cells of the table of word frequencies that sets prefix lengths.
 CELLS = 1024
-#: Suffixes in a prefix group, about.
+#: Windows in a prefix group, about.
 GROUP = 1 << 19
 LONGEST_PREFIX = 6
 _LAST = np.iinfo(np.int64).max
@@ -93,7 +90,7 @@ def word_shares(docs: DataFrame, text: str) -> np.ndarray:
 
 
 def _groups(hashes: np.ndarray, starts: np.ndarray, shares: np.ndarray, parts: int) -> np.ndarray:
-    """The prefix group of each suffix: a hash of the shortest prefix that is expected to fit."""
+    """The prefix group of each window: a hash of the shortest prefix that is expected to fit."""
     cells = (hashes % np.uint64(CELLS)).astype(np.int64)
     expected, prefix = shares[cells[starts]], hashes[starts]
     for i in range(1, LONGEST_PREFIX):
@@ -106,8 +103,8 @@ def _groups(hashes: np.ndarray, starts: np.ndarray, shares: np.ndarray, parts: i
     return (mix(prefix, np.uint64(7)) % np.uint64(parts)).astype(np.int64)
 
 
-class _Nodes:
-    """The deep nodes that a block's suffixes lead to, in an order that every visit repeats."""
+class _Distinct:
+    """The distinct windows of a block that may repeat, in an order that every visit repeats."""
 
     def __init__(self, table: pa.Table, totals: dict[int, bytes], shares: np.ndarray, parts: int, window: int):
         hashes, self.bounds = _block_words(table)
@@ -158,20 +155,20 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", wind
             grams, anchor = _anchors(hashes, whole, window)
             yield b.send(block, *np.unique(b.shorten(grams[anchor]), return_counts=True), anchor_parts)
 
-    def send_suffixes(block: int, table: pa.Table, totals: dict[int, bytes]) -> Iterator[pa.RecordBatch]:
-        nodes = _Nodes(table, totals, shares, parts, window)
+    def send_windows(block: int, table: pa.Table, totals: dict[int, bytes]) -> Iterator[pa.RecordBatch]:
+        found = _Distinct(table, totals, shares, parts, window)
         ids = np.asarray(table["doc_id"].fill_null(_LAST))
-        doc = ids[np.searchsorted(nodes.bounds, nodes.first, "right") - 1]
-        at = np.searchsorted(nodes.group, np.arange(parts + 1))
+        doc = ids[np.searchsorted(found.bounds, found.first, "right") - 1]
+        at = np.searchsorted(found.group, np.arange(parts + 1))
         filled = np.flatnonzero(np.diff(at))
         cut = lambda x: pa.array([x[at[p]:at[p + 1]].tobytes() for p in filled], pa.binary())
         if len(filled):
             yield pa.RecordBatch.from_arrays(
-                [pa.array(filled.astype(np.int32)), pa.array(np.full(len(filled), block, np.int32)), cut(nodes.high),
-                 cut(nodes.low.astype(np.uint32)), cut(doc.astype(np.int64))],
+                [pa.array(filled.astype(np.int32)), pa.array(np.full(len(filled), block, np.int32)), cut(found.high),
+                 cut(found.low.astype(np.uint32)), cut(doc.astype(np.int64))],
                 names=["part", "block", "high", "low", "doc"])
 
-    def subtree(table: pa.Table) -> pa.Table:
+    def firsts_of(table: pa.Table) -> pa.Table:
         joined = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
         high, low, doc = joined("high", np.uint64), joined("low", np.uint32), joined("doc", np.int64)
         sizes = np.array([len(x) // 8 for x in table["high"].to_pylist()])
@@ -186,38 +183,38 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", wind
 
     def cut(block: int, table: pa.Table, back: dict[int, bytes]) -> Iterator[pa.RecordBatch]:
         anchors = {p: t for p, t in back.items() if p >= 0}
-        nodes = _Nodes(table, anchors, shares, parts, window)
-        at = np.searchsorted(nodes.group, np.arange(parts + 1))
-        owns = np.zeros(len(nodes.first), bool)
+        found = _Distinct(table, anchors, shares, parts, window)
+        at = np.searchsorted(found.group, np.arange(parts + 1))
+        owns = np.zeros(len(found.first), bool)
         for p, bits in back.items():
             if p < 0:
                 a, e = at[-1 - p], at[-p]
                 owns[a:e] = np.unpackbits(np.frombuffer(bits, np.uint8), count=e - a)
-        stays = np.zeros(len(nodes.order), bool)
-        stays[nodes.order[nodes.new]] = owns
-        cover = np.zeros(nodes.bounds[-1] + 1, np.int64)
-        gone = nodes.starts[~stays]
+        stays = np.zeros(len(found.order), bool)
+        stays[found.order[found.new]] = owns
+        cover = np.zeros(found.bounds[-1] + 1, np.int64)
+        gone = found.starts[~stays]
         cover[gone] += 1
         cover[gone + window] -= 1
         kept = np.cumsum(cover[:-1]) == 0
-        lost = np.diff(np.concatenate([[0], np.cumsum(~kept)])[nodes.bounds])
+        lost = np.diff(np.concatenate([[0], np.cumsum(~kept)])[found.bounds])
         texts, digests = [], []
         for i, value in enumerate(table["text"]):
             own = (value.as_py() or "").encode().split()
             if lost[i]:
-                own = compress(own, kept[nodes.bounds[i]:nodes.bounds[i + 1]].tolist())
+                own = compress(own, kept[found.bounds[i]:found.bounds[i + 1]].tolist())
             left = b" ".join(own)
             digests.append(hashlib.sha256(left).hexdigest())
             texts.append(left.decode() if with_text else None)
         yield pa.RecordBatch.from_arrays(
-            [table["doc_id"].combine_chunks(), pa.array(np.diff(nodes.bounds)), pa.array(lost.astype(np.int64)),
+            [table["doc_id"].combine_chunks(), pa.array(np.diff(found.bounds)), pa.array(lost.astype(np.int64)),
              pa.array(digests, pa.string()), pa.array(texts, pa.string())],
             names=["doc_id", "n_words", "n_removed", "kept_sha256", "text"])
 
     anchors = b.total(b.each_block(blocks, send_anchors, b.SENT_ROWS))
-    suffixes = b.each_block_with(blocks, anchors, n, send_suffixes,
+    windows = b.each_block_with(blocks, anchors, n, send_windows,
                                  "part int, block int, high binary, low binary, doc binary")
-    firsts = suffixes.groupBy("part").applyInArrow(subtree, b.BACK_ROWS)
+    firsts = windows.groupBy("part").applyInArrow(firsts_of, b.BACK_ROWS)
     back = anchors.unionByName(firsts.withColumn("part", -1 - F.col("part")))  # told apart by sign
     return b.each_block_with(blocks, back, n, cut,
                              "doc_id long, n_words long, n_removed long, kept_sha256 string, text string")
