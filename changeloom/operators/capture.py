@@ -1,7 +1,8 @@
 """Change capture from table versions, snapshot events, routing and encoding.
 
-Log tailing is replaced by a diff of two versions of a table: a full outer
-join on the key. Changes between the versions collapse to one event per key.
+Log tailing is replaced by a diff of two versions of a table. Only keys and row
+digests are compared; whole rows are read for the keys that differ. Changes between
+the versions collapse to one event per key.
 Events are structs (``before``/``after`` row images with lower-case field
 names) until they are rendered as JSON.
 """
@@ -47,15 +48,28 @@ def capture_events(old: DataFrame, new: DataFrame, layout: RowLayout) -> DataFra
     ``op``, and ``before``/``after`` wire images (null for ``c``/``d``).
     """
     key = layout.key
-    o = old.select(F.col(key), wire_image(layout).alias("before"))
-    n = new.select(F.col(key), wire_image(layout).alias("after"))
-    joined = o.join(n, key, "full_outer")
-    op = (
-        F.when(F.col("before").isNull(), F.lit("c"))
-        .when(F.col("after").isNull(), F.lit("d"))
-        .when(~F.col("before").eqNullSafe(F.col("after")), F.lit("u"))
-    )
-    return joined.select(key, op.alias("op"), "before", "after").where(F.col("op").isNotNull())
+    changed = changed_keys(old, new, layout)
+    image = wire_image(layout)
+    sides = old.select(key, image.alias("image"), F.lit(True).alias("is_old")).unionByName(
+        new.select(key, image.alias("image"), F.lit(False).alias("is_old")))
+    whole = sides.join(changed, key, "left_semi").groupBy(key).agg(
+        F.any_value(F.when(F.col("is_old"), F.col("image")), True).alias("before"),
+        F.any_value(F.when(~F.col("is_old"), F.col("image")), True).alias("after"))
+    op = F.when(F.col("before").isNull(), F.lit("c")).when(F.col("after").isNull(), F.lit("d")).otherwise(F.lit("u"))
+    return whole.select(key, op.alias("op"), "before", "after")
+
+
+def changed_keys(old: DataFrame, new: DataFrame, layout: RowLayout) -> DataFrame:
+    """Keys whose row is in one version only or differs between them.
+
+    A row is compared by its 256-bit digest, so rows without a change are
+    shuffled as key and digest only.
+    """
+    digest = F.unhex(F.sha2(image_json(wire_image(layout)), 256))
+    rows = old.select(layout.key, digest.alias("old"), F.lit(None).cast("binary").alias("new")).unionByName(
+        new.select(layout.key, F.lit(None).cast("binary").alias("old"), digest.alias("new")))
+    both = rows.groupBy(layout.key).agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    return both.where(~F.col("old").eqNullSafe(F.col("new"))).select(layout.key)
 
 
 def events_as_json(events: DataFrame, layout: RowLayout) -> DataFrame:
