@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pandas.util import hash_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeloom.llm.word_table import WordTable, words_of
+from changeloom.llm.word_table import words_of
 
 SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -74,20 +74,16 @@ def mix(a: np.ndarray, b: np.ndarray | np.uint64) -> np.ndarray:
     return x
 
 
-def _digests(words: list[str]) -> Iterator[tuple[int]]:
-    for word in words:
-        yield (int.from_bytes(blake2b(word.encode(), digest_size=8).digest(), "little"),)
-
-
-_hashes = WordTable(_digests, "Q", [0], 300_000)
-
-
 def hashed_words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit digest for each word of a slice, and each text's bounds in them. ``lower`` folds A-Z first."""
+    """A 64-bit hash (SipHash) for each word of a slice, and each text's bounds in them. ``lower`` folds A-Z first."""
     bounds, words = words_of(texts)
     if lower:
         words = pc.ascii_lower(words)
-    return _hashes.values_of(_hashes.look_up(words))[0], bounds
+    if not len(words):
+        return np.zeros(0, np.uint64), bounds
+    coded = words.dictionary_encode()
+    distinct = hash_array(coded.dictionary.to_numpy(zero_copy_only=False), categorize=False)
+    return distinct[np.asarray(coded.indices)], bounds
 
 
 def runs(hashes: np.ndarray, n: int) -> np.ndarray:
