@@ -16,12 +16,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeloom.functions.scan import blocked_prefix
 from changeloom.operators import cdc
-from changeloom.operators.features import CHURN_FEATURES, FeatureSpec, split_side
+from changeloom.operators.features import CHURN_FEATURES, FeatureSpec, folded_label, split_side
 from changeloom.operators.model import (
     LABEL_INDEX,
     class_columns,
@@ -118,29 +118,34 @@ def held_out_report(model: PipelineModel, accounts: DataFrame, spec: FeatureSpec
 SCORE_STEPS = 1 << 52
 
 
+def _pairs_won(rows: DataFrame, group: list[str], probability: str, counts: dict[str, Column]) -> DataFrame:
+    """Per group, how many rows meet each condition of ``counts``, and ``won``.
+
+    ``won`` is the number of (yes, no) pairs in which the yes row scores higher,
+    equal scores counting half. Rows are counted per score, and running totals
+    over blocks of scores give the no rows below each.
+    """
+    step = F.round(F.col(probability) * F.lit(SCORE_STEPS)).cast("long").alias("score")
+    by_score = rows.groupBy(*group, step).agg(*[F.count_if(c).alias(n) for n, c in counts.items()])
+    ranked = blocked_prefix(by_score, group, "score", sums={"no_below": "no"}, block=SCORE_STEPS >> 14)
+    won = F.sum(F.col("yes") * (F.col("no_below") + F.col("no") / 2))
+    return ranked.groupBy(*group).agg(*[F.sum(n).alias(n) for n in counts], won.alias("won"))
+
+
 def model_quality(reports: dict[str, DataFrame]) -> DataFrame:
     """How well predictions fit their labels, one row per named report.
 
     Rows without a label or a prediction are left out. ``roc_area`` is the
     share of (Yes, No) pairs in which the Yes row scores higher, equal scores
-    counting half: rows are counted per score, and running totals over blocks
-    of scores give the No rows below each.
+    counting half.
     """
     rows = None
     for name, df in reports.items():
         part = df.where(F.col("Churn").isNotNull() & F.col("prediction").isNotNull()).withColumn("data", F.lit(name))
         rows = part if rows is None else rows.unionByName(part)
     churned, flagged = F.col("Churn") == "Yes", F.col("prediction") == 1
-    by_score = rows.groupBy("data", F.round(F.col("Prob_1") * F.lit(SCORE_STEPS)).cast("long").alias("score")).agg(
-        F.count_if(churned).alias("yes"), F.count_if(~churned).alias("no"),
-        F.count_if(churned & flagged).alias("hits"), F.count_if(~churned & flagged).alias("false_hits"),
-    )
-    ranked = blocked_prefix(by_score, ["data"], "score", sums={"no_below": "no"}, block=SCORE_STEPS >> 14)
-    won = F.sum(F.col("yes") * (F.col("no_below") + F.col("no") / 2))
-    totals = ranked.groupBy("data").agg(
-        F.sum("yes").alias("yes"), F.sum("no").alias("no"), F.sum("hits").alias("hits"),
-        F.sum("false_hits").alias("false_hits"), won.alias("won"),
-    )
+    totals = _pairs_won(rows, ["data"], "Prob_1", {
+        "yes": churned, "no": ~churned, "hits": churned & flagged, "false_hits": ~churned & flagged})
     names = rows.sparkSession.createDataFrame([(n,) for n in reports], "data string")
     counted = names.join(totals, "data", "left").fillna(0, ["yes", "no", "hits", "false_hits"])
     n = F.col("yes") + F.col("no")
@@ -152,6 +157,60 @@ def model_quality(reports: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+#: Rows among which values are exchanged in one task, about.
+EXCHANGE_ROWS = 1 << 16
+
+
+def exchanged_rows(rows: DataFrame, names: list[str], exchanges: int, seed: int = 0) -> DataFrame:
+    """Copies of ``rows`` in which one column's values have changed places at random.
+
+    Adds ``feature`` and ``exchange`` (from 1). Each exchange gives one copy of
+    every row for each of ``names``, and one copy with feature '' that is as it was.
+    Rows are dealt into random groups and put in random order there; each takes
+    the value of the row that many places on. All follows from hashes of the
+    rows' values, so that a second run gives the same.
+    """
+    columns = rows.columns
+    apart = rows.groupBy(*columns).agg((F.count("*") - 1).alias("_more"))  # equal rows get numbers, in two steps
+    apart = apart.select("*", F.explode(F.expr("sequence(0, _more div 65536)")).alias("_high"))
+    apart = apart.select("*", F.explode(F.expr("sequence(0, least(65535, _more - 65536 * _high))")).alias("_low"))
+    groups = rows.count() // EXCHANGE_ROWS + 1
+    placed = apart.select(F.struct(*columns).alias("own"), F.xxhash64(F.lit(seed), *columns, "_high", "_low").alias("place"))
+    placed = placed.withColumn("group", F.pmod("place", F.lit(groups)))
+    group = Window.partitionBy("group")
+    placed = placed.select("group", "own", (F.row_number().over(group.orderBy("place", "own")) - 1).alias("at"),
+                           F.count("*").over(group).alias("size"))
+    takers = placed.select("group", "own", "size", "at", F.explode(F.sequence(F.lit(1), F.lit(exchanges))).alias("exchange"))
+    takers = takers.withColumn("at", F.pmod(F.col("at") + F.col("exchange"), F.col("size")))
+    givers = placed.select("group", F.col("at").cast("long").alias("at"), F.col("own").alias("other"))
+    both = takers.join(givers, ["group", "at"])
+    both = both.select("exchange", "own", "other", F.explode(F.array(*[F.lit(n) for n in ["", *names]])).alias("feature"))
+    taken = {n: F.when(F.col("feature") == n, F.col("other")[n]).otherwise(F.col("own")[n]) for n in names}
+    return both.select("feature", "exchange", *[taken.get(c, F.col("own")[c]).alias(c) for c in columns])
+
+
+def churn_drivers(model: PipelineModel, accounts: DataFrame, spec: FeatureSpec = CHURN_FEATURES, seed: int = 0,
+                  exchanges: int = 5) -> DataFrame:
+    """How much the model's ranking of held-out rows depends on each feature.
+
+    One row per feature: ``roc_area`` as in ``model_quality``; ``shuffled_area``,
+    the same after the feature's values have changed places among the rows, over
+    several exchanges; and the loss. All are null if a class is missing.
+    """
+    names = [*spec.categorical, *spec.numeric]
+    rows = accounts.where(split_side(spec.key, seed) == "test").select(folded_label(spec.label).alias("label"), *names)
+    rows = rows.dropna(subset=["label", *spec.numeric])
+    scored = _with_risk(model, exchanged_rows(rows, names, exchanges, seed))
+    churned = F.col("label") == "Yes"
+    won = _pairs_won(scored, ["feature", "exchange"], "risk", {"yes": churned, "no": ~churned})
+    area = F.try_divide(F.sum("won"), F.sum(F.col("yes").cast("double") * F.col("no")))
+    areas = won.groupBy("feature").agg(area.alias("shuffled_area"))
+    listed = accounts.sparkSession.createDataFrame([(n,) for n in ["", *names]], "feature string").join(areas, "feature", "left")
+    whole = F.max(F.when(F.col("feature") == "", F.col("shuffled_area"))).over(Window.partitionBy())  # one row per feature
+    return listed.select("feature", whole.alias("roc_area"), "shuffled_area").where("feature <> ''").withColumn(
+        "area_loss", F.col("roc_area") - F.col("shuffled_area"))
+
+
 def risk_movement(changes: DataFrame, model: PipelineModel, layout: RowLayout = CUSTOMER) -> DataFrame:
     """Churn risk of each present customer's first and latest captured row.
 

@@ -178,6 +178,11 @@ def churn_model_report(spark: SparkSession, folder: str) -> DataFrame:
     })
 
 
+def churn_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """How much the saved model's forecasts on held-out customers depend on each feature."""
+    return churn.churn_drivers(saved_model(spark, folder), accounts(spark, folder))
+
+
 def churn_risk_movement(spark: SparkSession, folder: str) -> DataFrame:
     """How the churn risk of each present customer moved from the first captured row to the latest."""
     changes = history.decoded_changes(table(spark, folder, "change_records"), CUSTOMER, CHURN_TOPIC)

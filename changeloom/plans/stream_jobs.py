@@ -51,6 +51,13 @@ def stream_churn_history(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out).drop("batch_id")
 
 
+def stream_envelope_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed columns of customer changes read as a stream, by the schemas that the messages carry."""
+    out, ck = fresh_path(spark, "decoded"), fresh_path(spark, "checkpoints")
+    _run(changes.stream_decoded(_records(spark, folder), CHURN_TOPIC, out, ck, RUN_ONCE))
+    return changes.read_decoded(spark, out)
+
+
 def stream_score_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Customer changes decoded and scored from the stream; table and topic written per batch."""
     model = churn_jobs.saved_model(spark, folder)

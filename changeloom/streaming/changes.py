@@ -74,6 +74,42 @@ def stream_history(records: DataFrame, layout: RowLayout, topic: str, table: str
     return start(history, lambda df, bid: write_batch(df, table, bid), checkpoint, trigger)
 
 
+def stream_decoded(records: DataFrame, topic: str, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Decode a topic's change messages by the schemas they carry; no row type is given.
+
+    Each micro-batch is written with the fields that its own messages declare, so
+    a column added to the source table arrives without a restart. A written field's
+    name ends in its type; ``read_decoded`` brings the batches together.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if committed(batch.sparkSession, batch_folder(table, batch_id)):
+            return
+        batch.persist()  # read for its schemas, then for its rows
+        try:
+            row_type = envelope.embedded_row_type(batch)
+            rows = envelope.decode_envelopes(batch, row_type)
+            typed = [f"{f.name}:{f.dataType.simpleString()}" for f in row_type.fields]
+            write_batch(rows.toDF(*rows.columns[:len(rows.columns) - len(typed)], *typed), table, batch_id)
+        finally:
+            batch.unpersist()
+
+    return start(cdc.for_topics(records, topic), handle, checkpoint, trigger)
+
+
+def read_decoded(spark: SparkSession, table: str) -> DataFrame:
+    """All rows that ``stream_decoded`` wrote, with every field that any message declared.
+
+    A field whose type has changed between micro-batches is text.
+    """
+    rows = spark.read.option("mergeSchema", True).parquet(table).drop("batch_id")
+    fields: dict[str, list] = {}
+    for column in rows.columns:
+        fields.setdefault(column.rpartition(":")[0] or column, []).append(F.col(f"`{column}`"))
+    return rows.select(*[(own[0] if len(own) == 1 else F.coalesce(*[c.cast("string") for c in own])).alias(name)
+                         for name, own in fields.items()])
+
+
 def stream_scores(
     records: DataFrame,
     model: PipelineModel,

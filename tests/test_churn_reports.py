@@ -50,6 +50,35 @@ def test_jobs_share_one_saved_model(spark, sf001):
     assert report["held-out"]["roc_area"] > 0.6
 
 
+def test_exchanged_rows_move_one_column_each(spark):
+    rows = spark.createDataFrame([(i, f"v{i}", i % 2) for i in range(40)] + [(7, "v7", 1)] * 5, "a int, b string, label int")
+    got = churn.exchanged_rows(rows, ["a", "b"], 3).collect()
+    before = sorted(tuple(r) for r in rows.collect())
+    assert len(got) == 3 * 3 * len(before)
+    for exchange in (1, 2, 3):
+        own = {f: [r for r in got if r["feature"] == f and r["exchange"] == exchange] for f in ("", "a", "b")}
+        assert sorted((r["a"], r["b"], r["label"]) for r in own[""]) == before
+        for moved, kept in (("a", "b"), ("b", "a")):
+            assert sorted(r[moved] for r in own[moved]) == sorted(r[moved] for r in own[""])
+            assert sorted((r[kept], r["label"]) for r in own[moved]) == sorted((r[kept], r["label"]) for r in own[""])
+            assert sum(r["b"] != f"v{r['a']}" for r in own[moved]) > 30
+    assert sorted(got) == sorted(churn.exchanged_rows(rows.repartition(5), ["a", "b"], 3).collect())
+    assert churn.exchanged_rows(rows.limit(0), ["a", "b"], 3).isEmpty()
+
+
+def test_drivers_of_churn(spark, sf001):
+    drivers = {r["feature"]: r for r in churn_jobs.churn_drivers(spark, sf001).collect()}
+    assert set(drivers) == set(CUSTOMER.names) - {"customerID", "Churn"}
+    report = {r["data"]: r for r in churn_jobs.churn_model_report(spark, sf001).collect()}
+    assert {r["roc_area"] for r in drivers.values()} == {report["held-out"]["roc_area"]}
+    assert max(r["area_loss"] for r in drivers.values()) > 0.02
+    model, accounts = churn_jobs.saved_model(spark, sf001), churn_jobs.accounts(spark, sf001)
+    same = churn.churn_drivers(model, accounts.withColumn("Contract", F.lit("One year")).withColumn("tenure", F.lit(None).cast("int")))
+    assert {r["feature"]: r["area_loss"] for r in same.collect() if r["feature"] in ("Contract", "tenure")} == {"Contract": 0, "tenure": 0}
+    one_class = churn.churn_drivers(model, accounts.where("lower(trim(Churn)) = 'no'")).collect()
+    assert len(one_class) == 19 and all(tuple(r)[1:] == (None, None, None) for r in one_class)
+
+
 def test_risks_are_those_of_the_scored_changes(spark, sf001):
     moved = {r["customerID"]: r for r in churn_jobs.churn_risk_movement(spark, sf001).collect()}
     present = {r["customerID"]: r["last_lsn"] for r in change_jobs.customer_state_batch(spark, sf001).collect()}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import datetime, timezone
 
 import pytest
@@ -14,6 +15,7 @@ from changeloom.session import fresh_path
 from changeloom.sources.files import record_file_stream, table
 from changeloom.streaming import changes
 from changeloom.streaming.alerts import stream_hits, stream_states
+from tests.helpers import record, records_df
 
 ONCE = {"availableNow": True}
 
@@ -43,6 +45,27 @@ def test_history_stream_equals_batch_and_restart_adds_nothing(spark, sf001):
     assert spark.read.parquet(out).count() == batch.count()
 
 
+def test_fields_added_while_the_stream_runs_arrive(spark):
+    """Each file is a micro-batch whose messages declare other fields; `mixed` changes its type."""
+    def message(lsn: int, fields: dict[str, str], after: dict | None) -> bytes:
+        declared = [{"type": kind, "field": name} for name, kind in fields.items()]
+        return json.dumps({"schema": {"fields": [{"field": "after", "fields": declared}]},
+                           "payload": {"op": "c" if after else "d", "after": after, "source": {"lsn": lsn}}}).encode()
+
+    src, out, ck = (fresh_path(spark, f"test-{kind}") for kind in ("messages", "decoded", "ck"))
+    first = {"customerid": "string", "mixed": "int32"}
+    batches = [[(first, {"customerid": "a", "mixed": 1})], [(first, None)], [],
+               [({**first, "mixed": "string", "tier": "string"}, {"customerid": "b", "mixed": "x", "tier": "gold"})]]
+    for n, batch in enumerate(batches):
+        rows = [record(message(n, *m), n) for m in batch] or [record(None, n), record(b"5", 10 + n)]
+        records_df(spark, rows).coalesce(1).write.mode("append").parquet(src)
+        _run(changes.stream_decoded(record_file_stream(spark, src, 1), CHURN_TOPIC, out, ck, ONCE))
+    got = changes.read_decoded(spark, out)
+    assert got.columns[-3:] == ["customerid", "mixed", "tier"]
+    assert sorted((r["offset"], r["op"], r["customerid"], r["mixed"], r["tier"]) for r in got.collect()) == [
+        (0, "c", "a", "1", None), (1, "d", None, None, None), (3, "c", "b", "x", "gold")]
+
+
 def test_scored_stream_equals_batch(spark, sf001):
     src = _split_input(spark, sf001)
     model = churn_jobs.saved_model(spark, sf001)
