@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from changeloom.llm import blocks as b
 from changeloom.llm.components import components
+from changeloom.llm.hot_keys import join_by_hot_keys
 from changeloom.llm.text import hashed_words, mix, runs, slices, texts_of
 from changeloom.session import fresh_path
 
@@ -177,18 +178,19 @@ def join_similar(docs: DataFrame, id: str = "doc_id", text: str = "text", size:
     sets = spark.read.parquet(path)
     open_ = sets.where("tokens IS NOT NULL AND doc_id IS NOT NULL")
     # Equal sets are one from here on.
-    copies = open_.groupBy("signature", "n_shingles").agg(F.min("doc_id").alias("first"))
-    copied = open_.select("doc_id", "signature", "n_shingles").join(copies, ["signature", "n_shingles"])
+    copies = open_.groupBy("signature", "n_shingles").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    copied = join_by_hot_keys(open_.select("doc_id", "signature", "n_shingles"), copies.where("n > 1"),
+                              ["signature", "n_shingles"], "doc_id")
     firsts = open_.join(copies.select("signature", F.col("first").alias("doc_id")), ["signature", "doc_id"])
     firsts = firsts.dropDuplicates(["signature", "doc_id"])
     classes = _classes(firsts.select("doc_id", "n_shingles", "early"), similar)
     members = firsts.select("doc_id", "n_shingles", "tokens").join(classes, "doc_id")
     weight = firsts.select("doc_id", "n_shingles").join(classes, "doc_id").groupBy("class").agg(
-        F.ceil(F.sum("n_shingles") / PART).cast("int").alias("parts"))
+        F.ceil(F.sum("n_shingles") / PART).cast("int").alias("parts"), F.count("*").alias("n"))
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
     tasks = F.transform(F.sequence(F.lit(0), F.col("parts") - 1),
                         lambda other: F.struct(F.least(part, other).alias("i"), F.greatest(part, other).alias("j")))
-    members = members.join(weight, "class").select("class", "doc_id", "n_shingles", "tokens", F.explode(tasks).alias("task"))
+    members = join_by_hot_keys(members, weight, ["class"], "doc_id").select("class", "doc_id", "n_shingles", "tokens", F.explode(tasks).alias("task"))
 
     def verify(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from changeloom.llm.hot_keys import join_by_hot_keys
 from changeloom.session import fresh_path
 
 #: (verdict, host and path prefix).
@@ -95,9 +96,11 @@ def score(urls: DataFrame, ratios: DataFrame) -> DataFrame:
     urls = urls.select("url").where("url != ''").distinct()
     grams = urls.select(_key(F.col("url")).alias("key"), F.length("url").alias("size"),
                         F.explode(_grams(F.col("url"))).alias("whole"))
-    endings = grams.select("whole").distinct().select("whole", F.explode(_endings("whole")).alias("gram"))
-    longest = endings.join(ratios, "gram").groupBy("whole").agg(F.max_by("ratio", F.length("gram")).alias("ratio"))
-    return grams.join(longest, "whole").groupBy("key").agg(
+    wholes = grams.groupBy("whole").agg(F.count("*").alias("n"))
+    endings = wholes.select("whole", "n", F.explode(_endings("whole")).alias("gram"))
+    longest = endings.join(ratios, "gram").groupBy("whole").agg(
+        F.max_by("ratio", F.length("gram")).alias("ratio"), F.first("n").alias("n"))
+    return join_by_hot_keys(grams, longest, ["whole"], "key").groupBy("key").agg(
         (F.sum("ratio") / F.lit(float(UNIT)) / F.first("size")).alias("score"))
 
 
