@@ -255,7 +255,7 @@ class Grid:
         return F.floor((F.unix_micros(self.end) - F.lit(self.start_us)) / F.lit(self.step_us)).cast("long")
 
     def ts(self, k: Column) -> Column:
-        return F.timestamp_micros(F.lit(self.start_us) + k * F.lit(self.step_us))
+        return F.timestamp_micros(F.lit(self.start_us) + k.cast("long") * F.lit(self.step_us))
 
     def instants(self, spark) -> DataFrame:
         """All grid instants as a DataFrame (``k``, ``eval_ts``)."""

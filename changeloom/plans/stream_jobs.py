@@ -158,18 +158,36 @@ def refit_features(spark: SparkSession, folder: str) -> DataFrame:
 
 SAMPLE_SCHEMA = "name string, labels string, ts timestamp, value double"
 
+#: Samples in one micro-batch of a replay, about; their series' summaries are held as state.
+REPLAY_ROWS = 4_000_000
 
-def stream_alerts(spark: SparkSession, folder: str) -> DataFrame:
+
+def time_ranges(samples: DataFrame, rows: int) -> list[DataFrame]:
+    """The samples cut into consecutive time ranges of about ``rows`` samples each."""
+    n = -(-samples.count() // rows)
+    if n < 2:
+        return [samples]
+    shares = [i / n for i in range(1, n)]
+    cuts = [F.timestamp_micros(F.lit(us)) for us in sorted(set(samples.agg(F.percentile_approx(F.unix_micros("ts"), shares)).first()[0]))]
+    later = [samples.where((F.col("ts") > low) & (F.col("ts") <= high)) for low, high in zip(cuts, cuts[1:])]
+    return [samples.where(F.col("ts") <= cuts[0]), *later, samples.where(F.col("ts") > cuts[-1])]
+
+
+def stream_alerts(spark: SparkSession, folder: str, replay_rows: int = REPLAY_ROWS) -> DataFrame:
     """All alert rules evaluated continuously over the scraped samples read as a stream.
 
-    Instants are closed by the watermark, so the last ones of a finite input
-    stay open when the stream stops.
+    The table's files hold samples of any time, and a stream drops what comes long
+    after its time. So the samples are replayed in the order of their times, one
+    time range after another. Instants are closed by the watermark, so the last ones
+    of a finite input stay open when the stream stops.
     """
-    raw = parquet_stream(spark, folder, "metric_samples", T._parse_datatype_string(SAMPLE_SCHEMA), max_files=1)
-    scraped = metric_jobs.scraped_samples(raw.where(F.col("name").isin(list(rules.RULE_METRICS))))
+    samples = metric_jobs.samples(spark, folder).where(F.col("name").isin(list(rules.RULE_METRICS)))
     root, ck = fresh_path(spark, "stream_alerts"), fresh_path(spark, "checkpoints")
     first = datetime.fromisoformat(metric_jobs.GRID_START).replace(tzinfo=timezone.utc)
-    _run(alerts.stream_hits(scraped, root, ck, first, metric_jobs.STEP_S, trigger=RUN_ONCE))
+    for part in time_ranges(samples, replay_rows):
+        part.write.mode("append").parquet(f"{root}/samples")
+        raw = spark.readStream.schema(SAMPLE_SCHEMA).parquet(f"{root}/samples")
+        _run(alerts.stream_hits(metric_jobs.scraped_samples(raw), root, ck, first, metric_jobs.STEP_S, trigger=RUN_ONCE))
     _run(alerts.stream_states(spark, root, fresh_path(spark, "checkpoints"), first, metric_jobs.STEP_S, trigger=RUN_ONCE))
     columns = ("rule string, series string, eval_ts timestamp, state string, active_since timestamp, value double, "
                "severity string, summary string, description string")

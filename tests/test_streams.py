@@ -9,13 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from changeloom.operators import cdc, metrics, rules
-from changeloom.plans import churn_jobs
+from changeloom.plans import churn_jobs, stream_jobs
 from changeloom.schemas import CHURN_TOPIC, CUSTOMER
 from changeloom.session import fresh_path
 from changeloom.sources.files import record_file_stream, table
 from changeloom.streaming import changes
 from changeloom.streaming.alerts import stream_hits, stream_states
-from tests.helpers import record, records_df
+from tests.helpers import record, records_df, sample, samples_df
 
 ONCE = {"availableNow": True}
 
@@ -135,6 +135,18 @@ def test_stream_alerts_equal_batch_up_to_the_last_closed_instant(spark, sf001):
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
+def test_alerts_take_samples_of_any_file_in_the_order_of_their_times(spark, tmp_path):
+    """Made-up samples over 100 minutes; the file written last holds the earliest ones."""
+    for pod, minutes in (("late", range(60, 100)), ("early", range(40))):
+        rows = [sample("zookeeper_avgrequestlatency", {"kubernetes_pod_name": pod}, 60 * m, 20.0) for m in minutes]
+        samples_df(spark, rows).coalesce(1).write.mode("append").parquet(str(tmp_path / "metric_samples.parquet"))
+    states = stream_jobs.stream_alerts(spark, str(tmp_path), replay_rows=40).where("rule = 'AvgRequestLatency'")
+    found = {r["series"]: r["n"] for r in states.where("state = 'firing'").groupBy("series").agg(F.count("*").alias("n")).collect()}
+    early, late = (next(n for s, n in found.items() if pod in s) for pod in ("early", "late"))
+    assert early == 87  # every half minute from 0:30 to 43:30
+    assert late > 50  # the last instants stay open
+
+
 def test_a_failed_state_read_is_not_an_empty_table(spark, tmp_path):
     assert changes.read_state(spark, str(tmp_path / "none"), CUSTOMER) is None
     batch = tmp_path / "state" / "batch_id=0"
