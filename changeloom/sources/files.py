@@ -50,6 +50,11 @@ def broker_stream(spark: SparkSession, servers: str, topic: str, max_offsets: in
     return reader.load()
 
 
+#: Size of the files that a stream over a table takes into one micro-batch. A bound on
+#: their number would make a table of many small files run as many small micro-batches.
+BATCH_BYTES = 256 << 20
+
+
 def record_file_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """Captured broker records stored as Parquet files, read as a stream.
 
@@ -63,20 +68,18 @@ def record_file_stream(spark: SparkSession, path: str, max_files: int | None = N
     return reader.parquet(path)
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = 1) -> DataFrame:
-    """Stream the broker records of table ``name`` in ``folder``.
+def table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Stream the broker records of table ``name`` in ``folder`` (see ``parquet_stream``)."""
+    return parquet_stream(spark, folder, name, TRANSPORT_SCHEMA)
+
+
+def parquet_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType,
+                   max_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Stream table ``name`` of ``folder`` with an explicit schema, about ``max_bytes`` of files per micro-batch.
 
-    A file stream needs a folder or a glob; the table's single file is
+    A file stream needs a folder or a glob; a table's single file is
     addressed with a one-character class (``<name>.parque[t]``), which matches
     only that file.
     """
-    return record_file_stream(spark, f"{folder.rstrip('/')}/{name}.parque[t]", max_files)
-
-
-def parquet_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType,
-                   max_files: int | None = 1) -> DataFrame:
-    """Stream table ``name`` of ``folder`` with an explicit schema (see ``table_stream``)."""
-    reader = spark.readStream.schema(schema)
-    if max_files is not None:
-        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", str(max_bytes))
     return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")

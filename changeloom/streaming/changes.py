@@ -85,14 +85,11 @@ def stream_decoded(records: DataFrame, topic: str, table: str, checkpoint: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         if committed(batch.sparkSession, batch_folder(table, batch_id)):
             return
-        batch.persist()  # read for its schemas, then for its rows
-        try:
-            row_type = envelope.embedded_row_type(batch)
-            rows = envelope.decode_envelopes(batch, row_type)
-            typed = [f"{f.name}:{f.dataType.simpleString()}" for f in row_type.fields]
-            write_batch(rows.toDF(*rows.columns[:len(rows.columns) - len(typed)], *typed), table, batch_id)
-        finally:
-            batch.unpersist()
+        # read for its schemas, then for its rows: the messages are too large to be worth keeping in between
+        row_type = envelope.embedded_row_type(batch)
+        rows = envelope.decode_envelopes(batch, row_type)
+        typed = [f"{f.name}:{f.dataType.simpleString()}" for f in row_type.fields]
+        write_batch(rows.toDF(*rows.columns[:len(rows.columns) - len(typed)], *typed), table, batch_id)
 
     return start(cdc.for_topics(records, topic), handle, checkpoint, trigger)
 

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from changeloom.operators import cdc, metrics, rules
 from changeloom.plans import churn_jobs, stream_jobs
-from changeloom.schemas import CHURN_TOPIC, CUSTOMER
+from changeloom.schemas import CHURN_TOPIC, CUSTOMER, TRANSPORT_SCHEMA
 from changeloom.session import fresh_path
-from changeloom.sources.files import record_file_stream, table
+from changeloom.sources.files import parquet_stream, record_file_stream, table
 from changeloom.streaming import changes
 from changeloom.streaming.alerts import stream_hits, stream_states
-from tests.helpers import record, records_df, sample, samples_df
+from tests.helpers import change_value, customer, record, records_df, sample, samples_df
 
 ONCE = {"availableNow": True}
 
@@ -45,6 +45,17 @@ def test_history_stream_equals_batch_and_restart_adds_nothing(spark, sf001):
     assert spark.read.parquet(out).count() == batch.count()
 
 
+def test_small_files_of_a_table_share_a_micro_batch(spark, tmp_path):
+    rows = [record(change_value("c", None, customer(str(n)), n), n) for n in range(12)]
+    records_df(spark, rows).repartitionByRange(3, "offset").write.parquet(str(tmp_path / "change_records.parquet"))
+    for max_bytes, batches in ((1 << 20, 1), (1, 3)):
+        stream = parquet_stream(spark, str(tmp_path), "change_records", TRANSPORT_SCHEMA, max_bytes)
+        out, ck = fresh_path(spark, "test-history"), fresh_path(spark, "test-ck")
+        _run(changes.stream_history(stream, CUSTOMER, CHURN_TOPIC, out, ck, ONCE))
+        got = spark.read.parquet(out)
+        assert got.count() == 12 and got.select("batch_id").distinct().count() == batches
+
+
 def test_fields_added_while_the_stream_runs_arrive(spark):
     """Each file is a micro-batch whose messages declare other fields; `mixed` changes its type."""
     def message(lsn: int, fields: dict[str, str], after: dict | None) -> bytes:
