@@ -142,15 +142,20 @@ def refit_features(spark: SparkSession, folder: str) -> DataFrame:
     dropped again after encoding (they have no ``recorded_ts``). Unlike the
     saved model's encoders, these make a row's features depend on its batch.
     """
-    seeds = churn_jobs.accounts(spark, folder).orderBy("customerID").limit(SEED_ROWS)
+    accounts = churn_jobs.accounts(spark, folder)
+    seeds = spark.createDataFrame(accounts.orderBy("customerID").limit(SEED_ROWS).collect(), accounts.schema)
     history = cdc.change_history(_records(spark, folder), CUSTOMER, CHURN_TOPIC)
     out, ck = fresh_path(spark, "refit"), fresh_path(spark, "checkpoints")
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        padded = seeds.unionByName(df, allowMissingColumns=True)
-        encoded = fit_features(padded).transform(padded)
-        kept = encoded.where(F.col("recorded_ts").isNotNull())
-        changes.write_batch(kept.select("customerID", "operation", "recorded_ts", feature_array().alias("features")), out, batch_id)
+        rows = df.drop("previous_data", "ts_ms").persist()  # decoded once, for the encoders and for the features
+        try:
+            padded = seeds.unionByName(rows, allowMissingColumns=True)
+            encoded = fit_features(padded).transform(padded)
+            kept = encoded.where(F.col("recorded_ts").isNotNull())
+            changes.write_batch(kept.select("customerID", "operation", "recorded_ts", feature_array().alias("features")), out, batch_id)
+        finally:
+            rows.unpersist()
 
     _run(changes.start(history, handle, ck, RUN_ONCE))
     return spark.read.parquet(out)
