@@ -94,6 +94,10 @@ def stream_change_index(spark: SparkSession, folder: str) -> DataFrame:
     return index.read_index(spark, root)
 
 
+#: Chunks of a table that are read side by side.
+CHUNKS_AT_ONCE = 8
+
+
 def customer_table_bootstrap(spark: SparkSession, folder: str, chunk_rows: int = 2000) -> DataFrame:
     """A live copy of the customer table, started from a snapshot in chunks while changes are applied.
 
@@ -103,8 +107,10 @@ def customer_table_bootstrap(spark: SparkSession, folder: str, chunk_rows: int =
     root, ck = fresh_path(spark, "customer_copy"), fresh_path(spark, "checkpoints")
     log = history.decoded_changes(table(spark, folder, "change_records"), CUSTOMER, CHURN_TOPIC)
     log.withColumnsRenamed({"lsn": "last_lsn", "op": "last_op"}).drop("source_ts").write.parquet(f"{root}/log")
-    log = spark.read.parquet(f"{root}/log")
     key = CUSTOMER.key
+    # ordered by key, so that reading a chunk skips the changes of other keys
+    spark.read.parquet(f"{root}/log").repartitionByRange(key).sortWithinPartitions(key).write.parquet(f"{root}/log_by_key")
+    log = spark.read.parquet(f"{root}/log_by_key")
     ranges = bootstrap.plan_chunks(spark, root, lambda: log.where(F.col(key).isNotNull()), key, chunk_rows)
     shares = [(i + 1) / (len(ranges) + 1) for i in range(len(ranges))]
     positions = log.agg(F.percentile_approx("last_lsn", shares)).first()[0]
@@ -116,7 +122,7 @@ def customer_table_bootstrap(spark: SparkSession, folder: str, chunk_rows: int =
         seen = log.where(bootstrap.in_range(F.col(key), bounds) & (F.col("last_lsn") <= positions[number]))
         return cdc.current_state(cdc.merge_latest(seen, CUSTOMER))
 
-    bootstrap.copy_chunks(spark, root, ranges, read)
+    bootstrap.copy_chunks(spark, root, ranges, read, at_once=CHUNKS_AT_ONCE)
     _run(query)
     return cdc.current_state(changes.read_state(spark, f"{root}/rows", CUSTOMER)).drop("last_op")
 

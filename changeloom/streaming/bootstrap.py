@@ -10,6 +10,7 @@ changes start at a position no later than the first chunk's read, so none is mis
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,16 +42,23 @@ def plan_chunks(spark: SparkSession, root: str, rows: Callable[[], DataFrame], k
     return [(r["low"], r["high"]) for r in spark.read.parquet(f"{root}/plan").orderBy("chunk").collect()]
 
 
-def copy_chunks(spark: SparkSession, root: str, ranges: list[tuple], read: Callable[[int, tuple], DataFrame]) -> int:
+def copy_chunks(spark: SparkSession, root: str, ranges: list[tuple], read: Callable[[int, tuple], DataFrame],
+                at_once: int = 1) -> int:
     """Copy all chunks not yet finished into the keyed table ``root/rows``; returns how many were copied now.
 
     ``read`` gives a chunk's present rows (row columns, last_lsn, last_op) from
-    its number and range.
+    its number and range. ``at_once`` chunks are copied side by side, each finished
+    on its own.
     """
-    copied = 0
-    for number, bounds in enumerate(ranges):
+    def copy(number: int) -> bool:
         batch_id = -2 - number  # apart from those of micro-batches and of a compacted table
-        if not changes.committed(spark, changes.batch_folder(f"{root}/rows", batch_id)):
-            changes.write_batch(read(number, bounds), f"{root}/rows", batch_id)
-            copied += 1
+        if changes.committed(spark, changes.batch_folder(f"{root}/rows", batch_id)):
+            return False
+        changes.write_batch(read(number, ranges[number]), f"{root}/rows", batch_id)
+        return True
+
+    copied = 0
+    with ThreadPoolExecutor(at_once) as pool:
+        for first in range(0, len(ranges), at_once):
+            copied += sum(pool.map(copy, range(first, min(first + at_once, len(ranges)))))
     return copied

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,6 +46,20 @@ def test_copying_resumes_after_the_last_finished_chunk(spark):
     assert spark.read.parquet(f"{root}/rows").count() == 100
 
 
+def test_chunks_are_copied_side_by_side(spark):
+    root = fresh_path(spark, "test-copy")
+    rows = spark.range(100).select(F.format_string("%03d", "id").alias("key"))
+    ranges = bootstrap.plan_chunks(spark, root, lambda: rows, "key", 25)
+    both = threading.Barrier(2, timeout=60)  # passed only by two reads at the same time
+
+    def read(number, bounds):
+        both.wait()
+        return rows.where(bootstrap.in_range(F.col("key"), bounds))
+
+    assert bootstrap.copy_chunks(spark, root, ranges, read, at_once=2) == 4
+    assert spark.read.parquet(f"{root}/rows").count() == 100
+
+
 def test_index_follows_schemas_and_counts_rejects(spark):
     """Made-up messages: a column is added between two micro-batches, and one record comes twice."""
     message = lambda **row: json.dumps({"schema": {"type": "struct", "fields": [{"field": f} for f in row]}, "payload": row}).encode()
