@@ -129,10 +129,13 @@ def customer_table_bootstrap(spark: SparkSession, folder: str, chunk_rows: int =
 
 LINE_SCHEMA = "host string, path string, line_no long, line string"
 
+#: Files of log lines in one micro-batch; a task may have to hold all of its lines.
+LINES_BYTES = 64 << 20
+
 
 def stream_log_shipping(spark: SparkSession, folder: str) -> DataFrame:
     """Container log events shipped to their daily index from lines read as a stream."""
-    lines = parquet_stream(spark, folder, "log_lines", T._parse_datatype_string(LINE_SCHEMA))
+    lines = parquet_stream(spark, folder, "log_lines", T._parse_datatype_string(LINE_SCHEMA), LINES_BYTES)
     out, ck = fresh_path(spark, "shipped_logs"), fresh_path(spark, "checkpoints")
     _run(logs.ship_logs(lines, out, ck, RUN_ONCE))
     return spark.read.parquet(out).drop("batch_id")
