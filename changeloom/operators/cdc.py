@@ -55,7 +55,9 @@ def parsed_envelope(after: DataType | None) -> Column:
     projection and parse every value a second time.
     """
     raw = F.col("value").cast("string")
-    listed = F.concat(F.lit('{"m":['), F.when(F.is_valid_utf8(raw), raw), F.lit("]}"))
+    # formatting replaces what is not UTF-8; comparing whole texts is faster than is_valid_utf8, which looks at single bytes
+    valid = F.format_string("%s", raw) == raw
+    listed = F.concat(F.lit('{"m":['), F.when(valid, raw), F.lit("]}"))
     parsed = F.from_json(listed, envelope_schema(after),
                          {"columnNameOfCorruptRecord": CORRUPT_COLUMN, "allowSingleQuotes": "false"})
 
@@ -69,15 +71,36 @@ def parsed_envelope(after: DataType | None) -> Column:
     return F.transform(F.array(parsed), only_message)
 
 
+def parsed_rows(layout: RowLayout) -> Column:
+    """``parsed_envelope`` with the layout's typed row as ``payload.after``.
+
+    A value of the wrong JSON kind (a number or an object in a text field) is
+    null. Texts are taken from their variants here and not in a projection
+    of the parsed column: with that code, a projection that goes on to score the rows
+    grows too large for the JVM to compile and runs interpreted.
+    """
+
+    def field(after: Column, name: str, kind: str) -> Column:
+        c = after[name]
+        return F.when(F.schema_of_variant(c) == "STRING", F.try_variant_get(c, "$", "string")) if kind == "string" else c
+
+    def typed(env: Column) -> Column:
+        after = env["payload"]["after"]
+        row = F.struct(*[field(after, name.lower(), kind).alias(name.lower()) for name, kind in layout.columns])
+        return env.withField("payload", env["payload"].withField("after", F.when(after.isNotNull(), row)))
+
+    return F.transform(parsed_envelope(layout.wire_struct(strict_text=True)), typed)
+
+
 def parse_changes(records: DataFrame, layout: RowLayout | None = None, only_valid: bool = False) -> DataFrame:
     """Add column ``env`` (the parsed payload) to the transport columns.
 
-    With a layout, ``env.payload.after`` is a typed struct of its wire fields
-    (text fields as variants); without, it is JSON text. ``env.payload`` is null
+    With a layout, ``env.payload.after`` is a typed struct of its wire fields;
+    without, it is JSON text. ``env.payload`` is null
     for tombstones and for values that are not JSON objects with an object
     member ``payload``; ``only_valid`` drops these rows.
     """
-    env = parsed_envelope(layout.wire_struct(strict_text=True) if layout is not None else None)
+    env = parsed_rows(layout) if layout is not None else parsed_envelope(None)
     if only_valid:
         env = F.filter(env, lambda e: e["payload"].isNotNull())
     cols = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
@@ -97,10 +120,9 @@ def _key_from_before(layout: RowLayout) -> Column:
 def row_columns(layout: RowLayout, key_from_before: bool = True) -> list[Column]:
     """The layout's columns from ``payload.after`` in their output case.
 
-    Dates are read as days since 1970-01-01. A value of the wrong JSON kind
-    (a number or an object in a text field) is null. With ``key_from_before``, a
-    change without an after image (a delete) takes its key from the before
-    image and leaves the other columns null.
+    Dates are read as days since 1970-01-01. With ``key_from_before``, a change
+    without an after image (a delete) takes its key from the before image and
+    leaves the other columns null.
     """
     after = F.col("env.payload.after")
     cols = []
@@ -108,8 +130,6 @@ def row_columns(layout: RowLayout, key_from_before: bool = True) -> list[Column]
         c = after[name.lower()]
         if kind == "date":
             c = F.date_from_unix_date(c)
-        elif kind == "string":
-            c = F.when(F.schema_of_variant(c) == "STRING", F.try_variant_get(c, "$", "string"))
         if key_from_before and name == layout.key:
             c = F.when(after.isNull(), _key_from_before(layout)).otherwise(c)
         cols.append(c.alias(name))

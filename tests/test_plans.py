@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 from changeloom.plans import change_jobs, churn_jobs, metric_jobs, search_jobs
 
@@ -14,10 +15,10 @@ BATCH_JOBS = [
 ]
 
 
-def _plan(df) -> str:
+def _plan(df, mode: str = "formatted") -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        df.explain("formatted")
+        df.explain(mode)
     return out.getvalue()
 
 
@@ -38,3 +39,9 @@ def test_metric_name_filter_reaches_scan(spark, sf0001):
     plan = _plan(metric_jobs.series_threshold(spark, sf0001))
     pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
     assert any("EqualTo(name," in line for line in pushed), pushed
+
+
+def test_scoring_changes_is_compiled(spark, sf0001):
+    """The JVM interprets methods of more than 8000 bytes, however often they run."""
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", _plan(churn_jobs.score_changes_batch(spark, sf0001), "codegen"))
+    assert sizes and max(map(int, sizes)) <= 8000
