@@ -122,17 +122,15 @@ def stream_scores(
 
     The model is loaded once by the caller and applied to the stream itself,
     so a row's score depends only on its own values. Both writes of a
-    micro-batch share one computation (the batch is persisted in between).
+    micro-batch share one computation: the messages are made from the rows
+    that were written to the table.
     """
     scored = score_history(model, cdc.change_history(records, layout, topic), layout)
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        df.persist()
-        try:
-            write_batch(df, table, batch_id)
-            publish(broker_frame(envelope.encode_rows(df, out_topic), out_topic), batch_id)
-        finally:
-            df.unpersist()
+        write_batch(df, table, batch_id)
+        written = df.sparkSession.read.schema(df.schema).parquet(batch_folder(table, batch_id))
+        publish(broker_frame(envelope.encode_rows(written, out_topic), out_topic), batch_id)
 
     return start(scored, handle, checkpoint, trigger)
 

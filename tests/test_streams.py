@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from datetime import datetime, timezone
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from changeloom.operators import cdc, metrics, rules
 from changeloom.plans import churn_jobs, stream_jobs
 from changeloom.schemas import CHURN_TOPIC, CUSTOMER, TRANSPORT_SCHEMA
 from changeloom.session import fresh_path
-from changeloom.sources.files import parquet_stream, record_file_stream, table
+from changeloom.sources.files import parquet_stream, record_file_stream, table, table_stream
 from changeloom.streaming import changes
 from changeloom.streaming.alerts import stream_hits, stream_states
 from tests.helpers import change_value, customer, record, records_df, sample, samples_df
@@ -92,6 +93,18 @@ def test_scored_stream_equals_batch(spark, sf001):
     assert sums < 1e-6
 
 
+def test_scored_messages_are_made_from_the_written_rows(spark, sf0001):
+    """So that a micro-batch is neither scored twice nor held in memory between its two writes."""
+    model = churn_jobs.saved_model(spark, sf0001)
+    out, ck, read = fresh_path(spark, "test-scored"), fresh_path(spark, "test-ck"), []
+
+    def publish(frame, batch_id: int) -> None:
+        read.extend((changes.batch_folder(out, batch_id), path) for path in frame.inputFiles())
+
+    _run(changes.stream_scores(table_stream(spark, sf0001, "change_records"), model, CUSTOMER, CHURN_TOPIC, out, ck, publish, ONCE))
+    assert read and all(folder in unquote(path) for folder, path in read)
+
+
 def test_state_stream_equals_batch_fold_replay_and_compaction(spark, sf001):
     src = _split_input(spark, sf001)
     root, ck = fresh_path(spark, "test-state"), fresh_path(spark, "test-ck")
